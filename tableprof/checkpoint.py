@@ -49,3 +49,19 @@ def small_side(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     if stored.count() <= limit:
         return F.broadcast(stored)
     return stored
+
+
+def shared_folder(spark, purpose: str) -> str:
+    """A new, unique folder under the cluster's shared checkpoint folder.
+
+    Used for stores a job creates for itself when the caller names none.
+    """
+    import uuid
+
+    sc = spark.sparkContext
+    base = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not base:
+        raise ValueError(
+            "no folder given and spark.checkpoint.dir is not set; pass a shared folder"
+        )
+    return f"{base.rstrip('/')}/tableprof-{purpose}-{uuid.uuid4().hex}"
