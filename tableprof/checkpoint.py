@@ -6,9 +6,9 @@ Two helpers shared by the operators:
   the cluster names in ``spark.checkpoint.dir``. When no folder is set it
   falls back to a memory-and-disk cache, which Spark recomputes from lineage
   if an executor is lost.
-* :func:`small_side` materializes a per-group summary table, counts it, and
-  marks it for broadcast only when the count is within a limit. Beyond the
-  limit the join stays a shuffle join, so nothing unbounded is broadcast.
+* :func:`small_side` marks a per-group summary table for broadcast only when
+  its size is bounded by the schema; other tables are left to adaptive
+  execution's run-time size check, so nothing unbounded is broadcast.
 """
 
 from __future__ import annotations
@@ -17,8 +17,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Largest summary table (rows) that is broadcast to every task.
-BROADCAST_ROW_LIMIT = 200_000
+#: Group columns whose number of values is bounded by a table's schema.
+SCHEMA_SIZED_KEYS = {"position", "column_name", "x_pos", "y_pos", "prob", "j", "bin"}
 
 
 def _checkpoint_dir(df: DataFrame) -> str | None:
@@ -35,20 +35,34 @@ def _checkpoint_dir(df: DataFrame) -> str | None:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and return a frame that reads the stored result."""
+    """Compute ``df`` once and return a frame that reads the stored result.
+
+    The frame is cached while the checkpoint is written, so the write does
+    not compute it a second time.
+    """
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
     if _checkpoint_dir(df):
-        return df.checkpoint(eager=True)
-    stored = df.persist(StorageLevel.MEMORY_AND_DISK)
-    stored.count()
-    return stored
-
-
-def small_side(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Materialize a summary table; hint a broadcast only if it is small."""
-    stored = materialize(df)
-    if stored.count() <= limit:
-        return F.broadcast(stored)
-    return stored
+        stored = cached.checkpoint(eager=True)
+        cached.unpersist()
+        return stored
+    cached.count()
+    return cached
+
+
+def small_side(df: DataFrame, group_columns=None) -> DataFrame:
+    """A per-group summary table, ready to join back to the data it summarizes.
+
+    When the groups are columns of one table (``group_columns`` only
+    ``position`` / ``column_name``), the table has one row per column, a
+    bound set by the schema, and it is marked for broadcast. Tables keyed
+    by data values (stations, files) are left unmarked: adaptive execution
+    measures them at run time and broadcasts them only under its size
+    threshold, keeping a shuffle join beyond it. Either way the table stays
+    lazy, and Spark reuses its exchange wherever the plan refers to it again.
+    """
+    if group_columns is None or set(group_columns) <= SCHEMA_SIZED_KEYS:
+        return F.broadcast(df)
+    return df
 
 
 def shared_folder(spark, purpose: str) -> str:

@@ -54,7 +54,7 @@ def histogram(long: DataFrame, G: Sequence[str], bins: int = HISTOGRAM_BINS) ->
         F.when(lo0.isNull(), F.lit(0.0)).when(lo0 == hi0, lo0 - 0.5).otherwise(lo0).alias("lo"),
         F.when(hi0.isNull(), F.lit(1.0)).when(lo0 == hi0, hi0 + 0.5).otherwise(hi0).alias("hi"),
     )
-    ranges = small_side(ranges)
+    ranges = small_side(ranges, G)
 
     lo, hi = F.col("lo"), F.col("hi")
     step = (hi - lo) / F.lit(float(bins))
@@ -111,11 +111,13 @@ def pearson(n: Column, sxx: Column, syy: Column, sxy: Column) -> Column:
 def correlation_matrix(df: DataFrame) -> DataFrame:
     """``x_pos, y_pos, column_x, column_y, r`` for every ordered numeric pair.
 
-    One aggregate computes the co-moments of every pair over the rows where
-    both cells are present (``regr_*`` skip a row when either side is NULL;
-    NaN is turned into NULL first). Fewer than two numeric columns give no
-    rows. Pairs grow with the square of the numeric column count, not with
-    the data.
+    Each row emits one ``(pair, x, y)`` record per unordered column pair
+    (``inline``), and one grouped aggregate computes the co-moments of every
+    pair over the rows where both cells are present (``regr_*`` skip a row
+    when either side is NULL; NaN is turned into NULL first). Partial
+    aggregation leaves one row per pair and task before the shuffle, so the
+    shuffle does not grow with the data. Fewer than two numeric columns give
+    no rows.
     """
     num = [i for i, _ in numeric_fields(df.schema)]
     names = [f.name for f in df.schema.fields]
@@ -123,38 +125,53 @@ def correlation_matrix(df: DataFrame) -> DataFrame:
     schema = "x_pos long, y_pos long, column_x string, column_y string, r double"
     if len(num) < 2:
         return spark.createDataFrame([], schema)
-    vals = {i: F.when(~F.isnan(column(df, i).cast("double")), column(df, i).cast("double")) for i in num}
-    aggs = []
-    pairs = [(a, b) for ai, a in enumerate(num) for b in num[ai:]]
-    for a, b in pairs:
-        x, y = vals[a], vals[b]
-        aggs += [
-            F.regr_count(y, x).alias(f"n_{a}_{b}"),
-            F.regr_sxx(y, x).alias(f"sxx_{a}_{b}"),
-            F.regr_syy(y, x).alias(f"syy_{a}_{b}"),
-            F.regr_sxy(y, x).alias(f"sxy_{a}_{b}"),
+    # NaN becomes NULL in a projection ahead of the generator, which then
+    # only moves columns.
+    values = df.select(
+        *[
+            F.nanvl(column(df, c).cast("double"), F.lit(None).cast("double")).alias(f"v{k}")
+            for k, c in enumerate(num)
         ]
-    sums = df.agg(*aggs)
-    cells = []
-    for xi, a in enumerate(num):
-        for yi, b in enumerate(num):
-            lo, hi = (a, b) if xi <= yi else (b, a)
-            r = pearson(
-                F.col(f"n_{lo}_{hi}"),
-                F.col(f"sxx_{lo}_{hi}"),
-                F.col(f"syy_{lo}_{hi}"),
-                F.col(f"sxy_{lo}_{hi}"),
-            )
-            cells.append(
-                F.struct(
-                    F.lit(xi).cast("long").alias("x_pos"),
-                    F.lit(yi).cast("long").alias("y_pos"),
-                    F.lit(names[a]).alias("column_x"),
-                    F.lit(names[b]).alias("column_y"),
-                    r.alias("r"),
-                )
+    )
+    pairs = [(xi, yi) for xi in range(len(num)) for yi in range(xi, len(num))]
+    records = F.array(
+        *[
+            F.struct(
+                F.lit(xi).cast("long").alias("x_pos"),
+                F.lit(yi).cast("long").alias("y_pos"),
+                F.col(f"v{xi}").alias("x"),
+                F.col(f"v{yi}").alias("y"),
             )
-    return sums.select(F.inline(F.array(*cells)))
+            for xi, yi in pairs
+        ]
+    )
+    sums = (
+        values.select(F.inline(records))
+        .groupBy("x_pos", "y_pos")
+        .agg(
+            F.regr_count("y", "x").alias("n"),
+            F.regr_sxx("y", "x").alias("sxx"),
+            F.regr_syy("y", "x").alias("syy"),
+            F.regr_sxy("y", "x").alias("sxy"),
+        )
+    )
+    r = pearson(F.col("n"), F.col("sxx"), F.col("syy"), F.col("sxy"))
+    both = F.array(
+        F.struct(F.col("x_pos").alias("x_pos"), F.col("y_pos").alias("y_pos"), r.alias("r")),
+        F.when(
+            F.col("x_pos") != F.col("y_pos"),
+            F.struct(F.col("y_pos").alias("x_pos"), F.col("x_pos").alias("y_pos"), r.alias("r")),
+        ),
+    )
+    cells = sums.select(F.inline(both)).where(F.col("x_pos").isNotNull())
+    labels = F.array(*[F.lit(names[c]) for c in num])
+    return cells.select(
+        "x_pos",
+        "y_pos",
+        F.element_at(labels, (F.col("x_pos") + 1).cast("int")).alias("column_x"),
+        F.element_at(labels, (F.col("y_pos") + 1).cast("int")).alias("column_y"),
+        "r",
+    )
 
 
 def correlation_long(
@@ -250,7 +267,7 @@ def with_ordinals(df: DataFrame, order_by: Sequence[Column], seed: int = 17) ->
 def missingness_grid(
     df: DataFrame, order_by: Sequence[str], bands: int = MISSINGNESS_BANDS
 ) -> DataFrame:
-    """``band, column_name, n_rows, null_count, null_fraction`` per band and column.
+    """``band, position, column_name, n_rows, null_count, null_fraction`` per band and column.
 
     Rows are numbered by the ``order_by`` columns (ascending, NULLs last) and
     ``band = ordinal * least(bands, n) div n``; with ``n <= bands`` each row
@@ -288,6 +305,7 @@ def missingness_grid(
         .where(F.col("_total") > 0)
         .select(
             "band",
+            "position",
             "column_name",
             "n_rows",
             "null_count",

@@ -97,18 +97,27 @@ def _cells(
     positions: Sequence[int],
     value_of,
 ) -> DataFrame:
+    """Unpivot: one row per input row and column in ``positions``.
+
+    Values are computed in a plain projection first; the generator then only
+    moves columns, which keeps the unpivot inside generated code.
+    """
     fields = df.schema.fields
+    projected = df.select(
+        *[_col(k) for k in keys],
+        *[value_of(column(df, i), fields[i].dataType).alias(f"_v{i}") for i in positions],
+    )
     cells = F.array(
         *[
             F.struct(
                 F.lit(i).cast("long").alias("position"),
                 F.lit(fields[i].name).alias("column_name"),
-                value_of(column(df, i), fields[i].dataType).alias("value"),
+                F.col(f"_v{i}").alias("value"),
             )
             for i in positions
         ]
     )
-    return df.select(*[_col(k) for k in keys], F.inline(cells))
+    return projected.select(*[_col(k) for k in keys], F.inline(cells))
 
 
 def numeric_long(

@@ -15,12 +15,12 @@ requested rank without sorting a column:
 1. one aggregate builds a mergeable quantile sketch per group
    (``percentile_approx``) and brackets each target rank by two sketch
    values ``lo <= x <= hi``;
-2. a counting pass checks every bracket (``#(v < lo) <= rank < #(v <= hi)``)
-   and widens a side to infinity where the sketch missed, so the result is
-   exact whatever the sketch returns;
-3. only the distinct values inside each bracket (about ``6 / accuracy`` of
-   the rows, duplicates collapsed by partial aggregation) are ranked with a
-   window partitioned by group and target.
+2. one more pass counts the values below each bracket and collects the
+   distinct values inside it (about ``6 / accuracy`` of the rows, duplicates
+   collapsed by partial aggregation), and a window partitioned by group and
+   target ranks them exactly;
+3. if the sketch ever failed to bracket a rank, that target is redone over
+   all its values, so the result is exact whatever the sketch returns.
 """
 
 from __future__ import annotations
@@ -30,13 +30,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tableprof.checkpoint import small_side
+from tableprof.checkpoint import materialize, small_side
 from tableprof.functions.numbers import null_if_nan
 
 DEFAULT_PROBS = (0.25, 0.5, 0.75)
 #: Sketch accuracy for bracketing exact quantiles: a bracket holds about
-#: ``6 / accuracy`` of a group's values.
-BRACKET_ACCURACY = 10_000
+#: ``6 / accuracy`` of a group's values (Spark's sketch guarantees a rank
+#: error of at most ``n / accuracy``; brackets are three times wider).
+BRACKET_ACCURACY = 2_000
 
 
 def _cols(names: Sequence[str]) -> list[Column]:
@@ -71,92 +72,99 @@ def exact_quantiles(
     With sorted values ``x[0..n-1]``, ``h = (n-1) p``, ``f = floor(h)`` and
     ``c = ceil(h)`` the quantile is ``x[f] + (h - f) (x[c] - x[f])``, or
     ``x[f]`` when ``h`` is whole. Groups without values give no row.
+
+    The (small) result is materialized, so callers can use it many times.
     """
     probs = [float(p) for p in probs]
     for p in probs:
         if not 0.0 <= p <= 1.0:
             raise ValueError(f"probability {p} is outside [0, 1]")
     G = list(G)
-    vals = long.select(*_cols(G), F.col("value").alias("v")).where(
-        F.col("v").isNotNull()
-    )
+    vals = long.select(*_cols(G), F.col("value").alias("v")).where(F.col("v").isNotNull())
     margin = 3.0 / accuracy
     sketch_probs = []
     for p in probs:
         sketch_probs += [max(p - margin, 0.0), min(p + margin, 1.0)]
-
     sketch = vals.groupBy(*_cols(G)).agg(
         F.count("v").alias("n"),
         F.percentile_approx("v", sketch_probs, accuracy).alias("ap"),
     )
-    sketch = small_side(sketch)
+    targets = _targets(sketch, G, probs, bracketed=True)
+    picked = materialize(_pick(vals, small_side(targets, G), G))
+
+    missed = picked.where(F.col("xf").isNull() | F.col("xc").isNull())
+    if missed.limit(1).count() > 0:
+        # The sketch did not bracket some rank: redo those targets over all values.
+        counts = vals.groupBy(*_cols(G)).agg(F.count("v").alias("n"), F.lit(None).alias("ap"))
+        redo = _targets(counts, G, probs, bracketed=False).join(
+            missed.select(*_cols(G), "j"), G + ["j"], "left_semi"
+        )
+        fixed = _pick(vals, redo, G)
+        picked = picked.join(missed.select(*_cols(G), "j"), G + ["j"], "left_anti").unionByName(fixed)
 
-    # Pass 2: check each bracket; a side the sketch got wrong is opened.
-    v = F.col("v")
-    checks = []
-    for j in range(len(probs)):
-        lo = F.col("ap")[2 * j]
-        hi = F.col("ap")[2 * j + 1]
-        checks += [
-            F.count_if(v < lo).alias(f"below{j}"),
-            F.count_if(v <= hi).alias(f"upto{j}"),
-        ]
-    checked = (
-        vals.join(sketch, G)
-        .groupBy(*_cols(G))
-        .agg(F.first("n").alias("n"), F.first("ap").alias("ap"), *checks)
-    )
+    xf, xc = F.col("xf"), F.col("xc")
+    frac = F.col("h") - F.col("f")
+    value = F.when(frac == 0, xf).otherwise(xf + frac * (xc - xf))
+    return picked.select(*_cols(G), "prob", null_if_nan(value).alias("value"))
+
+
+def _targets(sketch: DataFrame, G: list[str], probs: list[float], bracketed: bool) -> DataFrame:
+    """One row per group and probability: ranks ``f``, ``c`` and the bracket."""
     n = F.col("n")
-    targets = []
+    rows = []
     for j, p in enumerate(probs):
         h = (n - F.lit(1)).cast("double") * F.lit(p)
-        f = F.floor(h)
-        c = F.ceil(h)
-        lo_ok = F.col(f"below{j}") <= f
-        hi_ok = F.col(f"upto{j}") > c
-        targets.append(
+        lo = F.col("ap")[2 * j] if bracketed else F.lit(None).cast("double")
+        hi = F.col("ap")[2 * j + 1] if bracketed else F.lit(None).cast("double")
+        rows.append(
             F.struct(
                 F.lit(j).alias("j"),
                 F.lit(p).alias("prob"),
                 h.alias("h"),
-                f.alias("f"),
-                c.alias("c"),
-                F.when(lo_ok, F.col("ap")[2 * j]).alias("lo"),
-                F.when(hi_ok, F.col("ap")[2 * j + 1]).alias("hi"),
-                F.when(lo_ok, F.col(f"below{j}")).otherwise(F.lit(0)).alias("base"),
+                F.floor(h).cast("long").alias("f"),
+                F.ceil(h).cast("long").alias("c"),
+                lo.alias("lo"),
+                hi.alias("hi"),
             )
         )
-    target = small_side(checked.select(*_cols(G), F.inline(F.array(*targets))))
-
-    # Pass 3: rank the distinct values inside each bracket.
-    inside = (
-        vals.join(target, G)
-        .where(
-            (F.col("lo").isNull() | (v >= F.col("lo")))
-            & (F.col("hi").isNull() | (v <= F.col("hi")))
-        )
-        .groupBy(*_cols(G), "j", "v")
+    return sketch.where(n > 0).select(*_cols(G), F.inline(F.array(*rows)))
+
+
+def _pick(vals: DataFrame, targets: DataFrame, G: list[str]) -> DataFrame:
+    """The values at ranks ``f`` and ``c`` of each target, in one pass.
+
+    Values below a bracket collapse into one counted marker row per target
+    (``kind`` 0), values inside keep their value (``kind`` 1) and values above
+    are dropped; partial aggregation shrinks both before the shuffle. A
+    running count over the markers and values, ordered by kind and value,
+    gives every in-bracket value its exact rank. A rank that the bracket
+    does not hold leaves ``xf`` or ``xc`` NULL.
+    """
+    v = F.col("v")
+    lo, hi = F.col("lo"), F.col("hi")
+    kind = F.when(lo.isNotNull() & (v < lo), F.lit(0)).when(hi.isNull() | (v <= hi), F.lit(1))
+    meta = ["j", "prob", "h", "f", "c"]
+    counted = (
+        vals.join(targets, G)
+        .select(*_cols(G), *meta, kind.alias("kind"), v)
+        .where(F.col("kind").isNotNull())
+        .select(*_cols(G), *meta, "kind", F.when(F.col("kind") == 1, v).alias("v"))
+        .groupBy(*_cols(G), *meta, "kind", "v")
         .agg(F.count(F.lit(1)).alias("cnt"))
-        .join(target.select(*_cols(G), "j", "prob", "h", "f", "c", "base"), G + ["j"])
     )
     w = (
         Window.partitionBy(*_cols(G), F.col("j"))
-        .orderBy("v")
+        .orderBy("kind", "v")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    ranked = inside.withColumn("cum", F.sum("cnt").over(w) + F.col("base"))
+    ranked = counted.withColumn("cum", F.sum("cnt").over(w))
     prev = F.col("cum") - F.col("cnt")
 
     def at(rank: Column) -> Column:
-        return F.min(F.when((prev <= rank) & (rank < F.col("cum")), v))
+        hit = (F.col("kind") == 1) & (prev <= rank) & (rank < F.col("cum"))
+        return F.min(F.when(hit, F.col("v")))
 
-    picked = ranked.groupBy(*_cols(G), "j", "prob", "h", "f").agg(
-        at(F.col("f")).alias("xf"), at(F.col("c")).alias("xc")
-    )
-    xf, xc = F.col("xf"), F.col("xc")
-    frac = F.col("h") - F.col("f")
-    value = F.when(frac == 0, xf).otherwise(xf + frac * (xc - xf))
-    return picked.select(*_cols(G), "prob", null_if_nan(value).alias("value"))
+    return ranked.groupBy(*_cols(G), *meta).agg(at(F.col("f")).alias("xf"), at(F.col("c")).alias("xc"))
 
 
 def quantile_columns(
@@ -220,7 +228,7 @@ def outlier_figures(long: DataFrame, bounds: DataFrame, G: Sequence[str]) -> Dat
     inside the fences and never retreat into the box.
     """
     G = list(G)
-    b = small_side(bounds)
+    b = small_side(bounds, G)
     v = F.col("value")
     lo, hi = F.col("lower_bound"), F.col("upper_bound")
     outside = (v < lo) | (v > hi)
@@ -260,7 +268,7 @@ def outlier_cells(
 ) -> DataFrame:
     """Every value strictly outside its group's fences, with its side."""
     G = list(G)
-    b = small_side(fences(long, G, k))
+    b = small_side(fences(long, G, k), G)
     v = F.col("value")
     side = F.when(v < F.col("lower_bound"), F.lit("low")).when(
         v > F.col("upper_bound"), F.lit("high")

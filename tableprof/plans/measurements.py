@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tableprof.functions.types import numeric_fields
 from tableprof.operators import categorical, charts, columns, numeric, overview, reshape
+from tableprof.plans import report
 from tableprof.sources.tables import read_table
 
 TABLE = "measurements"
@@ -191,12 +192,24 @@ def histogram_all_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missingness_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing share per column in 100 bands of rows ordered by reading id."""
-    return charts.missingness_grid(load(spark, data_dir), [KEY])
+    return charts.missingness_grid(load(spark, data_dir), [KEY]).drop("position")
 
 
 def missingness_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing share per column in 100 bands of rows ordered by recording time."""
-    return charts.missingness_grid(load(spark, data_dir), ["recorded_at", KEY])
+    return charts.missingness_grid(load(spark, data_dir), ["recorded_at", KEY]).drop("position")
+
+
+# ------------------------------------------------------------ full report
+
+
+def profile_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The full profile report of the table as one nested row.
+
+    Missing-value bands follow reading id order.
+    """
+    inputs = report.table_inputs(load(spark, data_dir), order_by=[KEY])
+    return report.build_reports(inputs).drop(*inputs.keys)
 
 
 # ------------------------------------------------------------ per station

@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tableprof.checkpoint import materialize, small_side
+from tableprof.checkpoint import materialize
 from tableprof.functions.missing import token_to_null
 from tableprof.functions.numbers import percent, round_half_even
 from tableprof.operators import categorical, charts, inference, numeric, overview
@@ -60,10 +60,8 @@ def parse(blobs: DataFrame) -> ParsedUploads:
     dtype, spark_type = inference.label_from_evidence(
         *[F.col(c) for c in inference.EVIDENCE_COLUMNS]
     )
-    types = small_side(
-        evidence.join(names, ["upload_id", "position"]).select(
-            "upload_id", "position", "column_name", dtype.alias("dtype"), spark_type.alias("spark_type")
-        )
+    types = evidence.join(names, ["upload_id", "position"]).select(
+        "upload_id", "position", "column_name", dtype.alias("dtype"), spark_type.alias("spark_type")
     )
     v = F.col("value")
     numeric_label = F.col("dtype").isin(*NUMERIC_LABELS)
@@ -213,7 +211,7 @@ def upload_missingness_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     p = load(spark, data_dir)
     shapes = p.validation.where(F.col("status") == "ok").select("upload_id", F.col("n_rows").alias("_n"))
     missing = F.col("missing")
-    cells = p.typed.join(small_side(shapes), "upload_id").select(
+    cells = p.typed.join(shapes, "upload_id").select(
         *GROUP,
         (F.col("record") - 1).alias("ordinal"),
         "_n",
