@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableprof.functions.types import numeric_fields
-from tableprof.operators import categorical, charts, columns, numeric, overview, reshape
+from tableprof.operators import approx, categorical, charts, columns, numeric, overview, reshape
 from tableprof.plans import report
 from tableprof.sources.tables import read_table
 
@@ -223,3 +223,38 @@ def null_profile_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
 def summary_statistics_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
     long = _numeric(spark, data_dir, keys=["station"])
     return numeric.summary_statistics(long, ["station"] + GROUP).drop("position")
+
+
+# ------------------------------------------------------------ approximate
+
+
+def approx_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quartiles within a small rank error, from a mergeable sketch."""
+    q = approx.approx_quantiles(_numeric(spark, data_dir), GROUP)
+    return q.orderBy("position", "prob").drop("position")
+
+
+def approx_summary_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact moments and sketch quartiles in a single pass."""
+    s = approx.approx_summary_statistics(_numeric(spark, data_dir), GROUP)
+    return s.orderBy("position").drop("position")
+
+
+def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    d = approx.approx_distinct_counts(_categorical(spark, data_dir), GROUP)
+    return d.orderBy("position").drop("position")
+
+
+def approx_top_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = approx.approx_top_values(_categorical(spark, data_dir), GROUP, TOP_K)
+    return t.orderBy("position", "rank").drop("position")
+
+
+def approx_iqr_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    b = approx.approx_fences(_numeric(spark, data_dir), GROUP)
+    return b.orderBy("position").drop("position")
+
+
+def approx_outlier_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    o = approx.approx_outlier_summary(_numeric(spark, data_dir), GROUP)
+    return o.orderBy("position").drop("position")

@@ -82,7 +82,10 @@ def parse(blobs: DataFrame) -> ParsedUploads:
         F.when(numeric_label, F.trim(v).try_cast("double")).alias("num"),
         v.isNull().alias("missing"),
     )
-    return ParsedUploads(validation, names, types, typed)
+    # Every statistic reads the typed cells; store them once.
+    typed = materialize(typed)
+    types = materialize(types)
+    return ParsedUploads(materialize(validation), names, types, typed)
 
 
 def load(spark: SparkSession, data_dir: str) -> ParsedUploads:
@@ -208,31 +211,63 @@ def upload_top_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upload_missingness_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing share per column in 100 bands of records, file by file."""
-    p = load(spark, data_dir)
+    return missingness_by_file(load(spark, data_dir))
+
+
+# ------------------------------------------------------------------ reports
+
+
+def missingness_by_file(p: ParsedUploads, bands: int = BANDS) -> DataFrame:
+    """Missing share per file, band of records (file order) and column."""
     shapes = p.validation.where(F.col("status") == "ok").select("upload_id", F.col("n_rows").alias("_n"))
-    missing = F.col("missing")
     cells = p.typed.join(shapes, "upload_id").select(
-        *GROUP,
-        (F.col("record") - 1).alias("ordinal"),
-        "_n",
-        missing.alias("_missing"),
+        *GROUP, (F.col("record") - 1).alias("ordinal"), "_n", "missing"
     )
-    m = F.least(F.lit(BANDS).cast("long"), F.col("_n"))
+    m = F.least(F.lit(bands).cast("long"), F.col("_n"))
     band = F.floor(F.col("ordinal") * m / F.col("_n")).cast("long")
     grid = cells.groupBy("upload_id", band.alias("band"), "position", "column_name").agg(
-        F.count(F.lit(1)).alias("n_rows"), F.count_if("_missing").alias("null_count")
+        F.count(F.lit(1)).alias("n_rows"), F.count_if("missing").alias("null_count")
     )
     total = F.sum("null_count").over(Window.partitionBy("upload_id"))
     return (
         grid.withColumn("_total", total)
         .where(F.col("_total") > 0)
         .select(
-            "upload_id",
-            "band",
-            "position",
-            "column_name",
-            "n_rows",
-            "null_count",
+            "upload_id", "band", "position", "column_name", "n_rows", "null_count",
             (F.col("null_count") / F.col("n_rows")).alias("null_fraction"),
         )
     )
+
+
+def upload_inputs(p: ParsedUploads):
+    """Report inputs for every ok file, keyed by ``upload_id``."""
+    from tableprof.plans.report import ProfileInputs
+
+    text_bytes = F.lit(8) + F.coalesce(F.octet_length(F.col("text")), F.lit(0))
+    cell_bytes = (
+        F.when(F.col("spark_type") == "boolean", F.lit(1))
+        .when(F.col("spark_type") == "string", text_bytes)
+        .otherwise(F.lit(8))
+    )
+    facts = (
+        p.typed.join(p.types.select("upload_id", "position", "spark_type"), ["upload_id", "position"])
+        .groupBy(*GROUP, "dtype")
+        .agg(
+            F.count(F.lit(1)).alias("n_rows"),
+            F.count_if("missing").alias("null_count"),
+            F.sum(cell_bytes).cast("long").alias("n_bytes"),
+        )
+    )
+    numeric_cols = (
+        p.types.where(F.col("dtype").isin(*NUMERIC_LABELS)).groupBy("upload_id").agg(F.count(F.lit(1)).alias("_k"))
+    )
+    long = _numeric_long(p)
+    corr_long = long.join(numeric_cols.where(F.col("_k") >= 2).select("upload_id"), "upload_id", "left_semi")
+    return ProfileInputs(
+        keys=list(FILE),
+        facts=facts,
+        numeric=long.drop("record"),
+        text=_text_long(p).drop("record"),
+        correlations=charts.correlation_long(corr_long, FILE),
+        missingness=missingness_by_file(p),
+    )
