@@ -13,7 +13,6 @@ ever gathered in one place.
 from __future__ import annotations
 
 import sys
-from collections import Counter
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
@@ -121,20 +120,31 @@ def approx_distinct_counts(long: DataFrame, G: Sequence[str], rsd: float = DISTI
 
 def _frequent_items(group_names: list[str], epsilon: float):
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: Counter = Counter()
-        totals: Counter = Counter()
+        counts = []
+        totals = []
         for batch in batches:
-            keys = list(zip(*[batch[g] for g in group_names])) if group_names else [()] * len(batch)
-            totals.update(keys)
-            present = batch["value"].notna().to_numpy()
-            values = batch["value"].to_numpy()
-            counts.update((k, x) for k, x, ok in zip(keys, values, present) if ok)
-        rows = [
-            (*key, value, cnt)
-            for (key, value), cnt in counts.items()
-            if cnt > epsilon * totals[key]
-        ]
-        yield pd.DataFrame(rows, columns=[*group_names, "value", "cnt"])
+            if group_names:
+                totals.append(batch.groupby(group_names, dropna=False).size())
+            else:
+                totals.append(pd.Series([len(batch)]))
+            present = batch[batch["value"].notna()]
+            counts.append(present.groupby([*group_names, "value"]).size())
+        columns = [*group_names, "value", "cnt"]
+        if not counts:
+            yield pd.DataFrame(columns=columns)
+            return
+        count = pd.concat(counts).groupby(level=list(range(len(group_names) + 1))).sum()
+        if count.empty:
+            yield pd.DataFrame(columns=columns)
+            return
+        frame = count.rename("cnt").reset_index()
+        if group_names:
+            total = pd.concat(totals).groupby(level=list(range(len(group_names)))).sum()
+            frame = frame.join(total.rename("_total"), on=group_names)
+        else:
+            frame["_total"] = int(pd.concat(totals).sum())
+        kept = frame[frame["cnt"] > epsilon * frame["_total"]]
+        yield kept[columns]
 
     return summarize
 

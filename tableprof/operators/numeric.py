@@ -44,21 +44,24 @@ def _cols(names: Sequence[str]) -> list[Column]:
     return [F.col(n) for n in names]
 
 
-def moments(long: DataFrame, G: Sequence[str]) -> DataFrame:
-    """``G, n_rows, count, mean, std, min, max`` per group.
-
-    ``std`` divides by n - 1. NaN results (mixed infinities) become NULL;
-    with no values everything but the counts is NULL, with one value ``std``.
-    """
-    v = F.col("value")
-    return long.groupBy(*_cols(G)).agg(
+def _moment_columns(v: Column) -> list[Column]:
+    return [
         F.count(F.lit(1)).alias("n_rows"),
         F.count(v).alias("count"),
         null_if_nan(F.avg(v)).alias("mean"),
         null_if_nan(F.stddev_samp(v)).alias("std"),
         F.min(v).alias("min"),
         F.max(v).alias("max"),
-    )
+    ]
+
+
+def moments(long: DataFrame, G: Sequence[str]) -> DataFrame:
+    """``G, n_rows, count, mean, std, min, max`` per group.
+
+    ``std`` divides by n - 1. NaN results (mixed infinities) become NULL;
+    with no values everything but the counts is NULL, with one value ``std``.
+    """
+    return long.groupBy(*_cols(G)).agg(*_moment_columns(F.col("value")))
 
 
 def exact_quantiles(
@@ -75,21 +78,40 @@ def exact_quantiles(
 
     The (small) result is materialized, so callers can use it many times.
     """
+    quantiles, _ = quantiles_and_moments(long, G, probs, accuracy)
+    return quantiles
+
+
+def quantiles_and_moments(
+    long: DataFrame,
+    G: Sequence[str],
+    probs: Sequence[float] = DEFAULT_PROBS,
+    accuracy: int = BRACKET_ACCURACY,
+) -> tuple[DataFrame, DataFrame]:
+    """Exact quantiles (``G, prob, value``) and :func:`moments`, sharing one scan.
+
+    The moments are computed by the same aggregate that builds the quantile
+    sketch; that per-group table is materialized once and feeds both.
+    """
     probs = [float(p) for p in probs]
     for p in probs:
         if not 0.0 <= p <= 1.0:
             raise ValueError(f"probability {p} is outside [0, 1]")
     G = list(G)
-    vals = long.select(*_cols(G), F.col("value").alias("v")).where(F.col("v").isNotNull())
     margin = 3.0 / accuracy
     sketch_probs = []
     for p in probs:
         sketch_probs += [max(p - margin, 0.0), min(p + margin, 1.0)]
-    sketch = vals.groupBy(*_cols(G)).agg(
-        F.count("v").alias("n"),
-        F.percentile_approx("v", sketch_probs, accuracy).alias("ap"),
+    v = F.col("value")
+    sketch = materialize(
+        long.groupBy(*_cols(G)).agg(
+            *_moment_columns(v),
+            F.percentile_approx(v, sketch_probs, accuracy).alias("ap"),
+        )
     )
-    targets = _targets(sketch, G, probs, bracketed=True)
+    moments_table = sketch.drop("ap")
+    vals = long.select(*_cols(G), v.alias("v")).where(F.col("v").isNotNull())
+    targets = _targets(sketch.withColumnRenamed("count", "n"), G, probs, bracketed=True)
     picked = materialize(_pick(vals, small_side(targets, G), G))
 
     missed = picked.where(F.col("xf").isNull() | F.col("xc").isNull())
@@ -105,7 +127,8 @@ def exact_quantiles(
     xf, xc = F.col("xf"), F.col("xc")
     frac = F.col("h") - F.col("f")
     value = F.when(frac == 0, xf).otherwise(xf + frac * (xc - xf))
-    return picked.select(*_cols(G), "prob", null_if_nan(value).alias("value"))
+    quantiles = picked.select(*_cols(G), "prob", null_if_nan(value).alias("value"))
+    return quantiles, moments_table
 
 
 def _targets(sketch: DataFrame, G: list[str], probs: list[float], bracketed: bool) -> DataFrame:
@@ -167,6 +190,15 @@ def _pick(vals: DataFrame, targets: DataFrame, G: list[str]) -> DataFrame:
     return ranked.groupBy(*_cols(G), *meta).agg(at(F.col("f")).alias("xf"), at(F.col("c")).alias("xc"))
 
 
+def _pivot(q: DataFrame, G: list[str], names: dict[float, str]) -> DataFrame:
+    return q.groupBy(*_cols(G)).agg(
+        *[
+            F.max(F.when(F.col("prob") == F.lit(p), F.col("value"))).alias(names[p])
+            for p in names
+        ]
+    )
+
+
 def quantile_columns(
     long: DataFrame,
     G: Sequence[str],
@@ -174,23 +206,38 @@ def quantile_columns(
     accuracy: int = BRACKET_ACCURACY,
 ) -> DataFrame:
     """``G`` plus one column per probability, named by ``names``."""
-    probs = list(names)
-    q = exact_quantiles(long, G, probs, accuracy)
-    return q.groupBy(*_cols(G)).agg(
-        *[
-            F.max(F.when(F.col("prob") == F.lit(p), F.col("value"))).alias(names[p])
-            for p in probs
-        ]
+    return _pivot(exact_quantiles(long, G, list(names), accuracy), list(G), names)
+
+
+def statistics_and_fences(long: DataFrame, G: Sequence[str], k: float = 1.5) -> tuple[DataFrame, DataFrame]:
+    """Moments and quartile fences of every group from one shared pass.
+
+    Returns ``(moments, fences)``; fences hold ``q1, median, q3, iqr,
+    lower_bound, upper_bound`` and exist for every group (NULL without values).
+    """
+    G = list(G)
+    q, m = quantiles_and_moments(long, G, (0.25, 0.5, 0.75))
+    wide = _pivot(q, G, {0.25: "q1", 0.5: "median", 0.75: "q3"})
+    iqr = F.col("q3") - F.col("q1")
+    fence = m.select(*_cols(G)).join(wide, G, "left").select(
+        *_cols(G),
+        "q1",
+        "median",
+        "q3",
+        iqr.alias("iqr"),
+        (F.col("q1") - F.lit(k) * iqr).alias("lower_bound"),
+        (F.col("q3") + F.lit(k) * iqr).alias("upper_bound"),
     )
+    return m, fence
 
 
 def summary_statistics(long: DataFrame, G: Sequence[str]) -> DataFrame:
     """``G, count, mean, std, min, p25, p50, p75, max`` per group."""
     G = list(G)
-    m = moments(long, G)
-    q = quantile_columns(long, G, {0.25: "p25", 0.5: "p50", 0.75: "p75"})
-    return m.join(q, G, "left").select(
-        *_cols(G), "count", "mean", "std", "min", "p25", "p50", "p75", "max"
+    m, f = statistics_and_fences(long, G)
+    return m.join(f, G, "left").select(
+        *_cols(G), "count", "mean", "std", "min",
+        F.col("q1").alias("p25"), F.col("median").alias("p50"), F.col("q3").alias("p75"), "max",
     )
 
 
@@ -201,23 +248,9 @@ def fences(
 
     Every group appears; groups without values have NULL fences.
     """
-    G = list(G)
-    names = {0.25: "q1", 0.75: "q3"}
-    if with_median:
-        names = {0.25: "q1", 0.5: "median", 0.75: "q3"}
-    q = quantile_columns(long, G, names)
-    groups = long.select(*_cols(G)).distinct()
-    iqr = F.col("q3") - F.col("q1")
-    extra = ["median"] if with_median else []
-    return groups.join(q, G, "left").select(
-        *_cols(G),
-        "q1",
-        *extra,
-        "q3",
-        iqr.alias("iqr"),
-        (F.col("q1") - F.lit(k) * iqr).alias("lower_bound"),
-        (F.col("q3") + F.lit(k) * iqr).alias("upper_bound"),
-    )
+    _, f = statistics_and_fences(long, G, k)
+    cols = ["q1", "median", "q3"] if with_median else ["q1", "q3"]
+    return f.select(*_cols(list(G)), *cols, "iqr", "lower_bound", "upper_bound")
 
 
 def outlier_figures(long: DataFrame, bounds: DataFrame, G: Sequence[str]) -> DataFrame:
@@ -299,8 +332,7 @@ def boxplot_stats(long: DataFrame, G: Sequence[str], k: float = 1.5) -> DataFram
 def column_profile(long: DataFrame, G: Sequence[str], k: float = 1.5) -> DataFrame:
     """Statistics, fences, outlier figures and whiskers in one row per group."""
     G = list(G)
-    m = moments(long, G)
-    f = fences(long, G, k, with_median=True)
+    m, f = statistics_and_fences(long, G, k)
     o = outlier_figures(long, f.drop("median"), G)
     return (
         m.join(f.select(*_cols(G), "median"), G)

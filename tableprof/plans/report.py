@@ -93,8 +93,7 @@ def build_reports(inp: ProfileInputs) -> DataFrame:
 
     # numeric sections share one set of quartiles and fences
     long = inp.numeric
-    moments = numeric.moments(long, G)
-    fences = numeric.fences(long, G, with_median=True)
+    moments, fences = numeric.statistics_and_fences(long, G)
     figures = numeric.outlier_figures(long, fences.drop("median"), G)
     stats = moments.join(fences.select(*G, "q1", "median", "q3"), G, "left").select(
         *G,
