@@ -53,6 +53,20 @@ def screening_summary(uploads: DataFrame, max_bytes: int = MAX_UPLOAD_BYTES) ->
     )
 
 
+def spread_files(blobs: DataFrame) -> DataFrame:
+    """Spread files over tasks when the input has fewer partitions than cores.
+
+    Parsing is CPU-bound and happens one file per row; a table stored as a
+    few large row groups would otherwise parse every file in a few tasks.
+    Inputs that are already split widely are left where they are.
+    """
+    spark = blobs.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if blobs.rdd.getNumPartitions() < cores:
+        return blobs.repartition(cores, "upload_id")
+    return blobs
+
+
 def parsed_files(blobs: DataFrame) -> DataFrame:
     """Per file: byte checks plus its CSV records when the bytes are readable.
 
@@ -60,6 +74,7 @@ def parsed_files(blobs: DataFrame) -> DataFrame:
     NULL for empty or invalid content and otherwise the non-blank records,
     the first being the header.
     """
+    blobs = spread_files(blobs)
     content = F.col("content")
     bad = csvtext.bad_utf8_lines(content)
     readable = (F.octet_length(content) > 0) & (F.col("n_bad_utf8_lines") == 0)
