@@ -67,3 +67,19 @@ def unquote(field: Column) -> Column:
     )
     inner = F.regexp_replace(field, r'(?s)^"(.*)"$', "$1")
     return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+
+
+def repair_names(raw: list[str]) -> list[str]:
+    """Header repair for a list of raw names (the rule of ``header_names``).
+
+    A blank name becomes ``Unnamed: <position>``; a name equal to an earlier
+    one gets ``.1``, ``.2``, ... in order of appearance.
+    """
+    seen: dict[str, int] = {}
+    out = []
+    for i, name in enumerate(raw):
+        base = name if name else f"Unnamed: {i}"
+        k = seen.get(base, 0)
+        seen[base] = k + 1
+        out.append(base if k == 0 else f"{base}.{k}")
+    return out
