@@ -191,3 +191,20 @@ def null_profile_by(df: DataFrame, key: str) -> DataFrame:
         "null_count",
         round_half_even(percent(F.col("null_count"), F.col("n_rows")), 2).alias("null_pct"),
     )
+
+
+def duplicate_summary(df: DataFrame) -> DataFrame:
+    """``n_rows, n_distinct_rows, n_duplicate_rows``: rows that repeat an earlier one.
+
+    Rows are equal when every column is equal, NULL matching NULL (and NaN
+    matching NaN). One grouping over all columns; partial aggregation merges
+    copies of a hot row before the shuffle.
+    """
+    groups = df.groupBy(*[column(df, i) for i in range(len(df.columns))]).agg(
+        F.count(F.lit(1)).alias("_copies")
+    )
+    return groups.agg(
+        F.coalesce(F.sum("_copies"), F.lit(0)).cast("long").alias("n_rows"),
+        F.count(F.lit(1)).cast("long").alias("n_distinct_rows"),
+        F.coalesce(F.sum(F.col("_copies") - 1), F.lit(0)).cast("long").alias("n_duplicate_rows"),
+    )

@@ -220,6 +220,21 @@ def null_profile_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
     return overview.null_profile_by(load(spark, data_dir), "station")
 
 
+def outlier_rows_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cells outside their own station's 1.5-IQR fences, to spot faulty sensors.
+
+    Fences come from each station's exact quartiles of each numeric column.
+    """
+    long = _numeric(spark, data_dir, keys=["station", KEY])
+    cells = numeric.outlier_cells(long, ["station"] + GROUP, keep=[KEY])
+    return cells.select("station", KEY, "column_name", "value", "side")
+
+
+def duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows are exact copies of another row (all columns equal)."""
+    return overview.duplicate_summary(load(spark, data_dir))
+
+
 def summary_statistics_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
     long = _numeric(spark, data_dir, keys=["station"])
     return numeric.summary_statistics(long, ["station"] + GROUP).drop("position")
