@@ -72,3 +72,33 @@ def test_parsed_types_per_file(spark):
     assert types == {"id": "int64", "v": "float64", "flag": "object", "big": "uint64", "word": "object"}
     flags = sorted((r["record"], r["text"]) for r in p.typed.where("column_name = 'flag'").collect())
     assert flags == [(1, "True"), (2, None)]
+
+
+def _python_records(content: bytes):
+    import csv
+    import io
+
+    text = content.decode("utf-8")
+    if text.startswith("﻿"):
+        text = text[1:]
+    return [row for row in csv.reader(io.StringIO(text, newline="")) if row != []]
+
+
+def test_parser_agrees_with_python_csv_on_kept_uploads(spark, data_root):
+    import pyarrow.parquet as pq
+
+    for folder in ("sf0.01", "odd"):
+        path = str(data_root / folder / "upload_blobs.parquet")
+        rows = up.record_rows(up.parsed_files(spark.read.parquet(path))).collect()
+        got: dict = {}
+        for r in rows:
+            got.setdefault(r["upload_id"], {})[r["record"]] = list(r["fields"])
+        for blob in pq.read_table(path).to_pylist():
+            try:
+                want = _python_records(blob["content"])
+            except UnicodeDecodeError:
+                continue
+            if not blob["content"]:
+                continue
+            records = got.get(blob["upload_id"], {})
+            assert [records[i] for i in sorted(records)] == want, blob["upload_id"]
