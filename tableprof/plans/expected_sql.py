@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for jobs whose result plain SQL can state.
+"""Expected results in SQL (DuckDB dialect) for jobs whose result plain SQL can state.
 
 Each constant states, in plain SQL over views named after the tables, what
 the job of the same name returns; the tests run it in DuckDB and compare.

@@ -1,4 +1,4 @@
-"""Jobs against their reference SQL, run by DuckDB over the same tables."""
+"""Jobs against their expected results stated in SQL, run by DuckDB over the same tables."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ import pytest
 
 from compare import assert_same_rows
 from tableprof.plans import measurements, reports, survey, uploads
-from tableprof.plans import reference_sql as sql
+from tableprof.plans import expected_sql as sql
 
 CASES = [
     ("dataset_shape", measurements.dataset_shape, sql.DATASET_SHAPE, ["n_rows"]),
@@ -41,7 +41,7 @@ def _duck(folder: str, query: str):
 
 @pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,job,query,keys", CASES, ids=[c[0] for c in CASES])
-def test_job_matches_reference_sql(spark, data_root, folder_name, name, job, query, keys):
+def test_job_matches_expected_sql(spark, data_root, folder_name, name, job, query, keys):
     folder = str(data_root / folder_name)
     got = job(spark, folder).toPandas()
     want = _duck(folder, query)
