@@ -15,12 +15,14 @@ requested rank without sorting a column:
 1. one aggregate builds a mergeable quantile sketch per group
    (``percentile_approx``) and brackets each target rank by two sketch
    values ``lo <= x <= hi``;
-2. one more pass counts the values below each bracket and collects the
-   distinct values inside it (about ``6 / accuracy`` of the rows, duplicates
-   collapsed by partial aggregation), and a window partitioned by group and
-   target ranks them exactly;
-3. if the sketch ever failed to bracket a rank, that target is redone over
-   all its values, so the result is exact whatever the sketch returns.
+2. while a bracket may still hold more than a bounded number of values, a
+   grid sketch over only the bracketed values narrows it (each round divides
+   the bracket by about the grid size);
+3. one more pass counts the values below each bracket and collects the
+   distinct values inside it (duplicates collapsed by partial aggregation),
+   and a window partitioned by group and target ranks them exactly;
+4. if a sketch ever failed to bracket a rank, that target is redone over
+   all its values, so the result is exact whatever the sketches return.
 """
 
 from __future__ import annotations
@@ -38,6 +40,12 @@ DEFAULT_PROBS = (0.25, 0.5, 0.75)
 #: ``6 / accuracy`` of a group's values (Spark's sketch guarantees a rank
 #: error of at most ``n / accuracy``; brackets are three times wider).
 BRACKET_ACCURACY = 2_000
+#: Largest number of values a bracket may hold before it is narrowed further.
+MAX_BRACKET_VALUES = 5_000_000
+#: Steps of the grid sketch that narrows a bracket.
+REFINE_GRID = 1_000
+#: Upper bound on narrowing rounds (each divides a bracket by about the grid).
+MAX_NARROWING_ROUNDS = 6
 
 
 def _cols(names: Sequence[str]) -> list[Column]:
@@ -69,6 +77,7 @@ def exact_quantiles(
     G: Sequence[str],
     probs: Sequence[float] = DEFAULT_PROBS,
     accuracy: int = BRACKET_ACCURACY,
+    max_bracket: int = MAX_BRACKET_VALUES,
 ) -> DataFrame:
     """``G, prob, value``: interpolated quantiles of each group's values.
 
@@ -78,7 +87,7 @@ def exact_quantiles(
 
     The (small) result is materialized, so callers can use it many times.
     """
-    quantiles, _ = quantiles_and_moments(long, G, probs, accuracy)
+    quantiles, _ = quantiles_and_moments(long, G, probs, accuracy, max_bracket)
     return quantiles
 
 
@@ -87,11 +96,15 @@ def quantiles_and_moments(
     G: Sequence[str],
     probs: Sequence[float] = DEFAULT_PROBS,
     accuracy: int = BRACKET_ACCURACY,
+    max_bracket: int = MAX_BRACKET_VALUES,
 ) -> tuple[DataFrame, DataFrame]:
     """Exact quantiles (``G, prob, value``) and :func:`moments`, sharing one scan.
 
     The moments are computed by the same aggregate that builds the quantile
-    sketch; that per-group table is materialized once and feeds both.
+    sketch; that per-group table is materialized once and feeds both. While
+    a bracket may hold more than ``max_bracket`` values, it is narrowed by a
+    sketch over the bracketed values only, so the final ranking window stays
+    small however large a group is.
     """
     probs = [float(p) for p in probs]
     for p in probs:
@@ -112,7 +125,21 @@ def quantiles_and_moments(
     moments_table = sketch.drop("ap")
     vals = long.select(*_cols(G), v.alias("v")).where(F.col("v").isNotNull())
     targets = _targets(sketch.withColumnRenamed("count", "n"), G, probs, bracketed=True)
-    picked = materialize(_pick(vals, small_side(targets, G), G))
+    targets = targets.withColumn("scope", F.col("n"))
+    share = 2 * margin + 2.0 / accuracy
+    largest = sketch.agg(F.max("count")).first()[0] or 0
+    rounds = 0
+    while largest * share > max_bracket and rounds < MAX_NARROWING_ROUNDS:
+        targets = materialize(_narrow(vals, small_side(targets, G), G, accuracy))
+        # Brackets are measured in distinct values: copies collapse when ranked.
+        widest = targets.agg(F.max("distinct")).first()[0] or 0
+        targets = targets.drop("distinct")
+        share = 2.0 / REFINE_GRID + 4.0 / accuracy
+        rounds += 1
+        if widest * share > max_bracket and widest >= largest:
+            break
+        largest = widest
+    picked = materialize(_pick(vals, small_side(targets.drop("scope", "n"), G), G))
 
     missed = picked.where(F.col("xf").isNull() | F.col("xc").isNull())
     if missed.limit(1).count() > 0:
@@ -121,7 +148,7 @@ def quantiles_and_moments(
         redo = _targets(counts, G, probs, bracketed=False).join(
             missed.select(*_cols(G), "j"), G + ["j"], "left_semi"
         )
-        fixed = _pick(vals, redo, G)
+        fixed = _pick(vals, redo.drop("n"), G)
         picked = picked.join(missed.select(*_cols(G), "j"), G + ["j"], "left_anti").unionByName(fixed)
 
     xf, xc = F.col("xf"), F.col("xc")
@@ -131,8 +158,46 @@ def quantiles_and_moments(
     return quantiles, moments_table
 
 
+def _narrow(vals: DataFrame, targets: DataFrame, G: list[str], accuracy: int) -> DataFrame:
+    """Narrow each target's bracket with a grid sketch of the values inside it.
+
+    One aggregate per group and target counts the values below the bracket
+    and inside it, and sketches the inside values on a grid of
+    ``REFINE_GRID`` steps; the new bracket spans the grid cells around the
+    target ranks, widened by the sketch error. A bracket that cannot be
+    narrowed safely is kept as it is.
+    """
+    v, lo, hi = F.col("v"), F.col("lo"), F.col("hi")
+    inside = (lo.isNull() | (v >= lo)) & (hi.isNull() | (v <= hi))
+    grid = [i / REFINE_GRID for i in range(REFINE_GRID + 1)]
+    meta = ["j", "prob", "h", "f", "c", "lo", "hi", "n"]
+    stats = (
+        vals.join(targets, G)
+        .groupBy(*_cols(G), *meta)
+        .agg(
+            F.count_if(lo.isNotNull() & (v < lo)).alias("below"),
+            F.count_if(inside).alias("scope"),
+            F.approx_count_distinct(F.when(inside, v)).alias("distinct"),
+            F.percentile_approx(F.when(inside, v), grid, accuracy).alias("g"),
+        )
+    )
+    scope = F.col("scope").cast("double")
+    slack = F.lit(2.0 / accuracy + 1.0 / REFINE_GRID)
+    rel_f = (F.col("f") - F.col("below")) / scope
+    rel_c = (F.col("c") - F.col("below")) / scope
+    i_lo = F.floor((rel_f - slack) * REFINE_GRID).cast("int")
+    i_hi = F.ceil((rel_c + slack) * REFINE_GRID).cast("int")
+    usable = (F.col("scope") > 0) & (rel_f >= 0) & (rel_c < 1)
+    new_lo = F.when(usable & (i_lo >= 0), F.col("g")[i_lo]).otherwise(lo)
+    new_hi = F.when(usable & (i_hi <= REFINE_GRID), F.col("g")[i_hi]).otherwise(hi)
+    return stats.select(
+        *_cols(G), "j", "prob", "h", "f", "c", new_lo.alias("lo"), new_hi.alias("hi"), "n",
+        "scope", "distinct",
+    )
+
+
 def _targets(sketch: DataFrame, G: list[str], probs: list[float], bracketed: bool) -> DataFrame:
-    """One row per group and probability: ranks ``f``, ``c`` and the bracket."""
+    """One row per group and probability: ranks ``f``, ``c``, the bracket and ``n``."""
     n = F.col("n")
     rows = []
     for j, p in enumerate(probs):
@@ -148,6 +213,7 @@ def _targets(sketch: DataFrame, G: list[str], probs: list[float], bracketed: boo
                 F.ceil(h).cast("long").alias("c"),
                 lo.alias("lo"),
                 hi.alias("hi"),
+                n.alias("n"),
             )
         )
     return sketch.where(n > 0).select(*_cols(G), F.inline(F.array(*rows)))

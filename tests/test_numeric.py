@@ -139,3 +139,35 @@ def test_heatmap_labels(spark):
     df = spark.createDataFrame([(1.0, 1.0), (2.0, 2.0), (3.0, 3.5)], "a double, b double")
     labels = {(r["x_pos"], r["y_pos"]): r["label"] for r in charts.correlation_heatmap(df).collect()}
     assert labels[(0, 0)] == "1.00" and labels[(0, 1)] == labels[(1, 0)]
+
+
+@settings(max_examples=8, deadline=None)
+@given(
+    st.lists(st.one_of(st.integers(-30, 30).map(float), st.floats(-1e3, 1e3, allow_nan=False)), min_size=5, max_size=400),
+)
+def test_narrowed_brackets_stay_exact(spark, values):
+    # a tiny bracket bound forces the narrowing rounds used for very large groups
+    long = _long(spark, values)
+    probs = (0.0, 0.1, 0.25, 0.5, 0.75, 0.99, 1.0)
+    got = {r["prob"]: r["value"] for r in numeric.exact_quantiles(long, G, probs, accuracy=50, max_bracket=3).collect()}
+    for p in probs:
+        assert math.isclose(got[p], float(np.quantile(values, p)), rel_tol=1e-9, abs_tol=1e-9)
+
+
+def test_narrowing_per_group(spark):
+    rows = [("a", float(i % 97)) for i in range(3000)] + [("b", float(-i)) for i in range(500)] + [("c", None)]
+    df = spark.createDataFrame(rows, "k string, v double")
+    long = columns.numeric_long(df, keys=["k"])
+    got = {(r["k"], r["prob"]): r["value"] for r in numeric.exact_quantiles(long, ["k"] + G, (0.25, 0.5, 0.75), accuracy=100, max_bracket=10).collect()}
+    for key in ("a", "b"):
+        xs = [v for k, v in rows if k == key]
+        for p in (0.25, 0.5, 0.75):
+            assert math.isclose(got[(key, p)], float(np.quantile(xs, p)))
+    assert ("c", 0.5) not in got
+
+
+def test_narrowing_stops_on_repeated_values(spark):
+    # one value repeated many times cannot be narrowed; ranking still works
+    values = [7.0] * 2000 + [1.0, 2.0, 3.0]
+    got = {r["prob"]: r["value"] for r in numeric.exact_quantiles(_long(spark, values), G, (0.25, 0.5), accuracy=20, max_bracket=2).collect()}
+    assert got == {0.25: 7.0, 0.5: 7.0}
