@@ -79,3 +79,23 @@ def shared_folder(spark, purpose: str) -> str:
             "no folder given and spark.checkpoint.dir is not set; pass a shared folder"
         )
     return f"{base.rstrip('/')}/tableprof-{purpose}-{uuid.uuid4().hex}"
+
+
+#: Target bytes per partition when a job sets its own partition count.
+PARTITION_BYTES = 128 * 1024 * 1024
+
+
+def partitions_for(df: DataFrame) -> int:
+    """Partition count for an explicit repartition of ``df``.
+
+    At least the session's shuffle partitions, and more when Catalyst's size
+    estimate of ``df`` would make partitions larger than ``PARTITION_BYTES``.
+    No job runs: the estimate comes from the optimized plan.
+    """
+    spark = df.sparkSession
+    base = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    try:
+        size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+    except Exception:
+        return base
+    return max(base, -(-size // PARTITION_BYTES))

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tableprof.checkpoint import materialize, small_side
+from tableprof.checkpoint import materialize, partitions_for, small_side
 from tableprof.functions.missing import is_missing
 from tableprof.functions.numbers import is_infinite, two_decimals
 from tableprof.functions.types import numeric_fields
@@ -235,8 +235,7 @@ def with_ordinals(df: DataFrame, order_by: Sequence[Column], seed: int = 17) ->
     encoded in ``monotonically_increasing_id``. Per-partition counts give the
     offsets. The numbered rows are materialized once so both uses agree.
     """
-    spark = df.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = partitions_for(df)
     keyed = df.withColumn("_tie", F.rand(seed))
     order = list(order_by) + [F.col("_tie")]
     local = (
