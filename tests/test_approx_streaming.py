@@ -80,3 +80,34 @@ def test_upload_batch_resumes_without_duplicates(spark, sf001, scratch):
     reports = spark.read.parquet(os.path.join(root, "reports"))
     n_ok = sum(1 for r in first if r[2] == "ok")
     assert reports.count() == n_ok == reports.select("id").distinct().count()
+
+
+def test_streamed_uploads_match_batch_and_resume(spark, sf001, scratch):
+    from tableprof.streaming import uploads as upload_stream
+
+    state = os.path.join(scratch, "stream")
+    first = sorted(tuple(r) for r in upload_stream.stream_upload_reports(spark, sf001, state).collect())
+    again = sorted(tuple(r) for r in upload_stream.stream_upload_reports(spark, sf001, state).collect())
+    batch = sorted(tuple(r) for r in ingest.profile_upload_batch(spark, sf001, os.path.join(scratch, "b")).collect())
+    assert first == again == batch
+    stored = spark.read.parquet(os.path.join(state, "reports"))
+    assert stored.count() == stored.select("id").distinct().count() == sum(1 for r in first if r[2] == "ok")
+
+
+def test_single_upload_job(spark, sf001, scratch):
+    from pyspark.sql import functions as F
+
+    from tableprof.plans import uploads
+    from tableprof.sources import reports as store
+
+    target = os.path.join(scratch, "one")
+    validation = {r["upload_id"]: r for r in uploads.upload_validation(spark, sf001).collect()}
+    row = ingest.profile_csv_file(spark, sf001, upload_id=None, store_dir=target).first()
+    check = validation[row["upload_id"]]
+    expected = "rejected" if not row["filename"].lower().endswith(".csv") else check["status"]
+    assert row["status"] == expected
+    n_saved = store.read_store(spark, target).count() if os.path.isdir(target) else 0
+    assert n_saved == (1 if expected == "ok" else 0)
+    if expected == "ok":
+        saved = store.read_store(spark, target).select(F.get_json_object("analysis", "$.basic_info.n_rows")).first()[0]
+        assert int(saved) == row["n_rows"]
