@@ -14,11 +14,7 @@ already have an outcome and never re-adds a report that is already stored.
 from __future__ import annotations
 
 import datetime as dt
-import os
-import sys
-from collections.abc import Iterator
 
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,9 +26,6 @@ from tableprof.sources import reports as store
 from tableprof.sources.tables import read_table
 from tableprof.sources.uploads import suffix_ok
 
-# Task-side functions of this module travel with the job.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 OUTCOME_SCHEMA = T.StructType(
     [
         T.StructField("upload_id", T.LongType(), True),
@@ -111,11 +104,27 @@ def profile_csv_file(
     return outcomes
 
 
-def _stage_bytes(rows: Iterator, folder: str) -> None:
-    os.makedirs(folder, exist_ok=True)
-    for row in rows:
-        with open(os.path.join(folder, f"upload-{row['upload_id']}.csv"), "wb") as fh:
-            fh.write(bytes(row["content"]))
+def stage_files(kept: DataFrame, folder: str) -> DataFrame:
+    """Write each upload's bytes as one file and read them back.
+
+    Every upload is one text row in its own ``upload_id=<id>`` folder (a text
+    row keeps its bytes as they are, valid UTF-8 or not); the writer ends
+    the file with one line break, which is dropped on reading. Rewriting a
+    folder replaces only the uploads being written. Returns
+    ``upload_id, staged`` with the bytes as read from storage.
+    """
+    (
+        kept.select("upload_id", F.col("content").cast("string").alias("value"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("upload_id")
+        .text(folder)
+    )
+    files = kept.sparkSession.read.format("binaryFile").load(folder)
+    return files.groupBy("upload_id").agg(F.min("content").alias("raw")).select(
+        "upload_id",
+        F.expr("substring(raw, 1, octet_length(raw) - 1)").alias("staged"),
+    )
 
 
 def _store_batch(spark: SparkSession, files: DataFrame, root: str) -> None:
@@ -163,15 +172,7 @@ def profile_upload_batch(
         done = spark.read.schema(OUTCOME_SCHEMA).parquet(outcomes_dir).select("upload_id")
         kept = kept.join(done, "upload_id", "left_anti")
 
-    local_files = files_dir.replace("file:", "")
-    kept.select("upload_id", "content").foreachPartition(lambda rows: _stage_bytes(rows, local_files))
-    staged = (
-        spark.read.format("binaryFile").load(files_dir)
-        .select(
-            F.regexp_extract(F.col("path"), r"upload-(\d+)\.csv$", 1).cast("long").alias("upload_id"),
-            F.col("content").alias("staged"),
-        )
-    )
+    staged = stage_files(kept, files_dir)
     # Spark's file listing leaves out zero-byte files: those read as empty.
     files = kept.select("upload_id", "path").join(staged, "upload_id", "left").select(
         "upload_id", "path", F.coalesce(F.col("staged"), F.lit(b"")).alias("content")
