@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -226,14 +227,19 @@ def correlation_heatmap(df: DataFrame) -> DataFrame:
 # --------------------------------------------------------------- missingness
 
 
-def with_ordinals(df: DataFrame, order_by: Sequence[Column], seed: int = 17) -> DataFrame:
-    """``df`` plus a 0-based ``ordinal`` column in ``order_by`` order.
+def with_ordinals(
+    df: DataFrame, order_by: Sequence[Column], seed: int = 17
+) -> tuple[DataFrame, DataFrame]:
+    """``(numbered, stored)``: ``df`` plus a 0-based ``ordinal`` in ``order_by`` order.
 
     Rows equal in the sort key must be interchangeable. Rows are range
-    partitioned on the key plus a random tie-breaker (so a hot key is split
-    across tasks), sorted within partitions, and numbered by the position
-    encoded in ``monotonically_increasing_id``. Per-partition counts give the
-    offsets. The numbered rows are materialized once so both uses agree.
+    partitioned on the key plus a seeded random tie-breaker (so a hot key is
+    split across tasks), sorted within partitions, and numbered by the
+    position encoded in ``monotonically_increasing_id``; per-partition counts
+    give the offsets. The sorted rows are kept (memory and disk) while both
+    uses read them, so the input is scanned and shuffled once; ``stored`` is
+    that cached frame, for the caller to release once it has its result. A
+    lost executor recomputes its part from the same seeded shuffle.
     """
     parts = partitions_for(df)
     keyed = df.withColumn("_tie", F.rand(seed))
@@ -247,8 +253,8 @@ def with_ordinals(df: DataFrame, order_by: Sequence[Column], seed: int = 17) ->
             F.monotonically_increasing_id() - F.shiftleft(F.col("_pid"), 33),
         )
         .drop("_tie")
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    local = materialize(local)
     sizes = local.groupBy("_pid").agg(F.count(F.lit(1)).alias("_size"))
     w = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(
@@ -256,11 +262,12 @@ def with_ordinals(df: DataFrame, order_by: Sequence[Column], seed: int = 17) ->
         F.coalesce(F.sum("_size").over(w), F.lit(0)).cast("long").alias("_offset"),
         F.sum("_size").over(Window.partitionBy(F.lit(0))).cast("long").alias("_n"),
     )
-    return (
+    numbered = (
         local.join(F.broadcast(offsets), "_pid")
         .withColumn("ordinal", F.col("_offset") + F.col("_local"))
         .drop("_pid", "_local", "_offset")
     )
+    return numbered, local
 
 
 def missingness_grid(
@@ -278,7 +285,7 @@ def missingness_grid(
         *[F.col(f"`{c}`").alias(f"k{j}") for j, c in enumerate(order_by)],
         *[is_missing(column(df, i), f.dataType).alias(f"m{i}") for i, f in enumerate(fields)],
     )
-    numbered = with_ordinals(
+    numbered, stored = with_ordinals(
         flags, [F.col(f"k{j}").asc_nulls_last() for j in range(len(order_by))]
     )
     m = F.least(F.lit(bands).cast("long"), F.col("_n"))
@@ -297,6 +304,8 @@ def missingness_grid(
             for i, f in enumerate(fields)
         ]
     )
+    per_band = materialize(per_band)
+    stored.unpersist()
     grid = per_band.select("band", "n_rows", F.inline(cells))
     total = F.sum("null_count").over(Window.partitionBy(F.lit(0)))
     return (

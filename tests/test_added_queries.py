@@ -36,3 +36,28 @@ def test_duplicate_rows(spark, odd):
     assert row["n_rows"] == len(pdf)
     assert row["n_duplicate_rows"] == expected
     assert row["n_distinct_rows"] == len(pdf) - expected
+
+
+def _pandas_bands(pdf, order, bands=100):
+    ordered = pdf.sort_values(order, na_position="last", kind="mergesort").reset_index(drop=True)
+    n = len(ordered)
+    band = (np.arange(n) * min(bands, n)) // n
+    out = {}
+    for c in pdf.columns:
+        miss = ordered[c].isna()
+        counts = miss.groupby(band).sum()
+        sizes = miss.groupby(band).size()
+        for b in counts.index:
+            out[(int(b), c)] = (int(sizes[b]), int(counts[b]))
+    return out
+
+
+def test_missingness_bands_match_pandas(spark, odd):
+    pdf = measurements.load(spark, odd).toPandas()
+    for job, order in (
+        (measurements.missingness_grid, ["reading_id"]),
+        (measurements.missingness_over_time, ["recorded_at", "reading_id"]),
+    ):
+        want = _pandas_bands(pdf, order)
+        got = {(r["band"], r["column_name"]): (r["n_rows"], r["null_count"]) for r in job(spark, odd).collect()}
+        assert got == want
