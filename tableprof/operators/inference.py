@@ -159,38 +159,51 @@ def column_types(df: DataFrame) -> DataFrame:
     """``position, column_name, dtype, spark_type`` for every column of ``df``.
 
     String columns are inferred from their values after missing-value tokens
-    become NULL; typed columns keep their type, labelled as usual.
+    become NULL: they are unpivoted into one long column and a single grouped
+    aggregate gathers the evidence of all of them. Typed columns keep their
+    type, labelled as usual.
     """
+    from tableprof.operators.columns import categorical_long
+
     clean = normalize_missing(df)
     fields = df.schema.fields
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, f in enumerate(fields):
-        c = F.col(f"`{f.name.replace('`', '``')}`")
-        if isinstance(f.dataType, T.StringType):
-            aggs += [a.alias(f"e{i}_{k}") for k, a in enumerate(evidence(c))]
-        else:
-            aggs.append(F.count_if(c.isNull()).alias(f"e{i}_missing"))
-    facts = clean.agg(*aggs)
-    rows = []
-    for i, f in enumerate(fields):
-        if isinstance(f.dataType, T.StringType):
-            dtype, spark_type = label_from_evidence(*[F.col(f"e{i}_{k}") for k in range(8)])
-        else:
-            has_null = F.col(f"e{i}_missing") > 0
-            dtype = F.when(has_null, F.lit(label_for(f, True))).otherwise(F.lit(label_for(f, False)))
-            spark_type = F.when(
-                has_null & F.lit(label_for(f, True) == "float64" and label_for(f, False) == "int64"),
-                F.lit("double"),
-            ).otherwise(F.lit(f.dataType.simpleString()))
-        rows.append(
-            F.struct(
-                F.lit(i).cast("long").alias("position"),
-                F.lit(f.name).alias("column_name"),
-                dtype.alias("dtype"),
-                spark_type.alias("spark_type"),
-            )
+    text = [i for i, f in enumerate(fields) if isinstance(f.dataType, T.StringType)]
+    typed = [i for i, f in enumerate(fields) if not isinstance(f.dataType, T.StringType)]
+    parts = []
+    if text:
+        evidence_rows = (
+            categorical_long(clean, positions=text)
+            .groupBy("position", "column_name")
+            .agg(*evidence(F.col("value")))
+        )
+        dtype, spark_type = label_from_evidence(*[F.col(c) for c in EVIDENCE_COLUMNS])
+        parts.append(
+            evidence_rows.select("position", "column_name", dtype.alias("dtype"), spark_type.alias("spark_type"))
         )
-    return facts.select(F.inline(F.array(*rows)))
+    if typed:
+        nulls = clean.agg(
+            *[F.count_if(F.col(f"`{fields[i].name.replace('`', '``')}`").isNull()).alias(f"n{i}") for i in typed]
+        )
+        rows = []
+        for i in typed:
+            f = fields[i]
+            has_null = F.col(f"n{i}") > 0
+            to_double = label_for(f, True) == "float64" and label_for(f, False) == "int64"
+            rows.append(
+                F.struct(
+                    F.lit(i).cast("long").alias("position"),
+                    F.lit(f.name).alias("column_name"),
+                    F.when(has_null, F.lit(label_for(f, True))).otherwise(F.lit(label_for(f, False))).alias("dtype"),
+                    F.when(has_null & F.lit(to_double), F.lit("double"))
+                    .otherwise(F.lit(f.dataType.simpleString()))
+                    .alias("spark_type"),
+                )
+            )
+        parts.append(nulls.select(F.inline(F.array(*rows))))
+    result = parts[0]
+    for part in parts[1:]:
+        result = result.unionByName(part)
+    return result.orderBy("position")
 
 
 def infer_column_types(df: DataFrame, types: Sequence[tuple[str, str]] | None = None) -> DataFrame:
