@@ -167,12 +167,3 @@ def long_schema(
             T.StructField("value", value_type, True),
         ]
     )
-
-
-def column_catalog(df: DataFrame, positions: Sequence[int] | None = None) -> DataFrame:
-    """One row per column: ``position, column_name`` (schema-sized)."""
-    fields = df.schema.fields
-    if positions is None:
-        positions = range(len(fields))
-    rows = [(int(i), fields[i].name) for i in positions]
-    return df.sparkSession.createDataFrame(rows, "position long, column_name string")

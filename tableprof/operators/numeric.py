@@ -265,16 +265,6 @@ def _pivot(q: DataFrame, G: list[str], names: dict[float, str]) -> DataFrame:
     )
 
 
-def quantile_columns(
-    long: DataFrame,
-    G: Sequence[str],
-    names: dict[float, str],
-    accuracy: int = BRACKET_ACCURACY,
-) -> DataFrame:
-    """``G`` plus one column per probability, named by ``names``."""
-    return _pivot(exact_quantiles(long, G, list(names), accuracy), list(G), names)
-
-
 def statistics_and_fences(long: DataFrame, G: Sequence[str], k: float = 1.5) -> tuple[DataFrame, DataFrame]:
     """Moments and quartile fences of every group from one shared pass.
 
