@@ -30,6 +30,7 @@ def _write(folder, name, data: bytes) -> str:
 
 
 def test_scan_repairs_names_and_reads_quotes(spark, scratch):
+    # made-up files: repeated and blank names, quotes, a byte-order mark
     p = _write(scratch, "a.csv", b'a,a,,A,x.y\n1,2,3,4,5\n"q ""x"", y",2,3,4,5\n')
     df = csvfiles.csv_scan(spark, p)
     assert df.columns == ["a", "a.1", "Unnamed: 2", "A", "x.y"]
@@ -49,6 +50,7 @@ def test_mixed_file_types_and_nulls(spark, scratch):
 
 def test_validate_and_profile_route(spark, scratch):
     good = _write(scratch, "mixed.csv", MIXED.encode())
+    # deliberately corrupted bytes, made up for the test
     bad = _write(scratch, "bad.csv", b"a,b\n\xff,1\n")
     assert csvfiles.validate_dataset(spark, bad).first()["status"] == "unreadable"
     target = os.path.join(scratch, "store")

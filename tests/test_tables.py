@@ -101,5 +101,6 @@ def test_type_inference_rules(spark):
 
 
 def test_normalize_missing_is_exact(spark):
+    # made-up cells: tokens must match exactly
     df = spark.createDataFrame([("NA",), (" NA",), ("na",), ("",), (None,)], "s string")
     assert [r["s"] for r in inference.normalize_missing(df).collect()] == [None, " NA", "na", None, None]

@@ -16,6 +16,7 @@ def _status(spark, files):
 
 
 def test_screening(spark):
+    # made-up upload log entries
     uploads = spark.createDataFrame(
         [(1, "A.CSV", 10), (2, "b.txt", 10), (3, "c.csv.gz", 10), (4, "d.csv", 52428800),
          (5, "e.csv", 52428801), (6, "f.csv ", 1), (7, None, 1)],
@@ -28,6 +29,7 @@ def test_screening(spark):
 
 
 def test_validation_statuses(spark):
+    # made-up files, some deliberately broken (short and long rows, invalid UTF-8, empty)
     files = [
         b"a,b,c\n1,2,3\n\n4,5\n",
         b"a,b,c\n1,2,3\n6,7,8,9\n1,2,3,,5\n",
@@ -47,6 +49,7 @@ def test_validation_statuses(spark):
 
 
 def test_cells_and_header_names(spark):
+    # made-up files with quoted fields, repeated and blank names and a byte-order mark
     files = [
         b'a,b\n"x ""q"", y",1\n"l1\nl2",2\n',
         b"a,a,,A,x.y\n1,2,3,4,5\n",
