@@ -137,7 +137,7 @@ def _store_batch(spark: SparkSession, files: DataFrame, root: str) -> None:
     new_reports = stored.select(
         derived_report_id(F.col("upload_id")).alias("id"),
         "filename",
-        F.lit(store.utc_now()).cast("timestamp_ntz").alias("timestamp"),
+        store.time_literal(store.utc_now()).alias("timestamp"),
         "analysis",
         "visualizations",
     )

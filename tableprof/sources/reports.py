@@ -60,6 +60,11 @@ def utc_now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
 
+def time_literal(when: dt.datetime) -> F.Column:
+    """A UTC wall-clock time as a ``timestamp_ntz`` literal, free of time zones."""
+    return F.lit(when.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
 def stamp(
     content: DataFrame, report_id: str | None = None, at: dt.datetime | None = None
 ) -> DataFrame:
@@ -69,7 +74,7 @@ def stamp(
     return content.select(
         F.lit(rid).alias("id"),
         "filename",
-        F.lit(when).cast("timestamp_ntz").alias("timestamp"),
+        time_literal(when).alias("timestamp"),
         "analysis",
         F.col("visualizations").cast(VISUALIZATIONS_TYPE).alias("visualizations"),
     )

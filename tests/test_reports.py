@@ -84,3 +84,12 @@ def test_table_report_sections(spark):
     assert v["missing_values_heatmap"] is not None and len(v["histograms"]) == 60
     stored = report.as_stored(report.build_reports(report.table_inputs(df, ["id"])), ["dataset"]).first()
     assert json.loads(stored["analysis"])["basic_info"]["n_rows"] == 4
+
+
+def test_save_uses_given_id_and_time(spark, scratch):
+    content = _history(spark, 1).select("filename", "analysis", "visualizations")
+    target = os.path.join(scratch, "fixed")
+    at = dt.datetime(2026, 5, 4, 3, 2, 1, 123456)
+    store.save_report(content, target, "fixed-id", at)
+    row = store.read_store(spark, target).first()
+    assert (row["id"], row["timestamp"]) == ("fixed-id", at)
