@@ -69,12 +69,17 @@ def shared_folder(spark, purpose: str) -> str:
     """A new, unique folder under the cluster's shared checkpoint folder.
 
     Used for stores a job creates for itself when the caller names none.
+    Without ``spark.checkpoint.dir`` a local-mode session (one machine) gets
+    a new temporary folder; a cluster session must name a shared folder.
     """
+    import tempfile
     import uuid
 
     sc = spark.sparkContext
     base = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not base:
+        if sc.master.startswith("local"):
+            return tempfile.mkdtemp(prefix=f"tableprof-{purpose}-")
         raise ValueError(
             "no folder given and spark.checkpoint.dir is not set; pass a shared folder"
         )
