@@ -3,9 +3,10 @@
 Two helpers shared by the operators:
 
 * :func:`materialize` cuts lineage with a reliable checkpoint in the folder
-  the cluster names in ``spark.checkpoint.dir``. When no folder is set it
-  falls back to a memory-and-disk cache, which Spark recomputes from lineage
-  if an executor is lost.
+  the cluster names in ``spark.checkpoint.dir`` (a temporary folder in local
+  mode when none is named). A cluster without a named folder falls back to a
+  memory-and-disk cache, which Spark recomputes from lineage if an executor
+  is lost.
 * :func:`small_side` marks a per-group summary table for broadcast only when
   its size is bounded by the schema; other tables are left to adaptive
   execution's run-time size check, so nothing unbounded is broadcast.
@@ -22,6 +23,12 @@ SCHEMA_SIZED_KEYS = {"position", "column_name", "x_pos", "y_pos", "prob", "j", "
 
 
 def _checkpoint_dir(df: DataFrame) -> str | None:
+    """The session's checkpoint folder, set up on first use.
+
+    ``spark.checkpoint.dir`` is used when the cluster names one. A local-mode
+    session without one (driver and executors on one machine) gets a new
+    temporary folder, so lineage is still cut there.
+    """
     spark = df.sparkSession
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -31,6 +38,12 @@ def _checkpoint_dir(df: DataFrame) -> str | None:
     if configured:
         sc.setCheckpointDir(configured)
         return configured
+    if sc.master.startswith("local"):
+        import tempfile
+
+        local = tempfile.mkdtemp(prefix="tableprof-checkpoints-")
+        sc.setCheckpointDir(local)
+        return local
     return None
 
 
