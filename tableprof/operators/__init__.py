@@ -1,0 +1 @@
+"""DataFrame-to-DataFrame analyses, mostly on the long (unpivoted) form."""

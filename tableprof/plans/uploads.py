@@ -179,6 +179,17 @@ def upload_outlier_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return numeric.outlier_summary(_numeric_long(load(spark, data_dir)), GROUP)
 
 
+def upload_outlier_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every numeric cell outside its column's 1.5-IQR fences, file by file.
+
+    ``upload_id, record, position, column_name, value, side``: the records a
+    user would inspect after seeing a file's outlier counts.
+    """
+    long = _numeric_long(load(spark, data_dir))
+    cells = numeric.outlier_cells(long, GROUP, keep=["record"])
+    return cells.select("upload_id", "record", "position", "column_name", "value", "side")
+
+
 def upload_boxplot_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return numeric.boxplot_stats(_numeric_long(load(spark, data_dir), charted_only=True), GROUP)
 

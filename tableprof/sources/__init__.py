@@ -1,0 +1 @@
+"""Inputs and outputs: Parquet tables, uploaded files, CSV files by path, the report store."""

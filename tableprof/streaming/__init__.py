@@ -1,0 +1 @@
+"""Structured Streaming jobs: running profiles and streamed upload ingest."""

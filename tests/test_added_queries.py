@@ -61,3 +61,15 @@ def test_missingness_bands_match_pandas(spark, odd):
         want = _pandas_bands(pdf, order)
         got = {(r["band"], r["column_name"]): (r["n_rows"], r["null_count"]) for r in job(spark, odd).collect()}
         assert got == want
+
+
+def test_upload_outlier_rows_match_counts(spark, sf001):
+    from tableprof.plans import uploads
+
+    rows = uploads.upload_outlier_rows(spark, sf001).collect()
+    per_column = {}
+    for r in rows:
+        per_column[(r["upload_id"], r["position"])] = per_column.get((r["upload_id"], r["position"]), 0) + 1
+    summary = {(r["upload_id"], r["position"]): r["outlier_count"] for r in uploads.upload_outlier_summary(spark, sf001).collect()}
+    assert per_column == {k: v for k, v in summary.items() if v > 0}
+    assert all(r["side"] in ("low", "high") and r["record"] >= 1 for r in rows)
