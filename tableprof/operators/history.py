@@ -143,3 +143,46 @@ def analysis_leaves(reports: DataFrame) -> DataFrame:
     read them; Spark has no built-in way to walk JSON of unknown shape.
     """
     return reports.select("id", "analysis").mapInPandas(_flatten_batches, FLAT_SCHEMA)
+
+
+def report_changes(reports: DataFrame) -> DataFrame:
+    """Figures that differ between each file name's newest and previous report.
+
+    ``filename, path, previous_id, latest_id, previous_text, latest_text,
+    previous_num, latest_num``: one row per leaf path whose value changed,
+    appeared or disappeared. The two reports are picked with aggregations
+    (newest first, ties by id), so a file name saved very often does not
+    gather its reports in one task; only the two chosen documents are
+    flattened.
+    """
+    latest = reports.groupBy("filename").agg(F.min(_newest_first_key()).alias("_k")).select(
+        "filename", F.col("_k.id").alias("latest_id")
+    )
+    rest = reports.join(latest.withColumnRenamed("latest_id", "id"), ["filename", "id"], "left_anti")
+    previous = rest.groupBy("filename").agg(F.min(_newest_first_key()).alias("_k")).select(
+        "filename", F.col("_k.id").alias("previous_id")
+    )
+    pairs = latest.join(previous, "filename")
+    chosen = reports.join(
+        pairs.select(F.col("latest_id").alias("id")).unionByName(pairs.select(F.col("previous_id").alias("id"))),
+        "id",
+        "left_semi",
+    )
+    text = F.coalesce(
+        F.col("value_text"), F.col("value_num").cast("string"), F.col("value_bool").cast("string")
+    )
+    leaves = analysis_leaves(chosen).select("id", "path", text.alias("text"), F.col("value_num").alias("num"))
+    new = leaves.join(pairs, leaves["id"] == pairs["latest_id"]).select(
+        "filename", "path", F.col("text").alias("latest_text"), F.col("num").alias("latest_num")
+    )
+    old = leaves.join(pairs, leaves["id"] == pairs["previous_id"]).select(
+        "filename", "path", F.col("text").alias("previous_text"), F.col("num").alias("previous_num")
+    )
+    # A leaf that exists on one side only also counts as a change.
+    present = F.struct(F.col("latest_text"), F.col("latest_num").isNotNull())
+    before = F.struct(F.col("previous_text"), F.col("previous_num").isNotNull())
+    changed = new.join(old, ["filename", "path"], "full_outer").where(~present.eqNullSafe(before))
+    return changed.join(pairs, "filename").select(
+        "filename", "path", "previous_id", "latest_id",
+        "previous_text", "latest_text", "previous_num", "latest_num",
+    )

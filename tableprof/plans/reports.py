@@ -41,6 +41,11 @@ def repeated_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.repeated_reports(load(spark, data_dir))
 
 
+def report_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What changed between each file's newest and previous stored report."""
+    return history.report_changes(load(spark, data_dir))
+
+
 def report_analysis_flat(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.analysis_leaves(load(spark, data_dir))
 

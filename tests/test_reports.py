@@ -93,3 +93,22 @@ def test_save_uses_given_id_and_time(spark, scratch):
     store.save_report(content, target, "fixed-id", at)
     row = store.read_store(spark, target).first()
     assert (row["id"], row["timestamp"]) == ("fixed-id", at)
+
+
+def test_report_changes(spark):
+    t = dt.datetime(2026, 1, 1)
+    empty = (None, None, None, None, None)
+    # made-up analysis documents of three saves of one file and one of another
+    rows = [
+        ("a", "f.csv", t, json.dumps({"n": 1, "s": "x", "gone": 1}), empty),
+        ("b", "f.csv", t + dt.timedelta(days=1), json.dumps({"n": 1, "s": "x", "gone": 1}), empty),
+        ("c", "f.csv", t + dt.timedelta(days=2), json.dumps({"n": 2, "s": "x", "new": True}), empty),
+        ("d", "g.csv", t, json.dumps({"n": 5}), empty),
+    ]
+    reports = spark.createDataFrame(rows, store.REPORT_SCHEMA)
+    got = {tuple(r["path"]): (r["previous_id"], r["latest_id"], r["previous_text"], r["latest_text"]) for r in history.report_changes(reports).collect()}
+    assert got == {
+        ("n",): ("b", "c", "1.0", "2.0"),
+        ("gone",): ("b", "c", "1.0", None),
+        ("new",): ("b", "c", None, "true"),
+    }
