@@ -158,10 +158,17 @@ def build_reports(inp: ProfileInputs) -> DataFrame:
         ["column_name", "n_rows", "null_count", "null_fraction"], "missing_values_heatmap",
     )
 
-    parts = [summary, outliers, boxplots, histograms, cats, corr_list, heat, dtype_list, miss]
-    joined = basic
-    for part in parts:
-        joined = joined.join(part, K, "left")
+    # Sections are stacked and folded into one row per key: one grouping, no
+    # joins (a single table's key is a constant, which would turn joins into
+    # cross joins).
+    parts = [basic, summary, outliers, boxplots, histograms, cats, corr_list, heat, dtype_list, miss]
+    stacked = parts[0]
+    for part in parts[1:]:
+        stacked = stacked.unionByName(part, allowMissingColumns=True)
+    fields = [c for part in parts for c in part.columns if c not in K]
+    joined = stacked.groupBy(*_cols(K)).agg(
+        *[F.first(c, ignorenulls=True).alias(c) for c in fields]
+    )
 
     def section(name: str) -> Column:
         return F.coalesce(F.col(name), F.array())
