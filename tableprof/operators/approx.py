@@ -15,7 +15,8 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator, Sequence
 
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -119,32 +120,38 @@ def approx_distinct_counts(long: DataFrame, G: Sequence[str], rsd: float = DISTI
 
 
 def _frequent_items(group_names: list[str], epsilon: float):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = []
+    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counted = []
         totals = []
         for batch in batches:
+            table = pa.Table.from_batches([batch])
             if group_names:
-                totals.append(batch.groupby(group_names, dropna=False).size())
+                totals.append(table.group_by(group_names).aggregate([([], "count_all")]))
             else:
-                totals.append(pd.Series([len(batch)]))
-            present = batch[batch["value"].notna()]
-            counts.append(present.groupby([*group_names, "value"]).size())
-        columns = [*group_names, "value", "cnt"]
-        if not counts:
-            yield pd.DataFrame(columns=columns)
+                totals.append(pa.table({"count_all": [table.num_rows]}))
+            present = table.filter(pc.is_valid(table["value"]))
+            counted.append(present.group_by([*group_names, "value"]).aggregate([([], "count_all")]))
+        if not counted:
             return
-        count = pd.concat(counts).groupby(level=list(range(len(group_names) + 1))).sum()
-        if count.empty:
-            yield pd.DataFrame(columns=columns)
-            return
-        frame = count.rename("cnt").reset_index()
+        counts = pa.concat_tables(counted).group_by([*group_names, "value"]).aggregate([("count_all", "sum")])
+        total = pa.concat_tables(totals)
         if group_names:
-            total = pd.concat(totals).groupby(level=list(range(len(group_names)))).sum()
-            frame = frame.join(total.rename("_total"), on=group_names)
+            total = total.group_by(group_names).aggregate([("count_all", "sum")])
+            joined = counts.join(total.rename_columns([*group_names, "_total"]), group_names)
         else:
-            frame["_total"] = int(pd.concat(totals).sum())
-        kept = frame[frame["cnt"] > epsilon * frame["_total"]]
-        yield kept[columns]
+            joined = counts.append_column(
+                "_total", pa.array([pc.sum(total["count_all"]).as_py()] * counts.num_rows, pa.int64())
+            )
+        keep = pc.greater(
+            pc.cast(joined["count_all_sum"], pa.float64()),
+            pc.multiply(pc.cast(joined["_total"], pa.float64()), epsilon),
+        )
+        kept = joined.filter(keep)
+        out = pa.table(
+            [kept[g] for g in group_names] + [kept["value"], pc.cast(kept["count_all_sum"], pa.int64())],
+            names=[*group_names, "value", "cnt"],
+        )
+        yield from out.to_batches()
 
     return summarize
 
@@ -167,6 +174,6 @@ def approx_top_values(
         [f for f in in_schema.schema.fields if f.name in G]
         + [T.StructField("value", T.StringType(), True), T.StructField("cnt", T.LongType(), True)]
     )
-    summaries = in_schema.mapInPandas(_frequent_items(G, epsilon), out_schema)
+    summaries = in_schema.mapInArrow(_frequent_items(G, epsilon), out_schema)
     estimates = summaries.groupBy(*_cols(G), "value").agg(F.sum("cnt").cast("long").alias("frequency"))
     return rank_counts(estimates, G, k)
