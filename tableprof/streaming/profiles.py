@@ -22,7 +22,7 @@ from tableprof.functions.numbers import null_if_nan, percent, round_half_even
 from tableprof.functions.types import as_text, numeric_fields
 from tableprof.operators.categorical import rank_counts
 from tableprof.operators.columns import column, numeric_long
-from tableprof.sources.tables import read_table
+from tableprof.sources.tables import read_table, table_path
 
 TABLE = "measurements"
 #: Categorical columns whose frequencies are tracked while streaming.
@@ -33,14 +33,25 @@ TOP_K = 10
 def table_stream(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1
 ) -> DataFrame:
-    """The Parquet files of one table in ``data_dir`` as a stream."""
+    """The Parquet files of one table in ``data_dir`` as a stream.
+
+    A table stored as a folder of part files is streamed from that folder; a
+    table stored as one file is streamed from ``data_dir`` with a file-name
+    filter. ``files_per_batch`` bounds each micro-batch.
+    """
     schema = read_table(spark, data_dir, name).schema
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{name}.parquet")
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(data_dir)
-    )
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    path = table_path(data_dir, name)
+    if _is_folder(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
+
+
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
 
 
 def drain(aggregated: DataFrame, state_dir: str) -> DataFrame:
@@ -123,18 +134,17 @@ def streaming_moments(
 
 def _tracked_counts(stream: DataFrame, tracked: Sequence[str]) -> DataFrame:
     fields = {f.name: (i, f) for i, f in enumerate(stream.schema.fields)}
+    chosen = [(k, name) for k, name in enumerate(tracked) if name in fields]
+    texts = stream.select(
+        *[as_text(column(stream, fields[name][0]), fields[name][1].dataType).alias(f"t{k}") for k, name in chosen]
+    )
     cells = F.array(
         *[
-            F.struct(
-                F.lit(k).cast("long").alias("slot"),
-                F.lit(name).alias("column_name"),
-                as_text(column(stream, fields[name][0]), fields[name][1].dataType).alias("value"),
-            )
-            for k, name in enumerate(tracked)
-            if name in fields
+            F.struct(F.lit(k).cast("long").alias("slot"), F.lit(name).alias("column_name"), F.col(f"t{k}").alias("value"))
+            for k, name in chosen
         ]
     )
-    long = stream.select(F.inline(cells)).where(F.col("value").isNotNull())
+    long = texts.select(F.inline(cells)).where(F.col("value").isNotNull())
     return long.groupBy("slot", "column_name", "value").agg(F.count(F.lit(1)).alias("frequency"))
 
 
