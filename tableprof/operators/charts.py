@@ -32,7 +32,12 @@ def _cols(names: Sequence[str]) -> list[Column]:
 # ---------------------------------------------------------------- histograms
 
 
-def histogram(long: DataFrame, G: Sequence[str], bins: int = HISTOGRAM_BINS) -> DataFrame:
+def histogram(
+    long: DataFrame,
+    G: Sequence[str],
+    bins: int = HISTOGRAM_BINS,
+    extremes: DataFrame | None = None,
+) -> DataFrame:
     """``G, bin, bin_lo, bin_hi, frequency`` with every bin of every group.
 
     Finite values only. The range is the values' min and max, widened by
@@ -40,17 +45,26 @@ def histogram(long: DataFrame, G: Sequence[str], bins: int = HISTOGRAM_BINS) ->
     Bins are closed on the left; the last also holds the maximum. A value's
     first guess ``floor((v - lo) / (hi - lo) * bins)`` is corrected by one
     against the actual edges, which decides values that sit on an edge.
+
+    ``extremes`` (``G, finite_min, finite_max`` for every group, as
+    :func:`tableprof.operators.numeric.moments` gives them) saves the pass
+    that finds the ranges.
     """
     G = list(G)
     v = F.col("value")
     finite = long.where(v.isNotNull() & ~is_infinite(v))
-    groups = long.select(*_cols(G)).distinct()
+    if extremes is None:
+        found = long.select(*_cols(G)).distinct().join(
+            finite.groupBy(*_cols(G)).agg(F.min(v).alias("vmin"), F.max(v).alias("vmax")),
+            G,
+            "left",
+        )
+    else:
+        found = extremes.select(
+            *_cols(G), F.col("finite_min").alias("vmin"), F.col("finite_max").alias("vmax")
+        )
     lo0, hi0 = F.col("vmin"), F.col("vmax")
-    ranges = groups.join(
-        finite.groupBy(*_cols(G)).agg(F.min(v).alias("vmin"), F.max(v).alias("vmax")),
-        G,
-        "left",
-    ).select(
+    ranges = found.select(
         *_cols(G),
         F.when(lo0.isNull(), F.lit(0.0)).when(lo0 == hi0, lo0 - 0.5).otherwise(lo0).alias("lo"),
         F.when(hi0.isNull(), F.lit(1.0)).when(lo0 == hi0, hi0 + 0.5).otherwise(hi0).alias("hi"),

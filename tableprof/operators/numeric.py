@@ -33,7 +33,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tableprof.checkpoint import materialize, small_side
-from tableprof.functions.numbers import null_if_nan
+from tableprof.functions.numbers import is_infinite, null_if_nan
 
 DEFAULT_PROBS = (0.25, 0.5, 0.75)
 #: Sketch accuracy for bracketing exact quantiles: a bracket holds about
@@ -60,11 +60,13 @@ def _moment_columns(v: Column) -> list[Column]:
         null_if_nan(F.stddev_samp(v)).alias("std"),
         F.min(v).alias("min"),
         F.max(v).alias("max"),
+        F.min(F.when(~is_infinite(v), v)).alias("finite_min"),
+        F.max(F.when(~is_infinite(v), v)).alias("finite_max"),
     ]
 
 
 def moments(long: DataFrame, G: Sequence[str]) -> DataFrame:
-    """``G, n_rows, count, mean, std, min, max`` per group.
+    """``G, n_rows, count, mean, std, min, max, finite_min, finite_max`` per group.
 
     ``std`` divides by n - 1. NaN results (mixed infinities) become NULL;
     with no values everything but the counts is NULL, with one value ``std``.

@@ -125,7 +125,11 @@ def build_reports(inp: ProfileInputs) -> DataFrame:
         .select(*G, "q1", "median", "q3", "whisker_lo", "whisker_hi", F.col("outlier_count").alias("n_fliers"))
     )
     boxplots = _listed(box, K, ["position"], ["column_name", "q1", "median", "q3", "whisker_lo", "whisker_hi", "n_fliers"], "boxplots")
-    hist = charts.histogram(long.join(charted, K + ["position"], "left_semi"), G)
+    hist = charts.histogram(
+        long.join(charted, K + ["position"], "left_semi"),
+        G,
+        extremes=moments.join(charted, K + ["position"], "left_semi"),
+    )
     histograms = _listed(hist, K, ["position", "bin"], ["column_name", "bin_lo", "bin_hi", "frequency"], "histograms")
 
     # categories
