@@ -63,12 +63,13 @@ def quantiles(
     """``column_name, prob, value``: interpolated quantiles (``exact``) or sketch ones (``approx``)."""
     long = _numeric(df)
     if method == "exact":
-        q = numeric.exact_quantiles(long, G, probs)
+        q, groups = numeric.quantiles_and_moments(long, G, probs)
     elif method == "approx":
         q = approx.approx_quantiles(long, G, probs)
+        groups = q.select(*G).distinct()
     else:
         raise ValueError(f"unknown method {method!r}; use 'exact' or 'approx'")
-    grid = long.select(*G).distinct().select(
+    grid = groups.select(
         *G, F.explode(F.array(*[F.lit(float(p)) for p in probs])).alias("prob")
     )
     return _in_order(grid.join(q, G + ["prob"], "left").select(*G, "prob", "value"), "prob")

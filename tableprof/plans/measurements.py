@@ -123,9 +123,8 @@ def summary_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 def quantiles(spark: SparkSession, data_dir: str, probs=numeric.DEFAULT_PROBS) -> DataFrame:
     """Exact interpolated quantiles of every numeric column at ``probs``."""
     long = _numeric(spark, data_dir)
-    groups = long.select(*GROUP).distinct()
+    q, groups = numeric.quantiles_and_moments(long, GROUP, probs)
     grid = groups.select(*GROUP, F.explode(F.array(*[F.lit(float(p)) for p in probs])).alias("prob"))
-    q = numeric.exact_quantiles(long, GROUP, probs)
     return _ordered(
         grid.join(q, GROUP + ["prob"], "left").select(*GROUP, "prob", "value"),
         "position",
