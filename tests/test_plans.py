@@ -44,3 +44,10 @@ def test_core_operators_stay_in_the_jvm(spark, sf001, job):
     for marker in ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas"):
         assert marker not in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_full_report_has_no_cross_joins(spark, sf001):
+    df = measurements.profile_table(spark, sf001)
+    df.collect()
+    plan = _plan(df)
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
