@@ -21,8 +21,10 @@ requested rank without sorting a column:
 3. one more pass counts the values below each bracket and collects the
    distinct values inside it (duplicates collapsed by partial aggregation),
    and a window partitioned by group and target ranks them exactly;
-4. if a sketch ever failed to bracket a rank, that target is redone over
-   all its values, so the result is exact whatever the sketches return.
+4. if a sketch ever failed to bracket a rank, that target is bracketed
+   afresh from all its values (narrowing as in step 2), and ranked over all
+   its values only if that fails too, so the result is exact whatever the
+   sketches return.
 """
 
 from __future__ import annotations
@@ -127,30 +129,29 @@ def quantiles_and_moments(
     moments_table = sketch.drop("ap")
     vals = long.select(*_cols(G), v.alias("v")).where(F.col("v").isNotNull())
     targets = _targets(sketch.withColumnRenamed("count", "n"), G, probs, bracketed=True)
-    targets = targets.withColumn("scope", F.col("n"))
-    share = 2 * margin + 2.0 / accuracy
     largest = sketch.agg(F.max("count")).first()[0] or 0
-    rounds = 0
-    while largest * share > max_bracket and rounds < MAX_NARROWING_ROUNDS:
-        targets = materialize(_narrow(vals, small_side(targets, G), G, accuracy))
-        # Brackets are measured in distinct values: copies collapse when ranked.
-        widest = targets.agg(F.max("distinct")).first()[0] or 0
-        targets = targets.drop("distinct")
-        share = 2.0 / REFINE_GRID + 4.0 / accuracy
-        rounds += 1
-        if widest * share > max_bracket and widest >= largest:
-            break
-        largest = widest
-    picked = materialize(_pick(vals, small_side(targets.drop("scope", "n"), G), G))
+    share = 2 * margin + 2.0 / accuracy
+    picked = _bracketed_pick(vals, targets, G, accuracy, max_bracket, largest, share)
 
     missed = picked.where(F.col("xf").isNull() | F.col("xc").isNull())
     if missed.limit(1).count() > 0:
-        # The sketch did not bracket some rank: redo those targets over all values.
+        # A sketch did not bracket some rank: bracket those targets afresh from
+        # all their values, narrowing as usual; rank over all values only if
+        # that fails too.
         counts = vals.groupBy(*_cols(G)).agg(F.count("v").alias("n"), F.lit(None).alias("ap"))
-        redo = _targets(counts, G, probs, bracketed=False).join(
-            missed.select(*_cols(G), "j"), G + ["j"], "left_semi"
+        redo = materialize(
+            _targets(counts, G, probs, bracketed=False).join(
+                missed.select(*_cols(G), "j"), G + ["j"], "left_semi"
+            )
         )
-        fixed = _pick(vals, redo.drop("n"), G)
+        widest = redo.agg(F.max("n")).first()[0] or 0
+        fixed = _bracketed_pick(vals, redo, G, accuracy, max_bracket, widest, 1.0)
+        still = fixed.where(F.col("xf").isNull() | F.col("xc").isNull())
+        if still.limit(1).count() > 0:
+            last = redo.join(still.select(*_cols(G), "j"), G + ["j"], "left_semi").drop("n")
+            fixed = fixed.join(still.select(*_cols(G), "j"), G + ["j"], "left_anti").unionByName(
+                _pick(vals, last, G)
+            )
         picked = picked.join(missed.select(*_cols(G), "j"), G + ["j"], "left_anti").unionByName(fixed)
 
     xf, xc = F.col("xf"), F.col("xc")
@@ -160,6 +161,36 @@ def quantiles_and_moments(
     return quantiles, moments_table
 
 
+def _bracketed_pick(
+    vals: DataFrame,
+    targets: DataFrame,
+    G: list[str],
+    accuracy: int,
+    max_bracket: int,
+    largest: int,
+    share: float,
+) -> DataFrame:
+    """Narrow the targets' brackets while they may be too wide, then pick ranks.
+
+    ``largest * share`` estimates the widest bracket. Narrowing stops after
+    ``MAX_NARROWING_ROUNDS`` or when a round makes no progress (a bracket
+    made of one repeated value, whose copies collapse when ranked).
+    """
+    targets = targets.withColumn("scope", F.col("n"))
+    rounds = 0
+    while largest * share > max_bracket and rounds < MAX_NARROWING_ROUNDS:
+        targets = materialize(_narrow(vals, small_side(targets, G), G, accuracy))
+        # Brackets are measured in distinct values: copies collapse when ranked.
+        widest = targets.agg(F.max("distinct")).first()[0] or 0
+        targets = targets.drop("distinct")
+        share = 2.0 / REFINE_GRID + 4.0 / accuracy
+        rounds += 1
+        if widest * share > max_bracket and widest >= largest:
+            break
+        largest = widest
+    return materialize(_pick(vals, small_side(targets.drop("scope", "n"), G), G))
+
+
 def _narrow(vals: DataFrame, targets: DataFrame, G: list[str], accuracy: int) -> DataFrame:
     """Narrow each target's bracket with a grid sketch of the values inside it.
 

@@ -171,3 +171,25 @@ def test_narrowing_stops_on_repeated_values(spark):
     values = [7.0] * 2000 + [1.0, 2.0, 3.0]
     got = {r["prob"]: r["value"] for r in numeric.exact_quantiles(_long(spark, values), G, (0.25, 0.5), accuracy=20, max_bracket=2).collect()}
     assert got == {0.25: 7.0, 0.5: 7.0}
+
+
+@pytest.mark.parametrize("max_bracket", [5_000_000, 5])
+def test_wrong_brackets_fall_back_to_exact(spark, monkeypatch, max_bracket):
+    # brackets deliberately placed away from the target ranks
+    from pyspark.sql import functions as F
+
+    original = numeric._targets
+
+    def misplaced(sketch, G_, probs, bracketed):
+        t = original(sketch, G_, probs, bracketed)
+        if bracketed:
+            return t.withColumn("lo", F.lit(1e9)).withColumn("hi", F.lit(2e9))
+        return t
+
+    monkeypatch.setattr(numeric, "_targets", misplaced)
+    values = [float(v % 37) for v in range(500)] + [None, 1e6]
+    got = {r["prob"]: r["value"] for r in numeric.exact_quantiles(_long(spark, values), G, (0.1, 0.5, 0.9), max_bracket=max_bracket).collect()}
+    present = [v for v in values if v is not None]
+    for p, v in got.items():
+        assert math.isclose(v, float(np.quantile(present, p)))
+    assert len(got) == 3
