@@ -264,6 +264,12 @@ def approx_top_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return t.orderBy("position", "rank").drop("position")
 
 
+def approx_summary_statistics_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-station statistics with exact moments and sketch quartiles, one pass."""
+    long = _numeric(spark, data_dir, keys=["station"])
+    return approx.approx_summary_statistics(long, ["station"] + GROUP).drop("position")
+
+
 def approx_iqr_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     b = approx.approx_fences(_numeric(spark, data_dir), GROUP)
     return b.orderBy("position").drop("position")

@@ -73,3 +73,20 @@ def test_upload_outlier_rows_match_counts(spark, sf001):
     summary = {(r["upload_id"], r["position"]): r["outlier_count"] for r in uploads.upload_outlier_summary(spark, sf001).collect()}
     assert per_column == {k: v for k, v in summary.items() if v > 0}
     assert all(r["side"] in ("low", "high") and r["record"] >= 1 for r in rows)
+
+
+def test_approx_statistics_by_station_within_bounds(spark, odd):
+    pdf = measurements.load(spark, odd).toPandas()
+    got = measurements.approx_summary_statistics_by_station(spark, odd).collect()
+    assert len(got) == pdf["station"].nunique() * len(NUMERIC)
+    for r in got:
+        x = pdf.loc[pdf["station"] == r["station"], r["column_name"]].astype("float64").to_numpy()
+        x = np.sort(x[~np.isnan(x)])
+        assert r["count"] == len(x)
+        if len(x) == 0:
+            assert r["p50"] is None
+            continue
+        assert r["min"] == x[0] and r["max"] == x[-1]
+        for p, key in ((0.25, "p25"), (0.5, "p50"), (0.75, "p75")):
+            positions = np.nonzero(x == r[key])[0] + 1
+            assert np.min(np.abs(positions - p * len(x))) <= 0.001 * len(x) + 1
