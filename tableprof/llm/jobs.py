@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableprof.llm import packing, rules
+from tableprof.llm import decontaminate, packing, quality, rules, toxicity
 from tableprof.sources.tables import read_table
 
 
@@ -38,3 +38,39 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
             read_table(spark, data_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
         )
     ).select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
+def _scored(spark: SparkSession, data_dir: str, kind, folds: int, held: int, bound: float) -> DataFrame:
+    """Every document scored by a model of ``kind`` that never saw labels of fold ``held``."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == held, F.lit(False))
+    model = kind.train(docs, read_table(spark, data_dir, "labels"), chosen=~held_out)
+    scored = docs.select("doc_id", held_out.alias("held_out"), kind.score(model, F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= bound).cast("int"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quality score for every document; a quarter of the labels is held out for evaluation."""
+    return _scored(spark, data_dir, quality, 4, 2, 0.7)
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A toxicity score for every document; a fifth of the labels is held out for evaluation."""
+    return _scored(spark, data_dir, toxicity, 5, 0, 0.5)
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document lie in benchmark passages, and of which items."""
+    hits = decontaminate.benchmark_hits(
+        read_table(spark, data_dir, "documents").select("doc_id", "text"), read_table(spark, data_dir, "benchmark")
+    )
+    n_hit = F.aggregate("hit_spans", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"])
+    items = F.array_join(F.array_sort(F.col("hit_items").cast("array<string>")), ",")
+    return hits.select(
+        "doc_id",
+        "n_words",
+        n_hit.alias("n_hit"),
+        F.size("hit_items").cast("long").alias("n_items"),
+        F.sha2(items.cast("binary"), 256).alias("items_sha256"),
+        (n_hit > 0).alias("contaminated"),
+    )
