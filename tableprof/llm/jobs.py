@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableprof.llm import decontaminate, packing, quality, rules, toxicity
+from tableprof.llm import chat, decontaminate, extract, packing, quality, rules, toxicity
 from tableprof.sources.tables import read_table
 
 
@@ -74,3 +74,15 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(items.cast("binary"), 256).alias("items_sha256"),
         (n_hit > 0).alias("contaminated"),
     )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html")
+    return extract.main_texts(pages).select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def conversation_digests(conversations: DataFrame) -> DataFrame:
+    """Every conversation formatted into training windows and read back from them."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return chat.read_back(chat.training_windows(conversations, tokenizer))
