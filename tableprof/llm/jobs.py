@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableprof.llm import chat, decontaminate, extract, packing, quality, rules, toxicity
+from tableprof.llm import chat, decontaminate, extract, packing, quality, rules, secrets, toxicity
 from tableprof.sources.tables import read_table
 
 
@@ -86,3 +86,20 @@ def conversation_digests(conversations: DataFrame) -> DataFrame:
     """Every conversation formatted into training windows and read back from them."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     return chat.read_back(chat.training_windows(conversations, tokenizer))
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in every document: counts of each pattern and the spans of all kinds."""
+    found = secrets.find_secrets(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    kinds = F.transform("secrets", lambda s: s["kind"])
+    counts = [
+        (F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}")
+        for kind, *_ in secrets.PATTERNS
+    ]
+    base = F.filter("secrets", lambda s: s["kind"] != "random")
+    return found.select(
+        "doc_id",
+        *counts,
+        F.sha2(secrets.written(base).cast("binary"), 256).alias("base_sha256"),
+        secrets.written(F.col("secrets")).alias("spans"),
+    )

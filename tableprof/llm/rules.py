@@ -13,8 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: White space that separates words.
-SPACE = r"[\x20\x09-\x0D]+"
+from tableprof.llm.columns import SPACE, let
+
 #: Characters counted as symbols.
 SYMBOLS = "#*$%&|<>"
 #: Very common short words of English, German, French and Spanish.
@@ -74,18 +74,13 @@ def repeated_window_words(words: Column, width: int = 8) -> Column:
 
     def repeated(all_hashes: Column) -> Column:
         pairs = F.array_sort(F.transform(all_hashes, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
-        return _let(_let(pairs, neighbours), covered)
+        return let(let(pairs, neighbours), covered)
 
     return F.when(F.size(words) <= width, F.lit(0).cast("long")).otherwise(
-        _let(hashes, lambda h: F.when(F.size(F.array_distinct(h)) == F.size(h), F.lit(0).cast("long")).otherwise(repeated(h)))
+        let(hashes, lambda h: F.when(F.size(F.array_distinct(h)) == F.size(h), F.lit(0).cast("long")).otherwise(repeated(h)))
     )
 
 
-def _let(value: Column, body) -> Column:
-    """``body(value)`` with ``value`` computed once."""
-    return F.element_at(F.transform(F.array(value), body), 1)
-
-
 def measures(docs: DataFrame, text_column: str = "text") -> DataFrame:
     """``docs`` with its counts added; a null text counts as empty.
 
@@ -112,7 +107,7 @@ def measures(docs: DataFrame, text_column: str = "text") -> DataFrame:
         F.filter(F.split(text, SPACE), lambda w: w != "").alias("words"),
         F.filter(F.split(text, "\n"), lambda line: F.translate(line, " \t\n\x0b\x0c\r", "") != "").alias("lines"),
     )
-    counted = _let(parts, lambda t: F.struct(*[make(t).cast("long").alias(name) for name, make in counts.items()]))
+    counted = let(parts, lambda t: F.struct(*[make(t).cast("long").alias(name) for name, make in counts.items()]))
     hidden = "_counts"
     while hidden in docs.columns:
         hidden += "_"
