@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableprof.llm import chat, decontaminate, extract, packing, quality, rules, secrets, toxicity
+from tableprof.llm import chat, decontaminate, extract, lines, packing, quality, rules, secrets, toxicity
 from tableprof.sources.tables import read_table
 
 
@@ -103,3 +103,8 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(secrets.written(base).cast("binary"), 256).alias("base_sha256"),
         secrets.written(F.col("secrets")).alias("spans"),
     )
+
+
+def distinct_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that repeat an earlier line of any document."""
+    return lines.deduplicate_lines(read_table(spark, data_dir, "documents"))
