@@ -7,7 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableprof.llm import chat, decontaminate, extract, lines, packing, quality, rules, secrets, toxicity
+from tableprof.llm import (
+    chat,
+    decontaminate,
+    extract,
+    lines,
+    neardup,
+    packing,
+    quality,
+    rules,
+    secrets,
+    toxicity,
+)
 from tableprof.sources.tables import read_table
 
 
@@ -108,3 +119,8 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 def distinct_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that repeat an earlier line of any document."""
     return lines.deduplicate_lines(read_table(spark, data_dir, "documents"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the group of near duplicates it belongs to."""
+    return neardup.near_duplicates(read_table(spark, data_dir, "documents"))
