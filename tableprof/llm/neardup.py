@@ -23,7 +23,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableprof.checkpoint import materialize
@@ -34,6 +34,8 @@ _MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], "u
 FREQUENT = 0.002
 #: Most frequent shingles that are sent to every task.
 MOST_FREQUENT = 1_000_000
+#: Ids of compared documents that are sent to every task; more are joined by id.
+BROADCAST_ROWS = 500_000
 
 
 def _scrambled(x: np.ndarray) -> np.ndarray:
@@ -100,8 +102,7 @@ def described(docs: DataFrame, frequent: np.ndarray, percent: int) -> DataFrame:
                 rank[known] = order[place[known]] + 1
                 prefix = own[np.argsort(rank, kind="stable")[: n - (percent * n + 99) // 100 + 1 if n else 0]]
                 bits = np.packbits((np.bincount(own & np.uint64(255), minlength=256) & 1).astype("uint8")).view("int64")
-                sums = [int(_scrambled(x + np.uint64(n)).sum(dtype="uint64")) for x in (own, prefix)]
-                rows.append((n, *_signed(np.array(sums, "uint64")).tolist(), bits.tolist(), _signed(prefix)))
+                rows.append((n, _identity(own, n), _identity(prefix, n), bits.tolist(), _signed(prefix)))
             n, kind, group, bits, prefix = zip(*rows, strict=True) if rows else [()] * 5
             longs = pa.list_(pa.int64())
             columns = [pa.array(n, pa.int64()), pa.array(kind, pa.int64()), pa.array(group, pa.int64())]
@@ -112,15 +113,33 @@ def described(docs: DataFrame, frequent: np.ndarray, percent: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(describe, schema)
 
 
-def shingle_sets(docs: DataFrame) -> DataFrame:
-    """``class, set`` of documents given as ``class, text``."""
+def _identity(own: np.ndarray, n: int) -> int:
+    """One signed number for a set of shingles."""
+    return int(_signed(_scrambled(own + np.uint64(n)).sum(dtype="uint64", keepdims=True))[0])
+
+
+def shingle_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``class, set`` for the classes in ``wanted``, which names a document of each (``doc_id, class``)."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [_signed(shingles(text)) for text in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.int64()))], ["class", "set"])
+            own = [shingles(text) for text in batch.column(1).to_pylist()]
+            # another row may repeat the id with another text
+            rows = [(k, _signed(x)) for k, x in zip(batch.column(0).to_pylist(), own, strict=True) if k == _identity(x, len(x))]
+            kinds, found = zip(*rows, strict=True) if rows else ((), ())
+            columns = [pa.array(kinds, pa.int64()), pa.array(found, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(columns, ["class", "set"])
+
+    side = F.broadcast(wanted) if wanted.count() <= BROADCAST_ROWS else wanted
+    texts = docs.join(side, "doc_id").select("class", "text")
+    return texts.mapInArrow(sets, "class long, set array<long>").dropDuplicates(["class"])
+
 
-    return docs.select("class", "text").mapInArrow(sets, "class long, set array<long>")
+def _alike(a: str, b: str, percent: int) -> Column:
+    """Whether sizes and bitmaps of ``a`` and ``b`` leave room for a link; true for every linked pair."""
+    bits = (F.bit_count(F.get(f"{a}.bits", F.lit(k)).bitwiseXOR(F.get(f"{b}.bits", F.lit(k)))) for k in range(4))
+    small, large = F.least(f"{a}.n", f"{b}.n"), F.greatest(f"{a}.n", f"{b}.n")
+    return (small * 100 >= large * percent) & (sum(bits, F.lit(0)) * (100 + percent) <= (small + large) * (100 - percent))
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -169,26 +188,30 @@ def near_duplicates(
     shared = tokens.groupBy("bucket").agg(F.count("*").alias("groups")).where("groups > 1").select("bucket")
     several = classes.groupBy("group").agg(F.count("*").alias("m")).where("m > 1")
     buckets = tokens.join(shared, "bucket").unionAll(several.select(F.col("group").alias("bucket"), "group"))
-    members = materialize(buckets.join(classes, "group").select("bucket", "class", "n", "bits", "first"))
+    members = materialize(buckets.join(classes, "group").select("bucket", "class", "n", "bits"))
 
-    wanted = members.groupBy("class").agg(F.min("first").alias("doc_id"))
-    texts = docs.join(wanted, "doc_id").groupBy("class").agg(F.max("text").alias("text"))
-    sets = materialize(shingle_sets(texts))
+    sets = None
 
     def verified(pairs: DataFrame) -> DataFrame:
+        """The pairs whose whole sets are similar enough; sets are built once for each class that comes up."""
+        nonlocal sets
+        pairs = materialize(pairs)
+        wanted = pairs.select(F.col("a").alias("class")).unionAll(pairs.select("b")).distinct()
+        if sets is not None:
+            wanted = wanted.join(sets, "class", "left_anti")
+        new = materialize(shingle_sets(docs, materialize(wanted.join(classes, "class").select(F.col("first").alias("doc_id"), "class"))))
+        sets = new if sets is None else sets.unionAll(new)
         a, b = (sets.select(F.col("class").alias(x), F.col("set").alias(f"set_{x}")) for x in "ab")
-        common = F.size(F.array_intersect("set_a", "set_b"))
-        checked = pairs.join(a, "a").join(b, "b").withColumn("common", common)
+        checked = pairs.join(a, "a").join(b, "b").withColumn("common", F.size(F.array_intersect("set_a", "set_b")))
         return checked.where(100 * F.col("common") >= percent * (F.size("set_a") + F.size("set_b") - F.col("common"))).select("a", "b")
 
     links = None
-    place = members.select("bucket", "class", "n", "bits", F.col("class").alias("component"))
+    place = members.withColumn("component", F.col("class"))
     for turn in range(2):
-        ranked = F.struct(F.xxhash64(F.lit(turn), "class").alias("o"), "class", "n", "component")
+        ranked = F.struct(F.xxhash64(F.lit(turn), "class").alias("o"), "class", "n", "component", "bits")
         hubs = place.groupBy("bucket").agg(F.min(ranked).alias("hub"))
-        near = F.least("n", "hub.n") * 100 >= F.greatest("n", "hub.n") * percent
-        pairs = place.join(hubs, "bucket").where((F.col("hub.component") != F.col("component")) & near)
-        pairs = pairs.groupBy(F.col("class").alias("a")).agg(F.min("hub.class").alias("b"))  # one hub for each class
+        pairs = place.alias("own").join(hubs, "bucket").where((F.col("hub.component") != F.col("own.component")) & _alike("own", "hub", percent))
+        pairs = pairs.groupBy(F.col("own.class").alias("a")).agg(F.min("hub.class").alias("b"))  # one hub for each class
         found = verified(pairs)
         links = materialize(found if links is None else links.unionAll(found))
         named = components(links)
@@ -198,15 +221,12 @@ def near_duplicates(
 
     mixed = place.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y")
     place = materialize(place.join(mixed.select("bucket"), "bucket"))
-    a, b = place.alias("a"), place.alias("b")
-    differing = sum((F.bit_count(F.get("a.bits", F.lit(k)).bitwiseXOR(F.get("b.bits", F.lit(k)))) for k in range(4)), F.lit(0))
-    rest = a.join(
-        b,
+    rest = place.alias("a").join(
+        place.alias("b"),
         (F.col("a.bucket") == F.col("b.bucket"))
         & (F.col("a.class") < F.col("b.class"))
         & (F.col("a.component") != F.col("b.component"))
-        & (F.least("a.n", "b.n") * 100 >= F.greatest("a.n", "b.n") * percent)
-        & (differing * (100 + percent) <= (F.col("a.n") + F.col("b.n")) * (100 - percent)),
+        & _alike("a", "b", percent),
     ).select(F.col("a.class").alias("a"), F.col("b.class").alias("b"))
     named = components(links.unionAll(verified(rest.distinct())))
 
