@@ -18,6 +18,7 @@ about one comparison for each member.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -183,11 +184,19 @@ def near_duplicates(
         F.min("doc_id").alias("first"), F.min("n").alias("n"), F.min("group").alias("group"), F.min(F.col("bits")).alias("bits")
     )
 
-    # buckets of groups that share a prefix shingle, and groups of several classes
-    tokens = full.select(F.explode("prefix").alias("bucket"), "group").distinct()
-    shared = tokens.groupBy("bucket").agg(F.count("*").alias("groups")).where("groups > 1").select("bucket")
+    # groups that share a prefix shingle and whose sizes are near enough, and groups of several classes
+    tokens = full.select(F.explode("prefix").alias("token"), "group", "n")
+    shared = tokens.groupBy("token").agg(F.min("group").alias("x"), F.max("group").alias("y")).where("x != y")
+    band = F.floor(F.log("n") / math.log(100 / percent)).cast("int")
+    banded = (
+        tokens.join(shared.select("token"), "token")
+        .distinct()
+        .select(F.explode(F.array(F.xxhash64("token", band), F.xxhash64("token", band + 1))).alias("bucket"), "group")
+    )
+    banded = materialize(banded)
+    shared = banded.groupBy("bucket").agg(F.min("group").alias("x"), F.max("group").alias("y")).where("x != y")
     several = classes.groupBy("group").agg(F.count("*").alias("m")).where("m > 1")
-    buckets = tokens.join(shared, "bucket").unionAll(several.select(F.col("group").alias("bucket"), "group"))
+    buckets = banded.join(shared.select("bucket"), "bucket").unionAll(several.select(F.col("group").alias("bucket"), "group"))
     members = materialize(buckets.join(classes, "group").select("bucket", "class", "n", "bits"))
 
     sets = None
@@ -215,12 +224,14 @@ def near_duplicates(
         found = verified(pairs)
         links = materialize(found if links is None else links.unionAll(found))
         named = components(links)
-        place = members.join(named, F.col("class") == F.col("node"), "left").select(
-            "bucket", "class", "n", "bits", F.coalesce("component", "class").alias("component")
+        place = materialize(
+            members.join(named, F.col("class") == F.col("node"), "left").select(
+                "bucket", "class", "n", "bits", F.coalesce("component", "class").alias("component")
+            )
         )
 
     mixed = place.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y")
-    place = materialize(place.join(mixed.select("bucket"), "bucket"))
+    place = place.join(mixed.select("bucket"), "bucket")
     rest = place.alias("a").join(
         place.alias("b"),
         (F.col("a.bucket") == F.col("b.bucket"))
