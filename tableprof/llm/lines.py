@@ -23,6 +23,8 @@ from tableprof.checkpoint import materialize
 from tableprof.llm.columns import let, words
 
 LINE = ["h1", "h2"]
+#: Rows of two numbers that are sent to every task; more are joined by a shuffle.
+BROADCAST_ROWS = 500_000
 
 
 def _half_keys(tokens: Column) -> Column:
@@ -48,16 +50,12 @@ def _differs_once(a: Column, b: Column) -> Column:
     return (F.abs(F.size(a) - F.size(b)) <= 1) & ((at == 0) | (left == right))
 
 
-def near_copies(lines: DataFrame) -> DataFrame:
+def near_copies(candidates: DataFrame) -> DataFrame:
     """``h1, h2`` of lines within one edit of an earlier line.
 
-    ``lines`` holds each different line once: ``h1, h2`` (its hashes), ``first``
-    (where it first stands, sortable) and ``tokens`` (its words).
+    ``candidates`` holds each different line once: ``h1, h2`` (its hashes),
+    ``first`` (where it first stands, sortable) and ``tokens`` (its words).
     """
-    halves = lines.select(*LINE, F.explode(_half_keys(F.col("tokens"))).alias("half"))
-    shared = halves.groupBy("half").agg(F.count("*").alias("n")).where("n > 1").select("half")
-    candidates = materialize(lines.join(halves.join(shared, "half", "left_semi").select(*LINE).distinct(), LINE, "left_semi"))
-
     # a word hashed with its place, and with the place it has once an earlier word is left out
     own = Window.partitionBy(*LINE)
     until = own.orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -113,31 +111,42 @@ def deduplicate_lines(
     docs = docs.drop("n_lines_removed")
     known_id = F.col(id_column).isNotNull()  # equality of structs treats null fields as equal, so null ids join
     owner = F.struct(known_id.alias("known"), F.col(id_column).alias("id"), F.xxhash64(text_column).alias("t"))
-    tokens = words(F.col("line"))
-    lines = (
-        docs.select(owner.alias("doc"), F.posexplode(F.split(text_column, "\n")).alias("at", "line"))
-        .withColumn("tokens", tokens)
-        .where(F.size("tokens") >= min_words)
-        .select(
-            F.struct("doc", "at").alias("first"),
-            F.xxhash64("tokens").alias("h1"),
-            F.xxhash64(F.lit(1), "tokens").alias("h2"),
-            "tokens",
+
+    def hashed(least: int) -> DataFrame:
+        split = docs.select(owner.alias("doc"), F.posexplode(F.split(text_column, "\n")).alias("at", "line"))
+        return (
+            split.withColumn("tokens", words(F.col("line")))
+            .where(F.size("tokens") >= least)
+            .select("doc", "at", F.xxhash64("tokens").alias("h1"), F.xxhash64(F.lit(1), "tokens").alias("h2"), "tokens")
         )
-    )
+
+    halves = F.when(F.size("tokens") >= near_words, _half_keys(F.col("tokens"))).alias("halves")
+    lines = materialize(hashed(min_words).select(*LINE, F.struct("doc", "at").alias("first"), halves))
     places = lines.select(*LINE, "first")
-    firsts = places.groupBy(*LINE).agg(F.min("first").alias("first"), F.count("*").alias("n"))
-    long = lines.where(F.size("tokens") >= near_words)
-    different = long.groupBy(*LINE).agg(F.min("first").alias("first"), F.any_value("tokens").alias("tokens"))
-    near = near_copies(different).withColumn("near", F.lit(True))
 
-    known = firsts.join(near, LINE, "left").where("n > 1 or near").withColumnsRenamed({"first": "earliest"})
+    sides = lines.select(*LINE, F.explode("halves").alias("half"))
+    shared = sides.groupBy("half").agg(F.min("h1").alias("x"), F.max("h1").alias("y")).where("x != y").select("half")
+    chosen = materialize(sides.join(shared, "half").select(*LINE).distinct())
+    chosen = F.broadcast(chosen) if chosen.count() <= BROADCAST_ROWS else chosen
+    candidates = (
+        hashed(near_words)
+        .join(chosen, LINE)
+        .groupBy(*LINE)
+        .agg(F.min(F.struct("doc", "at")).alias("first"), F.any_value("tokens").alias("tokens"))
+    )
+    near = near_copies(materialize(candidates))
+
+    repeated = places.groupBy(*LINE).agg(F.count("*").alias("n")).where("n > 1").select(*LINE)
+    earliest = places.join(repeated, LINE).groupBy(*LINE).agg(F.min("first").alias("earliest"))
+    later = places.join(earliest, LINE).where(F.col("first") > F.col("earliest")).select("first")
     removed = (
-        places.join(known, LINE)
-        .where(F.col("near").isNotNull() | (F.col("first") > F.col("earliest")))
+        later.unionAll(places.join(near, LINE).select("first"))
         .groupBy(F.col("first.doc").alias("_doc"))
         .agg(F.collect_set("first.at").alias("_removed"))
     )
+    removed = materialize(removed)
+    if (removed.agg(F.sum(F.size("_removed") + 4)).first()[0] or 0) <= 8 * BROADCAST_ROWS:
+        removed = F.broadcast(removed)
     kept = F.array_except(F.sequence(F.lit(0), F.size(F.split(text_column, "\n")) - 1), "_removed")
     parts = F.split(text_column, "\n")
     joined = docs.withColumn("_doc", owner).join(removed, "_doc", "left")
