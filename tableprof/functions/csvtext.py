@@ -16,12 +16,18 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-#: One CSV record (group 1) and the line break that ends it. A quoted run may
-#: span lines; an unmatched quote is taken as an ordinary character.
-RECORD_PATTERN = r'((?:"(?:[^"]++|"")*+"|[^"\n]++|")*+)(?:\n|$)'
+#: One field: a quoted run at its start, which may span lines, and the text after
+#: it; or plain text. A quote inside plain text, or one never closed, is ordinary.
+_FIELD = r'(?:"(?:[^"]++|"")*+"[^,\n]*+|[^,\n]*+)'
 
-#: One field (group 1) preceded by the start of the record or a comma.
-FIELD_PATTERN = r'(?:^|,)("(?:[^"]++|"")*+"|[^,]*+)'
+#: One CSV record (group 1) and the line break that ends it.
+RECORD_PATTERN = rf"({_FIELD}(?:,{_FIELD})*+)(?:\n|$)"
+
+#: One field (group 1) of a record that has a comma put before it.
+FIELD_PATTERN = rf",({_FIELD})"
+
+#: A quoted field: the run inside the quotes (group 1) and the text after it (group 2).
+QUOTED_PATTERN = r'(?s)^"((?:[^"]++|"")*+)"(.*)$'
 
 #: A file's bytes as hexadecimal, split into LF-terminated lines (group 1);
 #: matching whole byte pairs keeps the split on byte boundaries.
@@ -57,16 +63,15 @@ def records(text: Column) -> Column:
 
 def fields(record: Column) -> Column:
     """Array of the fields of one record, enclosing quotes and doubled quotes undone."""
-    raw = F.regexp_extract_all(record, F.lit(FIELD_PATTERN), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(FIELD_PATTERN), 1)
     return F.transform(raw, unquote)
 
 
 def unquote(field: Column) -> Column:
-    quoted = F.startswith(field, F.lit('"')) & F.endswith(field, F.lit('"')) & (
-        F.length(field) >= 2
-    )
-    inner = F.regexp_replace(field, r'(?s)^"(.*)"$', "$1")
-    return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    """The value of a field as written: its quotes undone, text after the closing quote kept."""
+    inner = F.replace(F.regexp_extract(field, QUOTED_PATTERN, 1), F.lit('""'), F.lit('"'))
+    value = F.concat(inner, F.regexp_extract(field, QUOTED_PATTERN, 2))
+    return F.when(field.rlike(QUOTED_PATTERN), value).otherwise(field)
 
 
 def repair_names(raw: list[str]) -> list[str]:

@@ -22,7 +22,6 @@ from pyspark.sql import types as T
 #: e.g. ``uint64`` for unsigned integers held as ``decimal(20,0)``.
 LABEL_METADATA_KEY = "dtype_label"
 
-TIMESTAMP_TEXT_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 _INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 _FRACTIONAL = (T.FloatType, T.DoubleType, T.DecimalType)
@@ -92,7 +91,10 @@ def as_text(c: Column, dt: T.DataType) -> Column:
     ``True`` / ``False``; strings are unchanged.
     """
     if isinstance(dt, (T.TimestampType, T.TimestampNTZType)):
-        return F.date_format(c, TIMESTAMP_TEXT_FORMAT)
+        # the plain text of a time without zone never passes through the session's zone
+        text = c.cast("string")
+        fraction = F.when(F.contains(text, F.lit(".")), F.substring_index(text, ".", -1)).otherwise("")
+        return F.concat(F.substring_index(text, ".", 1), F.lit("."), F.rpad(fraction, 6, "0"))
     if isinstance(dt, T.DateType):
         return F.date_format(c, "yyyy-MM-dd")
     if is_boolean(dt):

@@ -106,21 +106,34 @@ def histogram(
 # -------------------------------------------------------------- correlations
 
 
-def pearson(n: Column, sxx: Column, syy: Column, sxy: Column) -> Column:
-    """Pearson ``r`` from co-moment sums; NULL when undefined, clamped to [-1, 1].
+def co_moments() -> list[Column]:
+    """Aggregates of columns ``x`` and ``y`` over rows where both are present, for :func:`pearson`."""
+    x, y = F.when(F.col("y").isNotNull(), F.col("x")), F.when(F.col("x").isNotNull(), F.col("y"))
+    return [
+        F.regr_count("y", "x").alias("n"),
+        F.regr_sxx("y", "x").alias("sxx"),
+        F.regr_syy("y", "x").alias("syy"),
+        F.regr_sxy("y", "x").alias("sxy"),
+        ((F.min(x) < F.max(x)) & (F.min(y) < F.max(y))).alias("vary"),
+    ]
+
+
+def pearson() -> Column:
+    """Pearson ``r`` from :func:`co_moments`; NULL when undefined, clamped to [-1, 1].
 
-    Undefined means fewer than two pairs, zero variance on either side, or a
-    non-finite sum (an infinite value took part).
+    Undefined means fewer than two pairs, a constant side, or a non-finite sum
+    (an infinite value took part). A constant is told by its extremes, since
+    merging partial sums can leave it a tiny variance.
     """
+    sxx, syy, sxy = F.col("sxx"), F.col("syy"), F.col("sxy")
     finite = ~(
         F.isnan(sxx) | F.isnan(syy) | F.isnan(sxy)
         | is_infinite(sxx) | is_infinite(syy) | is_infinite(sxy)
     )
-    product = sxx * syy
-    denom = F.when(is_infinite(product), F.sqrt(sxx) * F.sqrt(syy)).otherwise(F.sqrt(product))
-    r = sxy / denom
-    ok = (n >= 2) & finite & (sxx > 0) & (syy > 0)
-    return F.when(ok, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
+    spread = F.sqrt(sxx) * F.sqrt(syy)
+    r = sxy / F.when(spread > 0, spread)
+    ok = (F.col("n") >= 2) & finite & F.col("vary")
+    return F.when(ok & r.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
 
 
 def correlation_matrix(df: DataFrame) -> DataFrame:
@@ -163,14 +176,9 @@ def correlation_matrix(df: DataFrame) -> DataFrame:
     sums = (
         values.select(F.inline(records))
         .groupBy("x_pos", "y_pos")
-        .agg(
-            F.regr_count("y", "x").alias("n"),
-            F.regr_sxx("y", "x").alias("sxx"),
-            F.regr_syy("y", "x").alias("syy"),
-            F.regr_sxy("y", "x").alias("sxy"),
-        )
+        .agg(*co_moments())
     )
-    r = pearson(F.col("n"), F.col("sxx"), F.col("syy"), F.col("sxy"))
+    r = pearson()
     both = F.array(
         F.struct(F.col("x_pos").alias("x_pos"), F.col("y_pos").alias("y_pos"), r.alias("r")),
         F.when(
@@ -210,15 +218,10 @@ def correlation_long(
         F.col("column_name").alias("column_y"), F.col("value").alias("y"),
     )
     pairs = x.join(y, K + [record]).where(F.col("x_pos") <= F.col("y_pos"))
-    sums = pairs.groupBy(*_cols(K), "x_pos", "y_pos", "column_x", "column_y").agg(
-        F.regr_count("y", "x").alias("n"),
-        F.regr_sxx("y", "x").alias("sxx"),
-        F.regr_syy("y", "x").alias("syy"),
-        F.regr_sxy("y", "x").alias("sxy"),
-    )
+    sums = pairs.groupBy(*_cols(K), "x_pos", "y_pos", "column_x", "column_y").agg(*co_moments())
     upper = sums.select(
         *_cols(K), "x_pos", "y_pos", "column_x", "column_y",
-        pearson(F.col("n"), F.col("sxx"), F.col("syy"), F.col("sxy")).alias("r"),
+        pearson().alias("r"),
     )
     lower = upper.where(F.col("x_pos") != F.col("y_pos")).select(
         *_cols(K),

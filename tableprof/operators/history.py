@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tableprof.functions.types import as_text
 from tableprof.sources.reports import CHART_FIELDS, REPORT_COLUMNS
 
 LIST_LIMIT = 100
@@ -43,8 +44,9 @@ def get_report(reports: DataFrame, report_id: str) -> DataFrame:
 
 def _newest_first_key() -> F.Column:
     """Orders reports newest first, then by id, under ``min``."""
-    micros = F.unix_micros(F.col("timestamp").cast("timestamp"))
-    return F.struct((-micros).alias("k"), F.col("id").alias("id"), F.col("timestamp").alias("timestamp"))
+    text = as_text(F.col("timestamp"), T.TimestampNTZType())
+    backwards = F.translate(text, "0123456789", "9876543210")  # text of a fixed width, so later times sort first
+    return F.struct(backwards.alias("k"), F.col("id").alias("id"), F.col("timestamp").alias("timestamp"))
 
 
 def latest_report_per_file(reports: DataFrame) -> DataFrame:

@@ -60,14 +60,15 @@ def save_report(
 ) -> DataFrame:
     """Save a copy of a stored report's content as a new report; read the store back.
 
-    The store starts as the existing reports (copied into ``store_dir``, a
-    new shared folder by default) and the new report is appended to it.
+    A new store (a shared folder of its own by default) starts as a copy of the
+    existing reports; a store that is there already just gets the new report.
     Without ``source_id`` the newest report is copied; without ``report_id``
     and ``at`` a random id and the current UTC time are used.
     """
     reports = load(spark, data_dir)
     target = store_dir or shared_folder(spark, "report-store")
-    store.append(reports, target)
+    if store_dir is None or not store.exists(spark, target):
+        store.append(reports, target)
     if source_id is None:
         newest = history.list_reports(reports, 1).select("id").first()
         source_id = newest["id"] if newest else None

@@ -42,6 +42,12 @@ def read_store(spark: SparkSession, store: str) -> DataFrame:
     return spark.read.schema(REPORT_SCHEMA).parquet(store)
 
 
+def exists(spark: SparkSession, store: str) -> bool:
+    """Whether there is a folder at ``store``."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(store)
+    return bool(path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path))
+
+
 def append(reports: DataFrame, store: str) -> None:
     """Append report rows to the store without touching existing files."""
     reports.select(*REPORT_COLUMNS).write.mode("append").parquet(store)

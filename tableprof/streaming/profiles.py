@@ -31,16 +31,19 @@ TOP_K = 10
 
 
 def table_stream(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1
+    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The Parquet files of one table in ``data_dir`` as a stream.
 
     A table stored as a folder of part files is streamed from that folder; a
     table stored as one file is streamed from ``data_dir`` with a file-name
-    filter. ``files_per_batch`` bounds each micro-batch.
+    filter. ``files_per_batch`` bounds each micro-batch; without
+    it a batch takes all files there are.
     """
     schema = read_table(spark, data_dir, name).schema
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     path = table_path(data_dir, name)
     if _is_folder(spark, path):
         return reader.parquet(path)
