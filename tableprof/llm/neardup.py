@@ -31,6 +31,8 @@ from tableprof.checkpoint import materialize
 
 #: Odd multipliers that make a shingle's hash depend on the order of its words.
 _MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], "uint64")
+#: The bits of a shingle's hash that tell the length of its words.
+_LENGTH = np.uint64(63)
 #: Shingles in at least this share of a batch's documents (three at least) count as frequent.
 FREQUENT = 0.002
 #: Most frequent shingles that are sent to every task.
@@ -48,15 +50,19 @@ def shingles(text: str | None, width: int = 3) -> np.ndarray:
     """Hashes of the distinct ``width``-word shingles, sorted.
 
     Words end at ASCII white space and are compared with A-Z in lower case. A
-    text of fewer words is one shingle; one without words has none.
+    text of fewer words is one shingle; one without words has none. The last six
+    bits of a hash are smaller the longer the shingle's words are: long words are
+    rare ones, so shingles in order of these bits come roughly rarest first.
     """
     words = (text or "").encode("utf-8", "replace").lower().split()
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), "uint64", len(words))
     n = max(1, len(words) - width + 1) if words else 0
-    total = np.full(n, min(len(words), width), "uint64")
+    total, chars = np.full(n, min(len(words), width), "uint64"), np.zeros(n, "int64")
+    sizes = np.fromiter(map(len, words), "int64", len(words))
     for k in range(min(width, len(words))):
         total += _scrambled(hashes[k : k + n]) * _MIX[k % 3] + np.uint64(k)
-    return np.unique(_scrambled(total))
+        chars += sizes[k : k + n]
+    return np.unique(_scrambled(total) & ~_LENGTH | (63 - np.minimum(chars, 63)).astype("uint64"))
 
 
 def _signed(x: np.ndarray) -> np.ndarray:
@@ -101,8 +107,8 @@ def described(docs: DataFrame, frequent: np.ndarray, percent: int) -> DataFrame:
                 known[known] = ordered[place[known]] == own[known]
                 rank = np.zeros(n, "int64")
                 rank[known] = order[place[known]] + 1
-                prefix = own[np.argsort(rank, kind="stable")[: n - (percent * n + 99) // 100 + 1 if n else 0]]
-                bits = np.packbits((np.bincount(own & np.uint64(255), minlength=256) & 1).astype("uint8")).view("int64")
+                prefix = own[np.lexsort((own & _LENGTH, rank))[: n - (percent * n + 99) // 100 + 1 if n else 0]]
+                bits = np.packbits((np.bincount((own >> np.uint64(8)) & np.uint64(255), minlength=256) & 1).astype("uint8")).view("int64")
                 rows.append((n, _identity(own, n), _identity(prefix, n), bits.tolist(), _signed(prefix)))
             n, kind, group, bits, prefix = zip(*rows, strict=True) if rows else [()] * 5
             longs = pa.list_(pa.int64())
@@ -133,7 +139,7 @@ def shingle_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
     side = F.broadcast(wanted) if wanted.count() <= BROADCAST_ROWS else wanted
     texts = docs.join(side, "doc_id").select("class", "text")
-    return texts.mapInArrow(sets, "class long, set array<long>").dropDuplicates(["class"])
+    return texts.mapInArrow(sets, "class long, set array<long>")
 
 
 def _alike(a: str, b: str, percent: int) -> Column:
@@ -197,7 +203,8 @@ def near_duplicates(
     shared = banded.groupBy("bucket").agg(F.min("group").alias("x"), F.max("group").alias("y")).where("x != y")
     several = classes.groupBy("group").agg(F.count("*").alias("m")).where("m > 1")
     buckets = banded.join(shared.select("bucket"), "bucket").unionAll(several.select(F.col("group").alias("bucket"), "group"))
-    members = materialize(buckets.join(classes, "group").select("bucket", "class", "n", "bits"))
+    # kept as dealt out by bucket, so that the steps below need no further shuffle of it
+    members = buckets.join(classes, "group").select("bucket", "class", "n", "bits").repartition("bucket").persist()
 
     sets = None
 
@@ -224,10 +231,9 @@ def near_duplicates(
         found = verified(pairs)
         links = materialize(found if links is None else links.unionAll(found))
         named = components(links)
-        place = materialize(
-            members.join(named, F.col("class") == F.col("node"), "left").select(
-                "bucket", "class", "n", "bits", F.coalesce("component", "class").alias("component")
-            )
+        small = F.broadcast(named) if named.count() <= BROADCAST_ROWS else named
+        place = members.join(small, F.col("class") == F.col("node"), "left").select(
+            "bucket", "class", "n", "bits", F.coalesce("component", "class").alias("component")
         )
 
     mixed = place.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y")
@@ -240,6 +246,7 @@ def near_duplicates(
         & _alike("a", "b", percent),
     ).select(F.col("a.class").alias("a"), F.col("b.class").alias("b"))
     named = components(links.unionAll(verified(rest.distinct())))
+    members.unpersist()
 
     joined = classes.join(named, F.col("class") == F.col("node"), "left").select(
         "class", "first", F.coalesce("component", "class").alias("component")
