@@ -24,7 +24,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tableprof.checkpoint import materialize
@@ -149,6 +149,13 @@ def _alike(a: str, b: str, percent: int) -> Column:
     return (small * 100 >= large * percent) & (sum(bits, F.lit(0)) * (100 + percent) <= (small + large) * (100 - percent))
 
 
+def _of_several_groups(rows: DataFrame, key: str) -> DataFrame:
+    """The different ``rows`` whose ``key`` occurs with two groups or more; ``rows`` are shuffled once."""
+    same = Window.partitionBy(key)
+    found = rows.withColumns({"least": F.min("group").over(same), "most": F.max("group").over(same)})
+    return found.where("least != most").select(rows.columns).distinct()
+
+
 def components(links: DataFrame) -> DataFrame:
     """``node, component`` of every linked node, from ``a, b``; a component's name is its smallest node.
 
@@ -191,18 +198,16 @@ def near_duplicates(
     )
 
     # groups that share a prefix shingle and whose sizes are near enough, and groups of several classes
-    tokens = full.select(F.explode("prefix").alias("token"), "group", "n")
-    shared = tokens.groupBy("token").agg(F.min("group").alias("x"), F.max("group").alias("y")).where("x != y")
+    speakers = full.groupBy("group").agg(F.min("doc_id").alias("doc_id"))
+    speakers = F.broadcast(speakers) if speakers.count() <= BROADCAST_ROWS else speakers
+    tokens = full.join(speakers, ["group", "doc_id"]).select(F.explode("prefix").alias("token"), "group", "n")
     band = F.floor(F.log("n") / math.log(100 / percent)).cast("int")
     banded = (
-        tokens.join(shared.select("token"), "token")
-        .distinct()
+        _of_several_groups(tokens, "token")
         .select(F.explode(F.array(F.xxhash64("token", band), F.xxhash64("token", band + 1))).alias("bucket"), "group")
     )
-    banded = materialize(banded)
-    shared = banded.groupBy("bucket").agg(F.min("group").alias("x"), F.max("group").alias("y")).where("x != y")
     several = classes.groupBy("group").agg(F.count("*").alias("m")).where("m > 1")
-    buckets = banded.join(shared.select("bucket"), "bucket").unionAll(several.select(F.col("group").alias("bucket"), "group"))
+    buckets = _of_several_groups(banded, "bucket").unionAll(several.select(F.col("group").alias("bucket"), "group"))
     # kept as dealt out by bucket, so that the steps below need no further shuffle of it
     members = buckets.join(classes, "group").select("bucket", "class", "n", "bits").repartition("bucket").persist()
 
