@@ -39,6 +39,8 @@ FREQUENT = 0.002
 MOST_FREQUENT = 1_000_000
 #: Ids of compared documents that are sent to every task; more are joined by id.
 BROADCAST_ROWS = 500_000
+#: Sets that are compared with one other in the same place.
+FOLLOWERS = 1000
 
 
 def _scrambled(x: np.ndarray) -> np.ndarray:
@@ -211,20 +213,27 @@ def near_duplicates(
     # kept as dealt out by bucket, so that the steps below need no further shuffle of it
     members = buckets.join(classes, "group").select("bucket", "class", "n", "bits").repartition("bucket").persist()
 
-    sets = None
-
     def verified(pairs: DataFrame) -> DataFrame:
-        """The pairs whose whole sets are similar enough; sets are built once for each class that comes up."""
-        nonlocal sets
+        """The pairs whose whole sets are similar enough.
+
+        Sets are shuffled once, to where the set of the pair's ``b`` leads; one that many pairs
+        name leads in several places, each with a share of them.
+        """
         pairs = materialize(pairs)
-        wanted = pairs.select(F.col("a").alias("class")).unionAll(pairs.select("b")).distinct()
-        if sets is not None:
-            wanted = wanted.join(sets, "class", "left_anti")
-        new = materialize(shingle_sets(docs, materialize(wanted.join(classes, "class").select(F.col("first").alias("doc_id"), "class"))))
-        sets = new if sets is None else sets.unionAll(new)
-        a, b = (sets.select(F.col("class").alias(x), F.col("set").alias(f"set_{x}")) for x in "ab")
-        checked = pairs.join(a, "a").join(b, "b").withColumn("common", F.size(F.array_intersect("set_a", "set_b")))
-        return checked.where(100 * F.col("common") >= percent * (F.size("set_a") + F.size("set_b") - F.col("common"))).select("a", "b")
+        leaders = pairs.groupBy("b").agg(F.ceil(F.count("*") / FOLLOWERS).alias("shares"))
+        share = F.pmod(F.xxhash64("a"), "shares").alias("share")
+        follow = pairs.join(leaders, "b").select(F.col("a").alias("class"), "b", share, F.lit(False).alias("leads"))
+        lead = leaders.select(
+            F.col("b").alias("class"), "b", F.explode(F.sequence(F.lit(0).cast("long"), F.col("shares") - 1)).alias("share"), F.lit(True).alias("leads")
+        )
+        roles = materialize(follow.unionAll(lead))
+        wanted = roles.select("class").distinct().join(classes, "class").select(F.col("first").alias("doc_id"), "class")
+        roles = F.broadcast(roles) if roles.count() <= BROADCAST_ROWS else roles
+        leader = F.first(F.when(F.col("leads"), F.col("set"))).over(Window.partitionBy("b", "share").orderBy(F.desc("leads")))
+        met = shingle_sets(docs, materialize(wanted)).join(roles, "class").withColumn("other", leader).where("not leads")
+        checked = met.withColumn("common", F.size(F.array_intersect("set", "other")))
+        alike = 100 * F.col("common") >= percent * (F.size("set") + F.size("other") - F.col("common"))
+        return checked.where(alike).select(F.col("class").alias("a"), "b")
 
     links = None
     place = members.withColumn("component", F.col("class"))
