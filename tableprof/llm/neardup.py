@@ -41,6 +41,8 @@ MOST_FREQUENT = 1_000_000
 BROADCAST_ROWS = 500_000
 #: Sets that are compared with one other in the same place.
 FOLLOWERS = 1000
+#: Shingles from which a set is told from others by 256 counts, as its 256 bits say too little.
+LONG = 800
 
 
 def _scrambled(x: np.ndarray) -> np.ndarray:
@@ -89,11 +91,12 @@ def frequent_shingles(docs: DataFrame) -> np.ndarray:
 
 
 def described(docs: DataFrame, frequent: np.ndarray, percent: int) -> DataFrame:
-    """``doc_id, n, class, group, bits, prefix`` of each document.
+    """``doc_id, n, class, group, bits, prefix, counts`` of each document.
 
     ``class`` identifies the set, ``group`` its size and prefix. ``prefix`` are
     the rarest shingles, enough that linked documents share one. ``bits`` tells
-    for 256 parts of the hash range whether the set has an odd number there.
+    for 256 parts of the hash range whether the set has an odd number there;
+    ``counts`` has these numbers, up to 127, for sets of ``LONG`` shingles or more.
     """
     order = np.argsort(frequent, kind="stable")
     ordered = frequent[order]
@@ -110,15 +113,18 @@ def described(docs: DataFrame, frequent: np.ndarray, percent: int) -> DataFrame:
                 rank = np.zeros(n, "int64")
                 rank[known] = order[place[known]] + 1
                 prefix = own[np.lexsort((own & _LENGTH, rank))[: n - (percent * n + 99) // 100 + 1 if n else 0]]
-                bits = np.packbits((np.bincount((own >> np.uint64(8)) & np.uint64(255), minlength=256) & 1).astype("uint8")).view("int64")
-                rows.append((n, _identity(own, n), _identity(prefix, n), bits.tolist(), _signed(prefix)))
-            n, kind, group, bits, prefix = zip(*rows, strict=True) if rows else [()] * 5
+                counts = np.bincount((own >> np.uint64(8)) & np.uint64(255), minlength=256)
+                bits = np.packbits((counts & 1).astype("uint8")).view("int64")
+                counts = np.minimum(counts, 127).astype("int8") if n >= LONG else None
+                rows.append((n, _identity(own, n), _identity(prefix, n), bits.tolist(), _signed(prefix), counts))
+            n, kind, group, bits, prefix, counts = zip(*rows, strict=True) if rows else [()] * 6
             longs = pa.list_(pa.int64())
             columns = [pa.array(n, pa.int64()), pa.array(kind, pa.int64()), pa.array(group, pa.int64())]
-            columns += [pa.array(bits, longs), pa.array(prefix, longs)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["doc_id", "n", "class", "group", "bits", "prefix"])
+            columns += [pa.array(bits, longs), pa.array(prefix, longs), pa.array(counts, pa.list_(pa.int8()))]
+            names = ["doc_id", "n", "class", "group", "bits", "prefix", "counts"]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names)
 
-    schema = "doc_id long, n long, class long, group long, bits array<long>, prefix array<long>"
+    schema = "doc_id long, n long, class long, group long, bits array<long>, prefix array<long>, counts array<tinyint>"
     return docs.select("doc_id", "text").mapInArrow(describe, schema)
 
 
@@ -213,13 +219,24 @@ def near_duplicates(
     # kept as dealt out by bucket, so that the steps below need no further shuffle of it
     members = buckets.join(classes, "group").select("bucket", "class", "n", "bits").repartition("bucket").persist()
 
+    long_sets = full.where("counts is not null").groupBy("class").agg(F.min("n").alias("n"), F.min("counts").alias("counts"))
+
+    def near_enough(pairs: DataFrame) -> DataFrame:
+        """The pairs without those of long sets whose counts differ by more than a link allows."""
+        a, b = (long_sets.select(F.col("class").alias(x), F.struct("n", "counts").alias(f"long_{x}")) for x in "ab")
+        apart = F.aggregate(
+            F.zip_with("long_a.counts", "long_b.counts", lambda x, y: F.abs(x.cast("int") - y)), F.lit(0), lambda total, x: total + x
+        )
+        close = apart * (100 + percent) <= (F.col("long_a.n") + F.col("long_b.n")) * (100 - percent)
+        return pairs.join(a, "a", "left").join(b, "b", "left").where(F.coalesce(close, F.lit(True))).select("a", "b")
+
     def verified(pairs: DataFrame) -> DataFrame:
         """The pairs whose whole sets are similar enough.
 
         Sets are shuffled once, to where the set of the pair's ``b`` leads; one that many pairs
         name leads in several places, each with a share of them.
         """
-        pairs = materialize(pairs)
+        pairs = materialize(near_enough(pairs))
         leaders = pairs.groupBy("b").agg(F.ceil(F.count("*") / FOLLOWERS).alias("shares"))
         share = F.pmod(F.xxhash64("a"), "shares").alias("share")
         follow = pairs.join(leaders, "b").select(F.col("a").alias("class"), "b", share, F.lit(False).alias("leads"))
