@@ -1,7 +1,8 @@
 """Near-duplicate documents by an exact Jaccard join on word shingles.
 
-A document is the set of its three-word shingles; two documents link when their
-sets' intersection is at least 0.9 of their union. The join is exact:
+A document is the set of its shingles, runs of a few words; two documents link
+when their sets' intersection is a large enough share of their union (by default
+0.9, on three-word shingles). The join is exact:
 
 * documents with equal sets form one class, and classes with equal size and
   equal prefixes (their rarest shingles) form one group, so only groups are
@@ -29,8 +30,9 @@ from pyspark.sql import functions as F
 
 from tableprof.checkpoint import materialize
 
-#: Odd multipliers that make a shingle's hash depend on the order of its words.
-_MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], "uint64")
+#: An odd multiplier; its powers make a shingle's hash depend on the order of its words.
+_ORDER = 0x9E3779B97F4A7C15
+_MIX = np.uint64(0xC2B2AE3D27D4EB4F)
 #: The bits of a shingle's hash that tell the length of its words.
 _LENGTH = np.uint64(63)
 #: Shingles in at least this share of a batch's documents (three at least) count as frequent.
@@ -46,11 +48,11 @@ LONG = 800
 
 
 def _scrambled(x: np.ndarray) -> np.ndarray:
-    x = (x ^ (x >> np.uint64(31))) * _MIX[1]
+    x = (x ^ (x >> np.uint64(31))) * _MIX
     return x ^ (x >> np.uint64(29))
 
 
-def shingles(text: str | None, width: int = 3) -> np.ndarray:
+def shingles(text: str | None, width: int) -> np.ndarray:
     """Hashes of the distinct ``width``-word shingles, sorted.
 
     Words end at ASCII white space and are compared with A-Z in lower case. A
@@ -64,7 +66,7 @@ def shingles(text: str | None, width: int = 3) -> np.ndarray:
     total, chars = np.full(n, min(len(words), width), "uint64"), np.zeros(n, "int64")
     sizes = np.fromiter(map(len, words), "int64", len(words))
     for k in range(min(width, len(words))):
-        total += _scrambled(hashes[k : k + n]) * _MIX[k % 3] + np.uint64(k)
+        total += _scrambled(hashes[k : k + n]) * np.uint64(pow(_ORDER, k + 1, 2**64))
         chars += sizes[k : k + n]
     return np.unique(_scrambled(total) & ~_LENGTH | (63 - np.minimum(chars, 63)).astype("uint64"))
 
@@ -73,12 +75,12 @@ def _signed(x: np.ndarray) -> np.ndarray:
     return x.view("int64")
 
 
-def frequent_shingles(docs: DataFrame) -> np.ndarray:
+def frequent_shingles(docs: DataFrame, width: int) -> np.ndarray:
     """Hashes of shingles that many documents share, the most frequent last."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [shingles(text) for text in batch.column(0).to_pylist()]
+            sets = [shingles(text, width) for text in batch.column(0).to_pylist()]
             found, n = np.unique(np.concatenate([np.zeros(0, "uint64"), *sets]), return_counts=True)
             often = n >= max(3, FREQUENT * len(sets))
             yield pa.RecordBatch.from_arrays([pa.array(_signed(found[often])), pa.array(n[often])], ["shingle", "n"])
@@ -90,7 +92,7 @@ def frequent_shingles(docs: DataFrame) -> np.ndarray:
     return rows["shingle"].to_numpy("int64").view("uint64")[::-1]
 
 
-def described(docs: DataFrame, frequent: np.ndarray, percent: int) -> DataFrame:
+def described(docs: DataFrame, frequent: np.ndarray, percent: int, width: int) -> DataFrame:
     """``doc_id, n, class, group, bits, prefix, counts`` of each document.
 
     ``class`` identifies the set, ``group`` its size and prefix. ``prefix`` are
@@ -105,7 +107,7 @@ def described(docs: DataFrame, frequent: np.ndarray, percent: int) -> DataFrame:
         for batch in batches:
             rows = []
             for text in batch.column(1).to_pylist():
-                own = shingles(text)
+                own = shingles(text, width)
                 n = len(own)
                 place = np.searchsorted(ordered, own)
                 known = place < len(ordered)
@@ -133,12 +135,12 @@ def _identity(own: np.ndarray, n: int) -> int:
     return int(_signed(_scrambled(own + np.uint64(n)).sum(dtype="uint64", keepdims=True))[0])
 
 
-def shingle_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+def shingle_sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
     """``class, set`` for the classes in ``wanted``, which names a document of each (``doc_id, class``)."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            own = [shingles(text) for text in batch.column(1).to_pylist()]
+            own = [shingles(text, width) for text in batch.column(1).to_pylist()]
             # another row may repeat the id with another text
             rows = [(k, _signed(x)) for k, x in zip(batch.column(0).to_pylist(), own, strict=True) if k == _identity(x, len(x))]
             kinds, found = zip(*rows, strict=True) if rows else ((), ())
@@ -190,16 +192,16 @@ def components(links: DataFrame) -> DataFrame:
 
 
 def near_duplicates(
-    docs: DataFrame, *, id_column: str = "doc_id", text_column: str = "text", percent: int = 90
+    docs: DataFrame, *, id_column: str = "doc_id", text_column: str = "text", percent: int = 90, width: int = 3
 ) -> DataFrame:
     """``doc_id, n_shingles, component_id`` of every row of ``docs``.
 
     ``component_id`` is the smallest id reachable over links of at least
-    ``percent`` percent similarity, the row's own included. Documents without
-    words link with nothing.
+    ``percent`` percent similarity on shingles of ``width`` words, the row's own
+    included. Documents without words link with nothing.
     """
     docs = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
-    told = materialize(described(docs, frequent_shingles(docs), percent))
+    told = materialize(described(docs, frequent_shingles(docs, width), percent, width))
     full = told.where("n > 0")
     classes = full.groupBy("class").agg(
         F.min("doc_id").alias("first"), F.min("n").alias("n"), F.min("group").alias("group"), F.min(F.col("bits")).alias("bits")
@@ -247,7 +249,7 @@ def near_duplicates(
         wanted = roles.select("class").distinct().join(classes, "class").select(F.col("first").alias("doc_id"), "class")
         roles = F.broadcast(roles) if roles.count() <= BROADCAST_ROWS else roles
         leader = F.first(F.when(F.col("leads"), F.col("set"))).over(Window.partitionBy("b", "share").orderBy(F.desc("leads")))
-        met = shingle_sets(docs, materialize(wanted)).join(roles, "class").withColumn("other", leader).where("not leads")
+        met = shingle_sets(docs, materialize(wanted), width).join(roles, "class").withColumn("other", leader).where("not leads")
         checked = met.withColumn("common", F.size(F.array_intersect("set", "other")))
         alike = 100 * F.col("common") >= percent * (F.size("set") + F.size("other") - F.col("common"))
         return checked.where(alike).select(F.col("class").alias("a"), "b")
