@@ -62,7 +62,7 @@ def _scored(spark: SparkSession, data_dir: str, kind, folds: int, held: int, bou
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """A quality score for every document; a quarter of the labels is held out for evaluation."""
-    return _scored(spark, data_dir, quality, 4, 2, 0.7)
+    return _scored(spark, data_dir, quality, 4, 2, quality.GOOD)
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:

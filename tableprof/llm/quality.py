@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from tableprof.llm.labelled import fit_logistic, probabilities, sample_texts
 
 BLOCK = 512
+#: The least score of a good document.
+GOOD = 0.7
 
 
 def dictionary(texts: list[str], size: int = 112_640) -> bytes:
