@@ -1,17 +1,17 @@
-"""Removing lines that repeat an earlier line, exactly or with one word changed.
+"""Removing lines that repeat an earlier line, exactly or with a few words changed.
 
 Lines are sequences of words. A line goes if an earlier one has the same words
-or, for lines of ``near_words`` words or more, differs by one word inserted,
-left out or replaced. Earlier means a smaller document id, then a smaller place
-in the document.
-
-Near copies are found by a deletion-neighbourhood join: each line gives hashed
-keys of itself with each word left out, so lines within one edit share a key;
-the earliest line of a key stands for it, and the edit is verified on the words
-themselves. One edit leaves the first or the last half of a line as it was, so
-only lines that share a half with another give such keys. Each step is a
-grouping or an equality join of DataFrames, and a key that many lines share
-costs one row for each of them, never a row for each pair.
+or differs by few enough edits, each a word inserted, left out or replaced: one
+for every ``near_words`` words of the shorter line. Earlier means a smaller
+document id, then a smaller place in the document.
+
+Near copies are found by an exact join on runs of words. An edit changes at most
+as many runs as a run has words, so of the runs of a line, in an order that is
+the same for all lines, the first few always hold one that a near copy shares.
+Runs of long words come first, as these are rare. Lines that share such a run are
+compared with the earliest of them, and those that aren't its near copies with
+all earlier ones; word counts and bitmaps rule out most pairs before the edits
+are counted on the words themselves.
 """
 
 from __future__ import annotations
@@ -27,75 +27,81 @@ LINE = ["h1", "h2"]
 BROADCAST_ROWS = 500_000
 
 
-def _half_keys(tokens: Column) -> Column:
-    """Hashes that two lines within one edit share at least one of.
+def _rare_runs(tokens: Column, near_words: int) -> Column:
+    """Hashes of runs of words; two lines within their edits share at least one."""
+    width = max(1, min(3, near_words // 2))  # short enough that some run outlives the edits of the shortest line
+    edits = F.floor(F.size(tokens) / near_words).cast("int")
 
-    A line of n words gives its halves as a line of n words and, for a partner
-    with one word fewer, the halves that such a partner has.
-    """
-    keys = []
-    for size in (F.size(tokens), F.size(tokens) - 1):
-        head = F.floor(size / 2).cast("int")
-        keys.append(F.xxhash64(F.lit("head"), size, F.slice(tokens, F.lit(1), head)))
-        keys.append(F.xxhash64(F.lit("tail"), size, F.slice(tokens, -(size - head), size - head)))
-    return F.array(*keys)
+    def run(at: Column) -> Column:
+        own = [F.get(tokens, at + k) for k in range(width)]
+        length = F.least(sum((F.octet_length(w) for w in own), F.lit(0)), F.lit(63))
+        # the first six bits are smaller the longer the words are
+        return F.shiftleft((F.lit(31) - length).cast("long"), 58).bitwiseOR(F.shiftrightunsigned(F.xxhash64(*own), 6))
+
+    runs = F.transform(F.sequence(F.lit(0), F.size(tokens) - width), run)
+    return F.slice(F.sort_array(F.array_distinct(runs)), F.lit(1), width * edits + 1)
+
+
+def _bitmap(tokens: Column) -> Column:
+    """For 256 parts of the hash range, whether an odd number of the words lies there."""
+    one = F.lit(1).cast("long")
+
+    def part(k: int) -> Column:
+        def flip(bits: Column, word: Column) -> Column:
+            place = F.hash(word)
+            bit = F.call_function("shiftleft", one, F.shiftright(place, 2).bitwiseAND(63))
+            return F.when(place.bitwiseAND(3) == k, bits.bitwiseXOR(bit)).otherwise(bits)
+
+        return F.aggregate(tokens, F.lit(0).cast("long"), flip)
 
+    return F.array(*[part(k) for k in range(4)])
 
-def _differs_once(a: Column, b: Column) -> Column:
-    """Whether one word inserted, left out or replaced turns ``a`` into ``b``."""
-    at = F.array_position(F.zip_with(a, b, lambda x, y: ~x.eqNullSafe(y)), True).cast("int")
-    rest = F.greatest(F.size(a), F.size(b)) + 1
-    left = F.slice(a, F.when(F.size(a) >= F.size(b), at + 1).otherwise(at), rest)
-    right = F.slice(b, F.when(F.size(b) >= F.size(a), at + 1).otherwise(at), rest)
-    return (F.abs(F.size(a) - F.size(b)) <= 1) & ((at == 0) | (left == right))
 
+def _letters(tokens: Column, seed: int) -> Column:
+    """A text with one character for each word, equal for equal words."""
+    code = F.transform(tokens, lambda w: F.hex(F.xxhash64(F.lit(seed), w).bitwiseAND(0x7FFFF) + 0x10000))
+    return F.decode(F.unhex(F.concat(F.lit("000"), F.array_join(code, "000"))), "UTF-32")
 
-def near_copies(candidates: DataFrame) -> DataFrame:
-    """``h1, h2`` of lines within one edit of an earlier line.
+
+def near_copies(candidates: DataFrame, near_words: int) -> DataFrame:
+    """``h1, h2`` of lines within their edits of an earlier line.
 
     ``candidates`` holds each different line once: ``h1, h2`` (its hashes),
     ``first`` (where it first stands, sortable) and ``tokens`` (its words).
     """
-    # a word hashed with its place, and with the place it has once an earlier word is left out
-    own = Window.partitionBy(*LINE)
-    until = own.orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    here, shifted = F.xxhash64("at", "word"), F.xxhash64(F.col("at") - 1, "word")
-    spread = (
-        candidates.select(*LINE, "first", F.size("tokens").alias("n"), F.posexplode("tokens").alias("at", "word"))
-        .withColumns({"here": here, "shifted": shifted})
-        .withColumns({"before": F.bit_xor("here").over(until), "moved": F.bit_xor("shifted").over(until)})
-        .withColumns({"whole": F.bit_xor("here").over(own), "all_moved": F.bit_xor("shifted").over(own)})
-    )
-    without = F.col("before").bitwiseXOR(F.col("here")).bitwiseXOR(F.col("all_moved")).bitwiseXOR(F.col("moved"))
-    variants = F.array(
-        F.struct(F.xxhash64(F.lit("replaced"), "at", "n", without).alias("key"), F.lit(0).alias("role")),
-        F.struct(F.xxhash64(F.lit("shorter"), F.col("n") - 1, without).alias("key"), F.lit(2).alias("role")),
-        F.when(F.col("at") == 0, F.struct(F.xxhash64(F.lit("shorter"), "n", "whole").alias("key"), F.lit(1).alias("role"))),
-    )
-    keys = spread.select(*LINE, "first", F.explode(variants).alias("v")).where("v is not null")
-    keys = keys.select(*LINE, "first", "v.key", "v.role")
-
-    line = F.struct("first", *LINE)
-    earliest = (
-        keys.groupBy("key")
-        .agg(
-            F.count("*").alias("n"),
-            F.min(F.when(F.col("role") != 2, line)).alias("plain"),
-            F.min(F.when(F.col("role") == 2, line)).alias("cut"),
+    tokens = F.col("tokens")
+    known = materialize(
+        candidates.select(
+            *LINE,
+            F.struct("first", *LINE, F.size(tokens).alias("n"), _bitmap(tokens).alias("bits")).alias("line"),
+            _rare_runs(tokens, near_words).alias("runs"),
+            F.array(_letters(tokens, 0), _letters(tokens, 1)).alias("letters"),  # two, as words may share a character
         )
-        .where("n > 1")
     )
-    partner = F.when(F.col("role") == 1, F.col("cut")).otherwise(F.col("plain"))
-    pairs = (
-        keys.join(earliest, "key")
-        .withColumn("partner", partner)
-        .where(F.col("partner.first") < F.col("first"))
-        .select(*LINE, F.col("partner.h1").alias("p1"), F.col("partner.h2").alias("p2"))
-        .distinct()
-    )
-    texts = candidates.select(F.col("h1").alias("p1"), F.col("h2").alias("p2"), F.col("tokens").alias("earlier"))
-    verified = pairs.join(candidates.select(*LINE, "tokens"), LINE).join(texts, ["p1", "p2"])
-    return verified.where(_differs_once(F.col("tokens"), F.col("earlier"))).select(*LINE).distinct()
+    places = known.select("line", F.explode("runs").alias("run"))
+
+    def edits(a: str, b: str) -> Column:
+        return F.floor(F.least(f"{a}.n", f"{b}.n") / near_words).cast("int")
+
+    def verified(pairs: DataFrame) -> DataFrame:
+        """The later lines of those pairs of ``line`` and ``other`` that are within their edits."""
+        apart = (F.bit_count(F.get("line.bits", F.lit(k)).bitwiseXOR(F.get("other.bits", F.lit(k)))) for k in range(4))
+        bound = edits("line", "other")
+        close = (F.abs(F.col("line.n") - F.col("other.n")) <= bound) & (sum(apart, F.lit(0)) <= 2 * bound)
+        chosen = (
+            pairs.where((F.col("other.first") < F.col("line.first")) & close)
+            .select("line.h1", "line.h2", F.col("other.h1").alias("p1"), F.col("other.h2").alias("p2"), bound.alias("bound"))
+            .distinct()
+        )
+        others = known.select(F.col("h1").alias("p1"), F.col("h2").alias("p2"), F.col("letters").alias("earlier"))
+        texts = chosen.join(known.select(*LINE, "letters"), LINE).join(others, ["p1", "p2"])
+        same = [F.call_function("levenshtein", F.get("letters", F.lit(k)), F.get("earlier", F.lit(k)), F.col("bound")) >= 0 for k in (0, 1)]
+        return texts.where(same[0] & same[1]).select(*LINE).distinct()
+
+    earliest = places.groupBy("run").agg(F.min("line").alias("other"), F.count("*").alias("lines")).where("lines > 1")
+    found = materialize(verified(places.join(earliest, "run")))
+    rest = places.join(found, (F.col("line.h1") == F.col("h1")) & (F.col("line.h2") == F.col("h2")), "left_anti")
+    return found.unionAll(verified(rest.join(places.select("run", F.col("line").alias("other")), "run")))
 
 
 def deduplicate_lines(
@@ -103,7 +109,9 @@ def deduplicate_lines(
 ) -> DataFrame:
     """``docs`` without repeated lines, and ``n_lines_removed``.
 
-    Lines of fewer than ``min_words`` words always stay. Rows with equal id and
+    Lines of fewer than ``min_words`` words always stay; those of ``near_words``
+    or more also go if they nearly repeat an earlier one, with one edit allowed
+    for every ``near_words`` words. Rows with equal id and
     text count as one document, so repeated rows keep the same lines; null ids
     come first. Null and empty texts stay as they are. Columns of ``docs`` keep
     their names; an existing ``n_lines_removed`` is replaced.
@@ -120,13 +128,13 @@ def deduplicate_lines(
             .select("doc", "at", F.xxhash64("tokens").alias("h1"), F.xxhash64(F.lit(1), "tokens").alias("h2"), "tokens")
         )
 
-    halves = F.when(F.size("tokens") >= near_words, _half_keys(F.col("tokens"))).alias("halves")
-    lines = materialize(hashed(min_words).select(*LINE, F.struct("doc", "at").alias("first"), halves))
+    runs = F.when(F.size("tokens") >= near_words, _rare_runs(F.col("tokens"), near_words)).alias("runs")
+    lines = materialize(hashed(min_words).select(*LINE, F.struct("doc", "at").alias("first"), runs))
     places = lines.select(*LINE, "first")
 
-    sides = lines.select(*LINE, F.explode("halves").alias("half"))
-    shared = sides.groupBy("half").agg(F.min("h1").alias("x"), F.max("h1").alias("y")).where("x != y").select("half")
-    chosen = materialize(sides.join(shared, "half").select(*LINE).distinct())
+    marked = lines.select(*LINE, F.explode("runs").alias("run"))
+    shared = marked.groupBy("run").agg(F.min("h1").alias("x"), F.max("h1").alias("y")).where("x != y").select("run")
+    chosen = materialize(marked.join(shared, "run").select(*LINE).distinct())
     chosen = F.broadcast(chosen) if chosen.count() <= BROADCAST_ROWS else chosen
     candidates = (
         hashed(near_words)
@@ -134,7 +142,7 @@ def deduplicate_lines(
         .groupBy(*LINE)
         .agg(F.min(F.struct("doc", "at")).alias("first"), F.any_value("tokens").alias("tokens"))
     )
-    near = near_copies(materialize(candidates))
+    near = near_copies(candidates, near_words)
 
     repeated = places.groupBy(*LINE).agg(F.count("*").alias("n")).where("n > 1").select(*LINE)
     earliest = places.join(repeated, LINE).groupBy(*LINE).agg(F.min("first").alias("earliest"))

@@ -52,6 +52,38 @@ def test_matches_brute_force(spark):
     assert sorted((r.doc_id, r.text) for r in found.collect()) == brute(docs, 3, 5)
 
 
+def distance(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def test_longer_lines_may_differ_in_more_words(spark):
+    random.seed(8)
+    known = [f"{'w' * random.randrange(1, 6)}{k}" for k in range(60)]
+    base = [random.choices(known, k=random.choice((10, 19, 20, 31, 57, 120))) for _ in range(12)]
+    rows = []
+    for doc_id in range(150):
+        line = list(random.choice(base))
+        for _ in range(random.randrange(0, len(line) // 8 + 2)):
+            at = random.randrange(len(line))
+            line[at : at + random.randrange(2)] = random.choices(known, k=random.randrange(2))
+        rows.append((doc_id, " ".join(line)))
+    gone = set()
+    for doc_id, text in rows:
+        own = text.split()
+        for _, old in rows[:doc_id]:
+            edits = min(len(own), len(old.split())) // 10
+            if own == old.split() or edits and distance(own, old.split()) <= edits:
+                gone.add(doc_id)
+    found = deduplicate_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id for r in found.collect() if r.n_lines_removed} == gone
+    assert 20 < len(gone) < 140
+
+
 def test_odd_rows(spark):
     line = "one two three four five six"
     rows = [(None, line, 1), (1, None, 2), (2, "", 3), (3, line, 4), (3, line, 4), (4, f"x\n{line}\n", 5)]
