@@ -93,7 +93,7 @@ def frequent_shingles(docs: DataFrame, width: int) -> np.ndarray:
 
 
 def described(docs: DataFrame, frequent: np.ndarray, percent: int, width: int) -> DataFrame:
-    """``doc_id, n, class, group, bits, prefix, counts`` of each document.
+    """``doc_id, text_hash, n, class, group, bits, prefix, counts`` of each document.
 
     ``class`` identifies the set, ``group`` its size and prefix. ``prefix`` are
     the rarest shingles, enough that linked documents share one. ``bits`` tells
@@ -123,11 +123,12 @@ def described(docs: DataFrame, frequent: np.ndarray, percent: int, width: int) -
             longs = pa.list_(pa.int64())
             columns = [pa.array(n, pa.int64()), pa.array(kind, pa.int64()), pa.array(group, pa.int64())]
             columns += [pa.array(bits, longs), pa.array(prefix, longs), pa.array(counts, pa.list_(pa.int8()))]
-            names = ["doc_id", "n", "class", "group", "bits", "prefix", "counts"]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names)
+            names = ["doc_id", "text_hash", "n", "class", "group", "bits", "prefix", "counts"]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), *columns], names)
 
-    schema = "doc_id long, n long, class long, group long, bits array<long>, prefix array<long>, counts array<tinyint>"
-    return docs.select("doc_id", "text").mapInArrow(describe, schema)
+    schema = "doc_id long, text_hash long, n long, class long, group long"
+    schema += ", bits array<long>, prefix array<long>, counts array<tinyint>"
+    return docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).mapInArrow(describe, schema)
 
 
 def _identity(own: np.ndarray, n: int) -> int:
@@ -200,11 +201,23 @@ def near_duplicates(
     ``percent`` percent similarity on shingles of ``width`` words, the row's own
     included. Documents without words link with nothing.
     """
-    docs = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
+    found = grouped(docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text")), percent=percent, width=width)
+    return found.select("doc_id", "n_shingles", F.col("keeper.doc_id").alias("component_id"))
+
+
+def grouped(docs: DataFrame, *, percent: int, width: int) -> DataFrame:
+    """``doc_id, text_hash, n_shingles, keeper`` of every row of ``docs`` (``doc_id, text``).
+
+    ``keeper`` names one row of each group of near duplicates by ``doc_id`` and
+    ``text_hash``, as rows may share an id and differ in their texts. It has the
+    smallest id; rows without an id are keepers of nothing.
+    """
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    row = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "text_hash"))
     told = materialize(described(docs, frequent_shingles(docs, width), percent, width))
     full = told.where("n > 0")
     classes = full.groupBy("class").agg(
-        F.min("doc_id").alias("first"), F.min("n").alias("n"), F.min("group").alias("group"), F.min(F.col("bits")).alias("bits")
+        F.min(row).alias("first"), F.min("n").alias("n"), F.min("group").alias("group"), F.min(F.col("bits")).alias("bits")
     )
 
     # groups that share a prefix shingle and whose sizes are near enough, and groups of several classes
@@ -246,7 +259,7 @@ def near_duplicates(
             F.col("b").alias("class"), "b", F.explode(F.sequence(F.lit(0).cast("long"), F.col("shares") - 1)).alias("share"), F.lit(True).alias("leads")
         )
         roles = materialize(follow.unionAll(lead))
-        wanted = roles.select("class").distinct().join(classes, "class").select(F.col("first").alias("doc_id"), "class")
+        wanted = roles.select("class").distinct().join(classes, "class").select(F.col("first.doc_id").alias("doc_id"), "class")
         roles = F.broadcast(roles) if roles.count() <= BROADCAST_ROWS else roles
         leader = F.first(F.when(F.col("leads"), F.col("set"))).over(Window.partitionBy("b", "share").orderBy(F.desc("leads")))
         met = shingle_sets(docs, materialize(wanted), width).join(roles, "class").withColumn("other", leader).where("not leads")
@@ -284,8 +297,9 @@ def near_duplicates(
     joined = classes.join(named, F.col("class") == F.col("node"), "left").select(
         "class", "first", F.coalesce("component", "class").alias("component")
     )
-    ids = joined.groupBy("component").agg(F.min("first").alias("component_id"))
-    found = joined.join(ids, "component").select("class", "component_id")
-    linked = full.select("doc_id", "n", "class").join(found, "class").select("doc_id", F.col("n").alias("n_shingles"), "component_id")
-    alone = told.where("n = 0").select("doc_id", F.col("n").alias("n_shingles"), F.col("doc_id").alias("component_id"))
-    return linked.unionAll(alone)
+    ids = joined.groupBy("component").agg(F.min("first").alias("keeper"))
+    found = joined.join(ids, "component").select("class", "keeper")
+    linked = full.select("doc_id", "text_hash", "n", "class").join(found, "class")
+    alone = told.where("n = 0").withColumn("keeper", row)
+    columns = ["doc_id", "text_hash", F.col("n").alias("n_shingles"), "keeper"]
+    return linked.select(columns).unionAll(alone.select(columns))
