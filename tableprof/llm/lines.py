@@ -63,11 +63,12 @@ def _letters(tokens: Column, seed: int) -> Column:
     return F.decode(F.unhex(F.concat(F.lit("000"), F.array_join(code, "000"))), "UTF-32")
 
 
-def near_copies(candidates: DataFrame, near_words: int) -> DataFrame:
+def near_copies(candidates: DataFrame, shared: DataFrame, near_words: int) -> DataFrame:
     """``h1, h2`` of lines within their edits of an earlier line.
 
     ``candidates`` holds each different line once: ``h1, h2`` (its hashes),
     ``first`` (where it first stands, sortable) and ``tokens`` (its words).
+    ``shared`` lists each ``run`` that several of them have.
     """
     tokens = F.col("tokens")
     known = materialize(
@@ -78,7 +79,7 @@ def near_copies(candidates: DataFrame, near_words: int) -> DataFrame:
             F.array(_letters(tokens, 0), _letters(tokens, 1)).alias("letters"),  # two, as words may share a character
         )
     )
-    places = known.select("line", F.explode("runs").alias("run"))
+    places = known.select("line", F.explode("runs").alias("run")).join(shared, "run", "left_semi")
 
     def edits(a: str, b: str) -> Column:
         return F.floor(F.least(f"{a}.n", f"{b}.n") / near_words).cast("int")
@@ -98,7 +99,7 @@ def near_copies(candidates: DataFrame, near_words: int) -> DataFrame:
         same = [F.call_function("levenshtein", F.get("letters", F.lit(k)), F.get("earlier", F.lit(k)), F.col("bound")) >= 0 for k in (0, 1)]
         return texts.where(same[0] & same[1]).select(*LINE).distinct()
 
-    earliest = places.groupBy("run").agg(F.min("line").alias("other"), F.count("*").alias("lines")).where("lines > 1")
+    earliest = places.groupBy("run").agg(F.min("line").alias("other"))
     found = materialize(verified(places.join(earliest, "run")))
     rest = places.join(found, (F.col("line.h1") == F.col("h1")) & (F.col("line.h2") == F.col("h2")), "left_anti")
     return found.unionAll(verified(rest.join(places.select("run", F.col("line").alias("other")), "run")))
@@ -133,7 +134,8 @@ def deduplicate_lines(
     places = lines.select(*LINE, "first")
 
     marked = lines.select(*LINE, F.explode("runs").alias("run"))
-    shared = marked.groupBy("run").agg(F.min("h1").alias("x"), F.max("h1").alias("y")).where("x != y").select("run")
+    shared = materialize(marked.groupBy("run").agg(F.min("h1").alias("x"), F.max("h1").alias("y")).where("x != y").select("run"))
+    shared = F.broadcast(shared) if shared.count() <= 4 * BROADCAST_ROWS else shared
     chosen = materialize(marked.join(shared, "run").select(*LINE).distinct())
     chosen = F.broadcast(chosen) if chosen.count() <= BROADCAST_ROWS else chosen
     candidates = (
@@ -142,7 +144,7 @@ def deduplicate_lines(
         .groupBy(*LINE)
         .agg(F.min(F.struct("doc", "at")).alias("first"), F.any_value("tokens").alias("tokens"))
     )
-    near = near_copies(candidates, near_words)
+    near = near_copies(candidates, shared, near_words)
 
     repeated = places.groupBy(*LINE).agg(F.count("*").alias("n")).where("n > 1").select(*LINE)
     earliest = places.join(repeated, LINE).groupBy(*LINE).agg(F.min("first").alias("earliest"))
