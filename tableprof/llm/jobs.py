@@ -8,9 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableprof.llm import (
+    alignment,
     chat,
     decontaminate,
     extract,
+    filter_audit,
+    licenses,
     lines,
     neardup,
     packing,
@@ -124,3 +127,43 @@ def distinct_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the group of near duplicates it belongs to."""
     return neardup.near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that every document names or whose notices it holds.
+
+    ``score`` is 1 where a license is named, else the share of a notice's words
+    in the line that matches it best, and 0 without any.
+    """
+    found = licenses.find_licenses(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    own = F.col("licenses")
+    labels = F.array_sort(F.array_distinct(F.concat(own["named"], own["notices"]["label"])))
+    best = F.coalesce(F.array_max(own["notices"]["containment"]), F.lit(0.0))
+    return found.select(
+        "doc_id",
+        own["n_words"].alias("n_words"),
+        own["n_named"].alias("n_base"),
+        own["first_word"].alias("first_word"),
+        own["last_word"].alias("last_word"),
+        F.array_join(own["named"], ",").alias("base_labels"),
+        F.array_join(labels, ",").alias("labels"),
+        F.when(own["n_named"] > 0, 1.0).otherwise(best).alias("score"),
+    )
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of five filters removes from the documents, for every order of the filters."""
+    cells = filter_audit.failure_cells(
+        read_table(spark, data_dir, "documents").select("doc_id", "text", "lang"), read_table(spark, data_dir, "labels")
+    )
+    return filter_audit.order_effects(cells)
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How a byte-level and a piece tokenizer cut every document, and how usual its pairs of tokens are."""
+    folder = os.environ["TOKENIZER_DIR"]
+    return alignment.alignment_figures(
+        read_table(spark, data_dir, "documents"),
+        os.path.join(folder, "byte_bpe_50k.json"),
+        os.path.join(folder, "piece_bpe_32k.model"),
+    )
