@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import functools
 import hashlib
-import os
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from tableprof.checkpoint import materialize, shared_folder
 
 #: Bytes of window keys and alignments that a task remembers before it starts afresh.
-REMEMBERED_BYTES = 96_000_000
+REMEMBERED_BYTES = 160_000_000
 #: Different id pairs, of two numbers each, that are sent to every task; more are joined by a shuffle.
 BROADCAST_PAIRS = 3_000_000
 #: Documents in one batch of results.
@@ -67,6 +67,8 @@ class Aligner:
     def __init__(self, encoders, tokens: tuple[list[bytes], list[bytes]]):
         self.encoders, self.tokens = encoders, tokens
         self.sizes = [np.array([len(t) for t in side], "int64") for side in tokens]
+        self.lengths = [size.tolist() for size in self.sizes]
+        self.names = [list(map(str, range(len(side)))) for side in tokens]
         self.spaced = [np.array([t[:1] == b" " for t in side]) for side in tokens]
         self.known: dict[tuple[bytes, bytes], tuple[str, bytes]] = {}
         self.held = 0
@@ -75,12 +77,11 @@ class Aligner:
         self.known.clear()
         self.held = 0
 
-    def align(self, text: str | None) -> tuple[int, int, list[str], np.ndarray] | None:
+    def align(self, text: str | None) -> tuple[int, int, str, np.ndarray] | None:
         """``n_a, n_b, groups, links`` of a text, or nothing if it's empty or a tokenizer changes it.
 
-        Groups are written ``a1,a2|b1``, one text for each window with ``;``
-        between its groups. Links are ``a * 2**32 + b``, one for each
-        overlapping pair of tokens.
+        Groups are written ``a1,a2|b1;a3|b2``. Links are ``a * 2**32 + b``, one
+        for each overlapping pair of tokens.
         """
         if not text:
             return None
@@ -94,57 +95,68 @@ class Aligner:
         anchor[starts[1][self.spaced[1][b]]] = True
         cuts_a = np.flatnonzero(self.spaced[0][a] & anchor[starts[0]])
         cuts_b = np.searchsorted(starts[1], starts[0][cuts_a])
+        windows = list(zip(self._slices(a, cuts_a), self._slices(b, cuts_b), strict=True))
         if self.held > REMEMBERED_BYTES:
             self.forget()
-        windows = list(map(self._window, self._slices(a, cuts_a), self._slices(b, cuts_b)))
-        return len(a), len(b), [groups for groups, _ in windows], np.frombuffer(b"".join(x for _, x in windows), "<i8")
+        for window in set(windows).difference(self.known):
+            groups, links = self.known[window] = self._walk(*(memoryview(side).cast("I").tolist() for side in window))
+            self.held += len(groups) + 2 * len(links) + 400
+        found = list(map(self.known.__getitem__, windows))
+        return len(a), len(b), ";".join([x for x, _ in found]), np.frombuffer(b"".join([x for _, x in found]), "<i8")
 
     @staticmethod
     def _slices(ids: np.ndarray, cuts: np.ndarray) -> list[bytes]:
         raw, at = ids.tobytes(), (4 * cuts).tolist()
         return [raw[x:y] for x, y in zip(at, [*at[1:], len(raw)], strict=True)]
 
-    def _window(self, a: bytes, b: bytes) -> tuple[str, bytes]:
-        found = self.known.get((a, b))
-        if found is None:
-            found = self.known[a, b] = self._walk(np.frombuffer(a, "<u4").tolist(), np.frombuffer(b, "<u4").tolist())
-            self.held += len(a) + len(b) + len(found[0]) + len(found[1]) + 300
-        return found
-
     def _walk(self, a: list[int], b: list[int]) -> tuple[str, bytes]:
         """The groups and links of one window, whose ids cover the same bytes."""
-        groups, links = [], []
-        i = j = first_i = first_j = 0
-        end_a, end_b = len(self.tokens[0][a[0]]), len(self.tokens[1][b[0]])
+        (sizes_a, sizes_b), (names_a, names_b) = self.lengths, self.names
+        i = j = 0
+        ahead = sizes_a[a[0]] - sizes_b[b[0]]  # how many bytes the current token of a ends after that of b
+        own, other = names_a[a[0]], names_b[b[0]]
+        groups, links = [], array("q", [(a[0] << 32) + b[0]])
         while True:
-            links.append((a[i] << 32) + b[j])
-            step_a, step_b = end_a <= end_b, end_b <= end_a
-            if step_a and step_b:
-                groups.append(",".join(map(str, a[first_i : i + 1])) + "|" + ",".join(map(str, b[first_j : j + 1])))
-                first_i, first_j = i + 1, j + 1
-                if first_i == len(a):
-                    return ";".join(groups), np.array(links, "<i8").tobytes()
-            if step_a:
+            if not ahead:
+                groups.append(f"{own}|{other}")
+                i, j = i + 1, j + 1
+                if i == len(a):
+                    return ";".join(groups), links.tobytes()
+                own, other = names_a[a[i]], names_b[b[j]]
+                ahead = sizes_a[a[i]] - sizes_b[b[j]]
+            elif ahead < 0:
                 i += 1
-                end_a += len(self.tokens[0][a[i]])
-            if step_b:
+                own += "," + names_a[a[i]]
+                ahead += sizes_a[a[i]]
+            else:
                 j += 1
-                end_b += len(self.tokens[1][b[j]])
+                other += "," + names_b[b[j]]
+                ahead -= sizes_b[b[j]]
+            links.append((a[i] << 32) + b[j])
+
+
+#: How byte-level BPE splits a text before merging: contractions, letters, numbers, other marks, white space.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
+def byte_level_encoder(tokenizer):
+    """A faster encoder with the ids of a byte-level ``tokenizer`` whose ids are in the order of its merges."""
+    from tiktoken import Encoding
+
+    special = tokenizer.get_added_tokens_decoder()  # their strings in a text are ordinary text
+    ranks = {token: k for k, token in enumerate(byte_level_tokens(tokenizer)) if k not in special}
+    return Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
 
 
 @functools.lru_cache(maxsize=1)
 def aligner(byte_tokenizer: str, piece_model: str) -> Aligner:
     """The aligner that all tasks of a Python worker share."""
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     from sentencepiece import SentencePieceProcessor
     from tokenizers import Tokenizer
 
     first, second = Tokenizer.from_file(byte_tokenizer), SentencePieceProcessor(model_file=piece_model)
-    first.encode_special_tokens = True  # their strings in a text are ordinary text
-    encoders = (
-        lambda text: first.encode_batch_fast([" " + text], add_special_tokens=False)[0].ids,
-        lambda text: second.encode(text, num_threads=1),
-    )
+    encode = byte_level_encoder(first)
+    encoders = (lambda text: encode(" " + text)), (lambda text: second.encode(text, num_threads=1))
     return Aligner(encoders, (byte_level_tokens(first), piece_tokens(second)))
 
 
@@ -181,8 +193,7 @@ def aligned_tokens(
         found = own.align(text)
         if found is None:
             return (doc_id, 0, 0, 0, "", [], [], "")[: len(fields)]
-        n_a, n_b, windows, links = found
-        groups = ";".join(windows)
+        n_a, n_b, groups, links = found
         digest = hashlib.sha256(groups.encode()).hexdigest()
         return (doc_id, n_a, n_b, groups.count(";") + 1, digest, *np.unique(links, return_counts=True), groups)[: len(fields)]
 

@@ -75,3 +75,16 @@ def test_groups_and_odd_rows(spark, paths):
     assert [r.doc_id for r in rows] == [None, None, 1] and rows[0].groups == rows[1].groups != "" == rows[2].groups
     assert alignment.alignment_figures(docs, *paths).count() == 3
     assert alignment.alignment_figures(docs.limit(0), *paths).count() == 0
+
+
+def test_faster_encoder_gives_the_same_ids(paths):
+    from tokenizers import Tokenizer
+
+    random.seed(7)
+    tokenizer = Tokenizer.from_file(paths[0])
+    tokenizer.encode_special_tokens = True
+    encode = alignment.byte_level_encoder(tokenizer)
+    for _ in range(3000):
+        letters = [chr(random.choice((random.randrange(1, 300), random.randrange(0xE000, 0x1FFFF)))) for _ in range(8)]
+        text = "".join(random.choices([*letters, "'ll", " the", "ing", "<|endoftext|>", "\n", " "], k=20))
+        assert encode(text) == tokenizer.encode(text, add_special_tokens=False).ids, text
