@@ -1,8 +1,8 @@
 """Toxicity scores from a learned lexicon that also catches misspelled terms.
 
 The lexicon holds words that labelled toxic texts use and clean ones don't, and
-stems whose endings vary. Its words form a trie. A word of a text is looked up
-by running the Levenshtein automaton of that word along the trie, which finds
+stems whose endings vary. Its words form a trie, which is intersected with the
+Levenshtein automaton of one edit: reading a word letter by letter then finds
 every term within one edit without comparing the word with each term. A
 document's hits are told apart by their context window: a term inside quotation
 marks or beside a word of reporting counts as quoted, the others as abuse. The
@@ -32,37 +32,80 @@ REPORTING = frozenset("said says called calls quote quoted quotes wrote writes w
 CONTEXT = 4
 #: Words whose lookup a task remembers before it starts afresh.
 CACHED = 500_000
+#: States of the automaton that a task remembers before it starts afresh.
+REMEMBERED_STATES = 50_000
 
 
-def automaton_step(row: tuple[int, ...], word: str, letter: str, edits: int) -> tuple[int, ...]:
-    """The state after ``letter``: edits needed to reach each place of ``word``, at most ``edits + 1``."""
-    after = [min(row[0] + 1, edits + 1)]
-    for k, own in enumerate(word):
-        after.append(min(row[k] + (own != letter), row[k + 1] + 1, after[k] + 1, edits + 1))
-    return tuple(after)
+class NearWords:
+    """Finds the words of a trie within ``edits`` of another word, reading it letter by letter.
+
+    A state holds the trie's nodes that the letters read so far can lead to, each
+    with the edits left there. States and their transitions are worked out when
+    first needed and remembered, so that most words cost one lookup a letter and
+    stop at the first letter that leads nowhere.
+    """
+
+    def __init__(self, words: Iterable[str], edits: int = 1):
+        self.children: list[dict[str, int]] = [{}]
+        self.ends: dict[int, str] = {}
+        for word in words:
+            node = 0
+            for letter in word:
+                if letter not in self.children[node]:
+                    self.children[node][letter] = len(self.children)
+                    self.children.append({})
+                node = self.children[node][letter]
+            self.ends[node] = word
+        self.start = self._skipping({(0, edits)})
+        self.forget()
+
+    def forget(self) -> None:
+        self.steps: dict[frozenset, dict[str, frozenset]] = {self.start: {}}
+
+    def _skipping(self, places: Iterable[tuple[int, int]]) -> frozenset[tuple[int, int]]:
+        """``places`` and those reached from them by leaving out letters of the trie's words."""
+        found, new = set(), set(places)
+        while new:
+            found |= new
+            new = {(child, left - 1) for node, left in new if left for child in self.children[node].values()} - found
+        return frozenset(found)
+
+    def _step(self, state: frozenset[tuple[int, int]], letter: str) -> frozenset[tuple[int, int]]:
+        after = {(self.children[node][letter], left) for node, left in state if letter in self.children[node]}
+        for node, left in state:
+            if left:  # the letter is one too many, or stands for another one
+                after.add((node, left - 1))
+                after |= {(child, left - 1) for child in self.children[node].values()}
+        return self._skipping(after)
+
+    def within(self, word: str) -> set[str]:
+        """The trie's words that are near ``word``."""
+        state = self.start
+        for letter in word:
+            steps = self.steps[state]
+            if letter not in steps:
+                if len(self.steps) > REMEMBERED_STATES:
+                    self.forget()
+                after = self._step(state, letter)
+                steps[letter] = after
+                self.steps.setdefault(after, {})
+            state = steps[letter]
+            if not state:
+                return set()
+        return {self.ends[node] for node, _ in state if node in self.ends}
 
 
 @dataclass
 class Lexicon:
-    """Terms to find: ``words`` within one edit, ``stems`` at the start of a word."""
+    """Terms to find: ``words``, also within one edit if they have ``min_fuzzy`` letters, and ``stems`` at the start of a word."""
 
     words: frozenset[str]
     stems: frozenset[str]
     min_fuzzy: int = 5
-    trie: dict = field(init=False, repr=False)
+    near: NearWords = field(init=False, repr=False)
 
     def __post_init__(self):
-        self.trie = {}
-        for word in self.words:
-            node = self.trie
-            for letter in word:
-                node = node.setdefault(letter, {})
-            node[""] = word
-        long = [w for w in self.words if len(w) >= self.min_fuzzy]
-        # one edit leaves the first or the last half of a term as it was
-        self.heads = {(n // 2, w[: n // 2]) for w in long if (n := len(w))}
-        self.tails = {(n - n // 2, w[n // 2 :]) for w in long if (n := len(w))}
-        self.head_sizes, self.tail_sizes = ({n for n, _ in s} for s in (self.heads, self.tails))
+        self.near = NearWords(w for w in self.words if len(w) >= self.min_fuzzy)
         self.stem_sizes = {len(s) for s in self.stems}
 
     def match(self, word: str) -> str:
@@ -71,23 +114,7 @@ class Lexicon:
             return "exact"
         if any(word[:n] in self.stems for n in self.stem_sizes):
             return "stem"
-        if len(word) < self.min_fuzzy - 1 or not (
-            any((n, word[:n]) in self.heads for n in self.head_sizes)
-            or any((n, word[-n:]) in self.tails for n in self.tail_sizes)
-        ):
-            return ""
-        return "near" if next(self.within(word, 1), None) else ""
-
-    def within(self, word: str, edits: int) -> Iterator[str]:
-        """Terms of at least ``min_fuzzy`` letters within ``edits`` of ``word``."""
-        states = [(self.trie, tuple(min(k, edits + 1) for k in range(len(word) + 1)))]
-        while states:
-            node, row = states.pop()
-            if "" in node and row[-1] <= edits and len(node[""]) >= self.min_fuzzy:
-                yield node[""]
-            for letter, child in node.items():
-                if letter and min(after := automaton_step(row, word, letter, edits)) <= edits:
-                    states.append((child, after))
+        return "near" if self.near.within(word) else ""
 
 
 def plain(form: str) -> str:
@@ -144,9 +171,12 @@ class ToxicityModel:
     lexicon: Lexicon
     weights: tuple[float, ...] = (0.0,) * 5
 
-    def features(self, texts: Iterable[str | None]) -> np.ndarray:
-        """For each text: log counts of exact, stem and near hits that aren't quoted, and of quoted hits."""
-        known: dict[str, str] = {}
+    def features(self, texts: Iterable[str | None], known: dict[str, str] | None = None) -> np.ndarray:
+        """For each text: log counts of exact, stem and near hits that aren't quoted, and of quoted hits.
+
+        ``known`` remembers the kinds of words between calls.
+        """
+        known = {} if known is None else known
         rows = []
         for text in texts:
             forms = (text or "").split()
@@ -160,8 +190,8 @@ class ToxicityModel:
             rows.append([math.log1p(found[kind]) for kind in ("exact", "stem", "near", "quoted")])
         return np.array(rows, float).reshape(-1, 4)
 
-    def scores(self, texts: Iterable[str | None]) -> np.ndarray:
-        return probabilities(self.features(texts), np.array(self.weights))
+    def scores(self, texts: Iterable[str | None], known: dict[str, str] | None = None) -> np.ndarray:
+        return probabilities(self.features(texts, known), np.array(self.weights))
 
 
 def train(docs: DataFrame, labels: DataFrame, *, chosen: Column | None = None, per_class: int = 3000) -> ToxicityModel:
@@ -177,6 +207,7 @@ def train(docs: DataFrame, labels: DataFrame, *, chosen: Column | None = None, p
     weights = fit_logistic(
         ToxicityModel(lexicon).features(t for t, _ in rest), np.array([y for _, y in rest], int), counts, ridge=0.1
     )
+    lexicon.near.forget()  # tasks start with an empty memory
     return ToxicityModel(lexicon, tuple(float(w) for w in weights) if len(weights) == 5 else (0.0,) * 5)
 
 
@@ -185,7 +216,8 @@ def score(model: ToxicityModel, text: Column) -> Column:
 
     @F.pandas_udf("double")
     def scores(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        known: dict[str, str] = {}
         for texts in batches:
-            yield pd.Series(model.scores(texts))
+            yield pd.Series(model.scores(texts, known))
 
     return scores(text)
