@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from tableprof.checkpoint import materialize
 
 #: Written forms, and words in lower case without a final mark, whose ids a worker remembers.
-CACHED_FORMS, CACHED_WORDS = 400_000, 1_000_000
+CACHED_FORMS, CACHED_WORDS = 200_000, 400_000
 #: Pieces of one length that are numbered together in one task, about.
 NUMBERED_TOGETHER = 50_000
 
@@ -83,6 +83,10 @@ class WordEncoder:
                 self.forms[form] = self._form(form)
         return b"".join(map(self.forms.__getitem__, forms))
 
+    def forget(self) -> None:
+        self.forms.clear()
+        self.words.clear()
+
     def _form(self, form: str) -> bytes:
         letters = form.rstrip(".,")
         if not letters.isalpha() or "\u03a3" in letters:  # a capital sigma's lower case depends on its place
@@ -143,6 +147,7 @@ def token_pieces(
             names = ["doc_id", "piece", "start", "length", "ids_crc32", "ids"][: 5 + keep_ids]
             columns = list(zip(*rows, strict=True)) or [()] * len(names)
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=False)], names)
+        encoder.forget()  # workers outlive their tasks, and later ones need the memory
 
     return docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text")).mapInArrow(
         pieces, schema
