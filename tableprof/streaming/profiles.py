@@ -85,10 +85,10 @@ def _state(spark: SparkSession, state_dir: str | None, purpose: str) -> str:
 
 
 def streaming_null_profile(
-    spark: SparkSession, data_dir: str, state_dir: str | None = None
+    spark: SparkSession, data_dir: str, state_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """``column_name, n_rows, null_count, null_pct`` for every column, streamed."""
-    stream = table_stream(spark, data_dir, TABLE)
+    stream = table_stream(spark, data_dir, TABLE, files_per_batch)
     fields = stream.schema.fields
     totals = stream.groupBy().agg(
         F.count(F.lit(1)).alias("n_rows"),
@@ -114,10 +114,10 @@ def streaming_null_profile(
 
 
 def streaming_moments(
-    spark: SparkSession, data_dir: str, state_dir: str | None = None
+    spark: SparkSession, data_dir: str, state_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """``column_name, count, mean, std, min, max`` per numeric column, streamed."""
-    stream = table_stream(spark, data_dir, TABLE)
+    stream = table_stream(spark, data_dir, TABLE, files_per_batch)
     positions = [i for i, _ in numeric_fields(stream.schema)]
     long = numeric_long(stream, positions=positions)
     v = F.col("value")
@@ -153,19 +153,19 @@ def _tracked_counts(stream: DataFrame, tracked: Sequence[str]) -> DataFrame:
 
 def streaming_value_counts(
     spark: SparkSession, data_dir: str, state_dir: str | None = None,
-    tracked: Sequence[str] = TRACKED_COLUMNS,
+    tracked: Sequence[str] = TRACKED_COLUMNS, files_per_batch: int | None = None,
 ) -> DataFrame:
     """``column_name, value, frequency`` for the tracked columns, streamed."""
-    stream = table_stream(spark, data_dir, TABLE)
+    stream = table_stream(spark, data_dir, TABLE, files_per_batch)
     result = drain(_tracked_counts(stream, tracked), _state(spark, state_dir, "stream-counts"))
     return result.select("column_name", "value", "frequency")
 
 
 def streaming_top_values(
     spark: SparkSession, data_dir: str, state_dir: str | None = None,
-    tracked: Sequence[str] = TRACKED_COLUMNS, k: int = TOP_K,
+    tracked: Sequence[str] = TRACKED_COLUMNS, k: int = TOP_K, files_per_batch: int | None = None,
 ) -> DataFrame:
     """``column_name, rank, value, frequency``: the tracked columns' top values, streamed."""
-    stream = table_stream(spark, data_dir, TABLE)
+    stream = table_stream(spark, data_dir, TABLE, files_per_batch)
     counts = drain(_tracked_counts(stream, tracked), _state(spark, state_dir, "stream-top"))
     return rank_counts(counts, ["slot", "column_name"], k).orderBy("slot", "rank").drop("slot")

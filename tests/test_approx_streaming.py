@@ -117,7 +117,9 @@ def test_stream_over_a_folder_table_in_several_batches(spark, odd, scratch):
     # the table stored as a folder of four part files, streamed one file per batch
     folder = os.path.join(scratch, "tables")
     measurements.load(spark, odd).repartition(4).write.parquet(os.path.join(folder, "measurements.parquet"))
-    streamed = profiles.streaming_value_counts(spark, folder, os.path.join(scratch, "vc")).collect()
+    streamed = profiles.streaming_value_counts(
+        spark, folder, os.path.join(scratch, "vc"), files_per_batch=1
+    ).collect()
     batch = profiles._tracked_counts(measurements.load(spark, odd), profiles.TRACKED_COLUMNS).collect()
     assert sorted((r["column_name"], r["value"], r["frequency"]) for r in streamed) == sorted(
         (r["column_name"], r["value"], r["frequency"]) for r in batch
