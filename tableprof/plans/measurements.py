@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableprof.functions.types import numeric_fields
-from tableprof.operators import approx, categorical, charts, columns, numeric, overview, reshape
+from tableprof.operators import approx, categorical, charts, columns, drift, numeric, overview, reshape
 from tableprof.plans import report
 from tableprof.sources.tables import read_table
 
@@ -239,6 +239,15 @@ def summary_statistics_by_station(spark: SparkSession, data_dir: str) -> DataFra
     return numeric.summary_statistics(long, ["station"] + GROUP).drop("position")
 
 
+# ------------------------------------------------------------ drift
+
+
+def dataset_drift(spark: SparkSession, data_dir: str, since: str = "2026-06-01 00:00:00") -> DataFrame:
+    """How far each column of the readings received from ``since`` on has moved from the earlier ones."""
+    is_new = F.col("received_at") >= F.lit(since).cast("timestamp_ntz")
+    return drift.distribution_drift(load(spark, data_dir), is_new).orderBy("position").drop("position")
+
+
 # ------------------------------------------------------------ approximate
 
 
