@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableprof.checkpoint import shared_folder
-from tableprof.operators import history
+from tableprof.operators import history, pages
 from tableprof.sources import reports as store
+from tableprof.sources.files import write_files
 from tableprof.sources.tables import read_table
 
 TABLE = "reports"
@@ -50,6 +51,18 @@ def report_analysis_flat(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.analysis_leaves(load(spark, data_dir))
 
 
+def export_report_pages(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Every stored report as a web page, written to ``folder`` as ``<id>.html``.
+
+    The pages are also returned, with their headline figures. Without ``folder``
+    they go to a new shared folder; a rerun replaces the pages of the same ids.
+    """
+    written = pages.report_pages(load(spark, data_dir))
+    names = written.select(F.concat(F.url_encode("id"), F.lit(".html")).alias("name"), F.col("page").alias("content"))
+    write_files(names, folder or shared_folder(spark, "report-pages"))
+    return written
+
+
 def save_report(
     spark: SparkSession,
     data_dir: str,
