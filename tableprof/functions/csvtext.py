@@ -13,6 +13,8 @@ skipped and a leading byte-order mark is ignored. Spaces are kept.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -74,17 +76,35 @@ def unquote(field: Column) -> Column:
     return F.when(field.rlike(QUOTED_PATTERN), value).otherwise(field)
 
 
-def repair_names(raw: list[str]) -> list[str]:
-    """Header repair for a list of raw names (the rule of ``header_names``).
+def repaired_names(raw: Column) -> Column:
+    """The names of a header row, each given once.
 
-    A blank name becomes ``Unnamed: <position>``; a name equal to an earlier
-    one gets ``.1``, ``.2``, ... in order of appearance.
+    A blank name becomes ``Unnamed: <position>``. A name equal to an earlier one
+    gets the first of the ends ``.1``, ``.2``, ... that makes it differ from all
+    other names. Names that differ by case are different.
     """
-    seen: dict[str, int] = {}
+    given = F.transform(raw, lambda name, i: F.when(F.coalesce(name, F.lit("")) == "", F.concat(F.lit("Unnamed: "), i)).otherwise(name))
+
+    def once(names: Column) -> Column:
+        def ended(taken: Column, name: Column) -> Column:
+            ends = F.transform(F.sequence(F.lit(1), F.size(names)), lambda k: F.concat(name, F.lit("."), k))
+            return F.get(F.array_except(ends, F.concat(taken, names)), F.lit(0))
+
+        def add(taken: Column, name: Column) -> Column:
+            return F.concat(taken, F.array(F.when(F.array_contains(taken, name), ended(taken, name)).otherwise(name)))
+
+        return F.aggregate(names, F.array().cast("array<string>"), add)
+
+    return F.element_at(F.transform(F.array(given), once), 1)
+
+
+def repair_names(raw: list[str]) -> list[str]:
+    """Header repair for a list of raw names (the rule of :func:`repaired_names`)."""
+    given = [name or f"Unnamed: {i}" for i, name in enumerate(raw)]
+    taken: set[str] = set()
     out = []
-    for i, name in enumerate(raw):
-        base = name if name else f"Unnamed: {i}"
-        k = seen.get(base, 0)
-        seen[base] = k + 1
-        out.append(base if k == 0 else f"{base}.{k}")
+    for name in given:
+        ends = (f"{name}.{k}" for k in itertools.count(1))
+        out.append(next(e for e in ends if e not in taken and e not in given) if name in taken else name)
+        taken.add(out[-1])
     return out

@@ -21,6 +21,8 @@ from pyspark.sql import types as T
 #: Field metadata key under which a column may carry an explicit label,
 #: e.g. ``uint64`` for unsigned integers held as ``decimal(20,0)``.
 LABEL_METADATA_KEY = "dtype_label"
+#: Field metadata key with the name a column is reported by, where Spark needs another one.
+NAME_METADATA_KEY = "column_name"
 
 
 _INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
@@ -28,6 +30,16 @@ _FRACTIONAL = (T.FloatType, T.DoubleType, T.DecimalType)
 _TEXTUAL = (T.StringType, T.DateType, T.TimestampType, T.TimestampNTZType)
 
 
+def shown_name(field: T.StructField) -> str:
+    """The name that results report a column by."""
+    return (field.metadata or {}).get(NAME_METADATA_KEY, field.name)
+
+
+def name_metadata(field: T.StructField) -> dict[str, str]:
+    """Metadata for a column made from ``field`` that keeps the name it's reported by."""
+    return {NAME_METADATA_KEY: shown_name(field)} if shown_name(field) != field.name else {}
+
+
 def is_numeric(dt: T.DataType) -> bool:
     return isinstance(dt, _INTEGRAL + _FRACTIONAL)
 

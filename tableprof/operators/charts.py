@@ -12,17 +12,20 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tableprof.checkpoint import materialize, partitions_for, small_side
 from tableprof.functions.missing import is_missing
 from tableprof.functions.numbers import is_infinite, two_decimals
-from tableprof.functions.types import numeric_fields
+from tableprof.functions.types import numeric_fields, shown_name
 from tableprof.operators.columns import column
 
 HISTOGRAM_BINS = 30
 MISSINGNESS_BANDS = 100
+#: Files whose row counts are sent to every task; those of more are joined by a shuffle.
+BROADCAST_FILES = 1_000_000
 
 
 def _cols(names: Sequence[str]) -> list[Column]:
@@ -148,7 +151,7 @@ def correlation_matrix(df: DataFrame) -> DataFrame:
     no rows.
     """
     num = [i for i, _ in numeric_fields(df.schema)]
-    names = [f.name for f in df.schema.fields]
+    names = [shown_name(f) for f in df.schema.fields]
     spark = df.sparkSession
     schema = "x_pos long, y_pos long, column_x string, column_y string, r double"
     if len(num) < 2:
@@ -287,24 +290,49 @@ def with_ordinals(
     return numbered, local
 
 
+def _with_file_ordinals(df: DataFrame, flags: list[Column]) -> DataFrame | None:
+    """``flags`` of every row with its ``ordinal`` in storage order and ``_n``, or nothing if ``df`` can't tell it.
+
+    Rows of a Parquet scan know their file and their place in it. Files follow one
+    another by path, so only the number of rows of each file is needed: nothing is
+    sorted or stored.
+    """
+    try:
+        placed = df.select(F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"), *flags)
+    except AnalysisException:
+        return None
+    sizes = placed.groupBy("_file").agg(F.count(F.lit(1)).alias("_size"))
+    before = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)  # one row for each file
+    offsets = materialize(
+        sizes.select(
+            "_file",
+            F.coalesce(F.sum("_size").over(before), F.lit(0)).cast("long").alias("_offset"),
+            F.sum("_size").over(Window.partitionBy(F.lit(0))).cast("long").alias("_n"),
+        )
+    )
+    offsets = F.broadcast(offsets) if offsets.count() <= BROADCAST_FILES else offsets
+    return placed.join(offsets, "_file").withColumn("ordinal", F.col("_offset") + F.col("_row"))
+
+
 def missingness_grid(
-    df: DataFrame, order_by: Sequence[str], bands: int = MISSINGNESS_BANDS
+    df: DataFrame, order_by: Sequence[str] = (), bands: int = MISSINGNESS_BANDS
 ) -> DataFrame:
     """``band, position, column_name, n_rows, null_count, null_fraction`` per band and column.
 
     Rows are numbered by the ``order_by`` columns (ascending, NULLs last) and
     ``band = ordinal * least(bands, n) div n``; with ``n <= bands`` each row
-    is its own band. A cell is missing when NULL or NaN. No rows at all when
-    nothing is missing.
+    is its own band. Without ``order_by`` they keep the order they are stored in:
+    by file and place for a Parquet scan, else by partition. A cell is missing
+    when NULL or NaN. No rows at all when nothing is missing.
     """
     fields = df.schema.fields
-    flags = df.select(
-        *[F.col(f"`{c}`").alias(f"k{j}") for j, c in enumerate(order_by)],
-        *[is_missing(column(df, i), f.dataType).alias(f"m{i}") for i, f in enumerate(fields)],
-    )
-    numbered, stored = with_ordinals(
-        flags, [F.col(f"k{j}").asc_nulls_last() for j in range(len(order_by))]
-    )
+    missing = [is_missing(column(df, i), f.dataType).alias(f"m{i}") for i, f in enumerate(fields)]
+    stored = None
+    numbered = None if order_by else _with_file_ordinals(df, missing)
+    if numbered is None:
+        keys = [F.col(f"`{c}`") for c in order_by] or [F.monotonically_increasing_id()]
+        flags = df.select(*[key.alias(f"k{j}") for j, key in enumerate(keys)], *missing)
+        numbered, stored = with_ordinals(flags, [F.col(f"k{j}").asc_nulls_last() for j in range(len(keys))])
     m = F.least(F.lit(bands).cast("long"), F.col("_n"))
     band = F.floor(F.col("ordinal") * m / F.col("_n")).cast("long")
     per_band = numbered.groupBy(band.alias("band")).agg(
@@ -315,14 +343,15 @@ def missingness_grid(
         *[
             F.struct(
                 F.lit(i).cast("long").alias("position"),
-                F.lit(f.name).alias("column_name"),
+                F.lit(shown_name(f)).alias("column_name"),
                 F.col(f"m{i}").alias("null_count"),
             )
             for i, f in enumerate(fields)
         ]
     )
     per_band = materialize(per_band)
-    stored.unpersist()
+    if stored is not None:
+        stored.unpersist()
     grid = per_band.select("band", "n_rows", F.inline(cells))
     total = F.sum("null_count").over(Window.partitionBy(F.lit(0)))
     return (

@@ -9,6 +9,7 @@ partial aggregation combines rows before they are shuffled.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -17,10 +18,13 @@ from pyspark.sql import types as T
 
 from tableprof.functions.missing import is_missing, nan_to_null
 from tableprof.functions.types import (
+    NAME_METADATA_KEY,
     as_text,
     categorical_candidate,
     is_boolean,
+    name_metadata,
     numeric_fields,
+    shown_name,
 )
 
 
@@ -33,6 +37,30 @@ def column(df: DataFrame, position: int) -> Column:
     return _col(df.schema.fields[position].name)
 
 
+def addressable(df: DataFrame) -> DataFrame:
+    """``df`` with names that Spark can tell apart.
+
+    Columns whose names are equal, or differ only by case, get names by position
+    and are still reported by their own, which :func:`with_shown_names` restores.
+    """
+    fields = df.schema.fields
+    uses = Counter(f.name.lower() for f in fields)
+    if max(uses.values(), default=0) < 2:
+        return df
+    free = "_column"
+    while any(name.startswith(free) for name in uses):
+        free = "_" + free
+    names = [f"{free}{i}" if uses[f.name.lower()] > 1 else f.name for i, f in enumerate(fields)]
+    metadata = [{**(f.metadata or {}), **({NAME_METADATA_KEY: shown_name(f)} if n != f.name else {})} for n, f in zip(names, fields)]
+    return df.toDF(*names).select(*[_col(n).alias(n, metadata=m) for n, m in zip(names, metadata)])
+
+
+def with_shown_names(df: DataFrame) -> DataFrame:
+    """``df`` with each column called what it's reported by; names may then repeat."""
+    names = [shown_name(f) for f in df.schema.fields]
+    return df if names == df.columns else df.toDF(*names)
+
+
 def select_numeric(df: DataFrame, limit: int | None = None) -> DataFrame:
     """The numeric columns of ``df`` in table order, booleans excluded.
 
@@ -74,7 +102,7 @@ def select_categorical(df: DataFrame) -> DataFrame:
     fields = df.schema.fields
     return df.select(
         *[
-            as_text(column(df, i), fields[i].dataType).alias(fields[i].name)
+            as_text(column(df, i), fields[i].dataType).alias(fields[i].name, metadata=name_metadata(fields[i]))
             for i in categorical_positions(df)
         ]
     )
@@ -87,7 +115,7 @@ def null_mask(df: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     for i, f in enumerate(df.schema.fields):
         if f.name in key_set:
             continue
-        out.append(is_missing(column(df, i), f.dataType).alias(f.name))
+        out.append(is_missing(column(df, i), f.dataType).alias(f.name, metadata=name_metadata(f)))
     return df.select(*out)
 
 
@@ -111,7 +139,7 @@ def _cells(
         *[
             F.struct(
                 F.lit(i).cast("long").alias("position"),
-                F.lit(fields[i].name).alias("column_name"),
+                F.lit(shown_name(fields[i])).alias("column_name"),
                 F.col(f"_v{i}").alias("value"),
             )
             for i in positions

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tableprof.checkpoint import materialize
 from tableprof.functions.missing import is_missing
 from tableprof.functions.numbers import percent, round_half_even
-from tableprof.functions.types import as_text, is_boolean, is_integral, is_numeric, is_textual
+from tableprof.functions.types import as_text, is_boolean, is_integral, is_numeric, is_textual, shown_name
 from tableprof.operators.columns import column
 
 SIDES = ("old", "new")
@@ -28,7 +28,7 @@ def _null_shares(sided: DataFrame, df: DataFrame) -> DataFrame:
         F.count("*").alias("n_rows"),
         *[F.count_if(is_missing(F.col(f"c{i}"), f.dataType)).alias(f"n{i}") for i, f in enumerate(fields)],
     )
-    names = F.array(*[F.struct(F.lit(i).alias("position"), F.lit(f.name).alias("column_name")) for i, f in enumerate(fields)])
+    names = F.array(*[F.struct(F.lit(i).alias("position"), F.lit(shown_name(f)).alias("column_name")) for i, f in enumerate(fields)])
     cells = counted.select("new", "n_rows", F.array(*[f"n{i}" for i in range(len(fields))]).alias("missing"))
     shares = [
         round_half_even(

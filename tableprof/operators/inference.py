@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tableprof.functions.missing import token_to_null
-from tableprof.functions.types import LABEL_METADATA_KEY, label_for
+from tableprof.functions.types import LABEL_METADATA_KEY, label_for, name_metadata, shown_name
 
 INTEGER_PATTERN = r"^ *[+-]?[0-9]+ *$"
 FLOAT_PATTERN = (
@@ -66,7 +66,7 @@ def normalize_missing(df: DataFrame) -> DataFrame:
             c = token_to_null(c)
         elif isinstance(f.dataType, (T.FloatType, T.DoubleType)):
             c = F.when(~F.isnan(c), c)
-        out.append(c.alias(f.name))
+        out.append(c.alias(f.name, metadata=name_metadata(f)))
     return df.select(*out)
 
 
@@ -185,7 +185,7 @@ def column_types(df: DataFrame) -> DataFrame:
             rows.append(
                 F.struct(
                     F.lit(i).cast("long").alias("position"),
-                    F.lit(f.name).alias("column_name"),
+                    F.lit(shown_name(f)).alias("column_name"),
                     F.when(has_null, F.lit(label_for(f, True))).otherwise(F.lit(label_for(f, False))).alias("dtype"),
                     F.when(has_null & F.lit(to_double), F.lit("double"))
                     .otherwise(F.lit(f.dataType.simpleString()))
@@ -219,5 +219,5 @@ def infer_column_types(df: DataFrame, types: Sequence[tuple[str, str]] | None =
             c = typed_value(c, spark_type)
         elif spark_type == "double" and not isinstance(f.dataType, T.DoubleType):
             c = c.cast("double")
-        out.append(c.alias(f.name, metadata={LABEL_METADATA_KEY: dtype}))
+        out.append(c.alias(f.name, metadata={LABEL_METADATA_KEY: dtype, **name_metadata(f)}))
     return clean.select(*out)

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from tableprof.functions.missing import is_missing
 from tableprof.functions.numbers import percent, round_half_even
-from tableprof.functions.types import is_boolean, is_textual, label_expr, numeric_fields
+from tableprof.functions.types import is_boolean, is_textual, label_expr, numeric_fields, shown_name
 from tableprof.operators.columns import categorical_long, column
 
 _FIXED_WIDTH = 8
@@ -50,7 +50,7 @@ def column_facts(df: DataFrame) -> DataFrame:
         *[
             F.struct(
                 F.lit(i).cast("long").alias("position"),
-                F.lit(f.name).alias("column_name"),
+                F.lit(shown_name(f)).alias("column_name"),
                 label_expr(f, F.col(f"n{i}") > 0).alias("dtype"),
                 F.col("n_rows"),
                 F.col(f"n{i}").alias("null_count"),
@@ -178,7 +178,7 @@ def null_profile_by(df: DataFrame, key: str) -> DataFrame:
         *[
             F.struct(
                 F.lit(i).cast("long").alias("position"),
-                F.lit(f.name).alias("column_name"),
+                F.lit(shown_name(f)).alias("column_name"),
                 F.col(f"n{i}").alias("null_count"),
             )
             for i, f in others

@@ -209,32 +209,64 @@ def as_stored(reports: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def column_figures(reports: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row for each dataset and column with the main figures of its report.
+
+    ``K, position, column_name, dtype, n_rows, null_count, null_pct, unique_count,
+    mean, std, min, max, outlier_count`` from :func:`build_reports`' rows; figures
+    of another type of column are null.
+    """
+
+    def by_position(section: str) -> Column:
+        return F.map_from_entries(F.transform(f"analysis.{section}", lambda c: F.struct(c["position"], c)))
+
+    basic = F.col("analysis.basic_info")
+    listed = reports.select(
+        *_cols(keys),
+        basic["n_rows"].alias("n_rows"),
+        by_position("summary_statistics").alias("statistics"),
+        by_position("categorical_analysis").alias("categories"),
+        by_position("outlier_detection").alias("outliers"),
+        F.inline(basic["columns"]),
+    )
+
+    def figure(section: str, name: str) -> Column:
+        return F.try_element_at(F.col(section), F.col("position"))[name].alias(name)
+
+    return listed.select(
+        *_cols(keys),
+        "position",
+        "column_name",
+        "dtype",
+        "n_rows",
+        "null_count",
+        "null_pct",
+        figure("categories", "unique_count"),
+        *[figure("statistics", name) for name in ("mean", "std", "min", "max")],
+        figure("outliers", "outlier_count"),
+    )
+
+
 def table_inputs(df: DataFrame, order_by: Sequence[str] = ()) -> ProfileInputs:
     """Report inputs for one table; ``order_by`` orders rows for the missingness bands.
 
-    Without ``order_by`` the bands follow the table's partition order.
+    Without ``order_by`` the bands follow the order the table is stored in.
     """
-    from tableprof.operators.columns import categorical_long, numeric_long
+    from tableprof.operators.columns import addressable, categorical_long, numeric_long
 
+    df = addressable(df)
     key = F.lit(0).cast("long").alias("dataset")
     facts = overview.column_facts(df)
     object_positions = [
         i for i, f in enumerate(df.schema.fields) if f.name in set(_object_columns(df))
     ]
-    ordered = df
-    if not order_by:
-        ordered = df.withColumn("_row", F.monotonically_increasing_id())
-        order_by = ["_row"]
-    grid = charts.missingness_grid(ordered, list(order_by))
-    if "_row" in ordered.columns:
-        grid = grid.where(F.col("column_name") != "_row")
     return ProfileInputs(
         keys=["dataset"],
         facts=facts.select(key, "*"),
         numeric=numeric_long(df).select(key, "*"),
         text=categorical_long(df, positions=object_positions).select(key, "*"),
         correlations=charts.correlation_matrix(df).select(key, "*"),
-        missingness=grid.select(key, "*"),
+        missingness=charts.missingness_grid(df, order_by).select(key, "*"),
     )
 
 

@@ -82,12 +82,13 @@ def profile_csv(
     report_id: str | None = None,
     at: dt.datetime | None = None,
 ) -> DataFrame:
-    """The upload route for one CSV file: check, parse, profile and store.
+    """The upload route for one CSV file, or files with one header: check, parse, profile and store.
 
     Returns ``path, status, n_rows, n_columns, report_id``; ``status`` is
     ``rejected`` (name or size), ``unreadable``, ``empty`` or ``ok``, and a
     report is appended to ``store`` only when it is ``ok``.
     """
+    from tableprof.operators.columns import addressable
     from tableprof.operators.inference import infer_column_types
     from tableprof.plans import report
     from tableprof.sources import reports as store_io
@@ -98,10 +99,10 @@ def profile_csv(
     accepted = name.lower().endswith(".csv") and (max_bytes is None or (listed and listed["length"] <= max_bytes))
     status, n_rows, n_columns, rid = "rejected", None, None, None
     if accepted:
-        check = validate_dataset(spark, path).first()
-        status = check["status"]
+        check = validate_dataset(spark, path).agg(F.max("status").alias("status"), F.sum("n_rows").alias("n_rows")).first()
+        status = check["status"]  # the last of ``empty``, ``ok`` and ``unreadable`` among all files
         if status == "ok":
-            typed = infer_column_types(csv_scan(spark, path))
+            typed = infer_column_types(addressable(csv_scan(spark, path)))
             n_rows, n_columns = check["n_rows"], len(typed.columns)
             built = report.build_reports(report.table_inputs(typed))
             content = report.as_stored(built, ["dataset"]).select(

@@ -157,26 +157,15 @@ def validation_of(files: DataFrame, rows: DataFrame) -> DataFrame:
 def header_names(rows: DataFrame) -> DataFrame:
     """``upload_id, position, raw_name, column_name`` from each header record.
 
-    A blank name becomes ``Unnamed: <position>``; a name equal to an earlier
-    one (case-sensitive) gets ``.1``, ``.2``, ... in order of appearance.
+    Blank and repeated names are repaired as :func:`csvtext.repaired_names` says.
     """
-    header = rows.where(F.col("record") == 0).select(
-        "upload_id", F.posexplode("fields").alias("position", "raw_name")
-    ).withColumn("position", F.col("position").cast("long"))
-    base = F.when(F.col("raw_name") == "", F.concat(F.lit("Unnamed: "), F.col("position"))).otherwise(
-        F.col("raw_name")
-    )
-    named = header.withColumn("_base", base)
-    seen = Window.partitionBy("upload_id", "_base").orderBy("position")
-    nth = F.row_number().over(seen) - 1
-    return named.select(
-        "upload_id",
-        "position",
-        "raw_name",
-        F.when(nth == 0, F.col("_base"))
-        .otherwise(F.concat(F.col("_base"), F.lit("."), nth.cast("string")))
-        .alias("column_name"),
+    header = rows.where(F.col("record") == 0)
+    both = F.transform(
+        csvtext.repaired_names(F.col("fields")),
+        lambda name, i: F.struct(F.get("fields", i).alias("raw_name"), name.alias("column_name")),
     )
+    named = header.select("upload_id", F.posexplode(both).alias("position", "names"))
+    return named.select("upload_id", F.col("position").cast("long").alias("position"), "names.raw_name", "names.column_name")
 
 
 def cells(rows: DataFrame, ok_files: DataFrame) -> DataFrame:
