@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableprof.functions.types import numeric_fields
-from tableprof.operators import approx, categorical, charts, columns, drift, numeric, overview, reshape
+from tableprof.operators import approx, categorical, charts, columns, drift, numeric, overview, reshape, wide
 from tableprof.plans import report
 from tableprof.sources.tables import read_table
 
@@ -229,6 +229,20 @@ def outlier_rows_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
     return cells.select("station", KEY, "column_name", "value", "side")
 
 
+def station_correlations(spark: SparkSession, data_dir: str, min_days: int = 10) -> DataFrame:
+    """How the daily temperatures of every two stations go together, to find failing or redundant sensors.
+
+    A station's value for a day is the median of its finite readings, the lower of
+    the two middle ones if their number is even.
+    """
+    value = F.col("temperature_c")
+    readings = load(spark, data_dir).where(F.col("recorded_at").isNotNull() & (F.abs(value) < float("inf")))
+    daily = readings.groupBy(F.to_date("recorded_at").alias("row"), F.col("station").alias("name")).agg(
+        F.expr("percentile_disc(0.5) within group (order by temperature_c)").alias("value")
+    )
+    return wide.series_correlations(daily, min_days).toDF("station_x", "station_y", "n_days", "r")
+
+
 def duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows are exact copies of another row (all columns equal)."""
     return overview.duplicate_summary(load(spark, data_dir))
