@@ -61,7 +61,8 @@ class Aligner:
     """Aligns the ids of two tokenizers, remembering the windows seen before.
 
     ``encoders`` turn a text into ids; ``tokens`` hold the bytes of each id. The
-    ids of both stand for the text with a space before it.
+    ids of both stand for the text with a space before it. Those of the first,
+    a byte-level tokenizer, always give the text back; those of the second may not.
     """
 
     def __init__(self, encoders, tokens: tuple[list[bytes], list[bytes]]):
@@ -86,10 +87,10 @@ class Aligner:
         if not text:
             return None
         whole = b" " + text.encode()
-        ids = [encode(text) for encode in self.encoders]
-        if any(b"".join(map(side.__getitem__, own)) != whole for own, side in zip(ids, self.tokens, strict=True)):
+        a, b = (encode(text) for encode in self.encoders)
+        if b"".join(map(self.tokens[1].__getitem__, b)) != whole:
             return None
-        a, b = (np.array(own, "<u4") for own in ids)
+        a, b = np.asarray(a, "<u4"), np.array(b, "<u4")
         starts = [np.cumsum(size[own]) - size[own] for own, size in zip((a, b), self.sizes, strict=True)]
         anchor = np.zeros(len(whole), bool)
         anchor[starts[1][self.spaced[1][b]]] = True
@@ -98,17 +99,22 @@ class Aligner:
         windows = list(zip(self._slices(a, cuts_a), self._slices(b, cuts_b), strict=True))
         if self.held > REMEMBERED_BYTES:
             self.forget()
-        for window in set(windows).difference(self.known):
-            groups, links = self.known[window] = self._walk(*(memoryview(side).cast("I").tolist() for side in window))
-            self.held += len(groups) + 2 * len(links) + 400
-        found = list(map(self.known.__getitem__, windows))
-        return len(a), len(b), ";".join([x for x, _ in found]), np.frombuffer(b"".join([x for _, x in found]), "<i8")
+        found = list(map(self.known.get, windows))
+        for k in [k for k, known in enumerate(found) if known is None]:
+            found[k] = self.known.get(windows[k]) or self._learn(windows[k])
+        groups, links = zip(*found, strict=True)
+        return len(a), len(b), ";".join(groups), np.frombuffer(b"".join(links), "<i8")
 
     @staticmethod
     def _slices(ids: np.ndarray, cuts: np.ndarray) -> list[bytes]:
         raw, at = ids.tobytes(), (4 * cuts).tolist()
         return [raw[x:y] for x, y in zip(at, [*at[1:], len(raw)], strict=True)]
 
+    def _learn(self, window: tuple[bytes, bytes]) -> tuple[str, bytes]:
+        groups, links = self.known[window] = self._walk(*(memoryview(side).cast("I").tolist() for side in window))
+        self.held += len(groups) + 2 * len(links) + 400
+        return groups, links
+
     def _walk(self, a: list[int], b: list[int]) -> tuple[str, bytes]:
         """The groups and links of one window, whose ids cover the same bytes."""
         (sizes_a, sizes_b), (names_a, names_b) = self.lengths, self.names
@@ -145,7 +151,7 @@ def byte_level_encoder(tokenizer):
 
     special = tokenizer.get_added_tokens_decoder()  # their strings in a text are ordinary text
     ranks = {token: k for k, token in enumerate(byte_level_tokens(tokenizer)) if k not in special}
-    return Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    return Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_to_numpy
 
 
 @functools.lru_cache(maxsize=1)

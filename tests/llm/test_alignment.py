@@ -87,4 +87,4 @@ def test_faster_encoder_gives_the_same_ids(paths):
     for _ in range(3000):
         letters = [chr(random.choice((random.randrange(1, 300), random.randrange(0xE000, 0x1FFFF)))) for _ in range(8)]
         text = "".join(random.choices([*letters, "'ll", " the", "ing", "<|endoftext|>", "\n", " "], k=20))
-        assert encode(text) == tokenizer.encode(text, add_special_tokens=False).ids, text
+        assert encode(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
