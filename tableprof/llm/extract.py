@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tableprof.checkpoint import materialize
+from tableprof.llm.columns import free_name
 
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike "
@@ -28,12 +29,23 @@ SKIPPED = frozenset(
     "aside button canvas datalist dialog footer form head iframe menu nav noscript object script select style svg template "
     "textarea title video audio".split()
 )
-#: Words in a class or id that mark an element as no part of the article.
+#: Words that mark an element as no part of the article wherever they stand in a class or id.
 SKIPPED_NAMES = frozenset(
-    "ad ads adbox advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies "
-    "disqus footer gdpr header masthead menu modal nav navbar navigation newsletter notice notices popup promo related "
-    "replies respond share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
+    "advert adverts advertisement breadcrumb breadcrumbs comment comments consent cookie cookies disqus gdpr masthead "
+    "navbar newsletter replies respond sidebar sponsored subscribe toolbar".split()
 )
+#: Words that do so only in a class or id that says nothing else about its content.
+WEAK_NAMES = frozenset(
+    "ad ads adbox banner footer header menu modal nav navigation notice notices popup promo related share sharing social "
+    "sponsor widget".split()
+)
+#: Words about layout, which may stand beside those.
+LAYOUT_NAMES = frozenset(
+    "area articles bar block body bottom box buttons column container content global group inner items left links list main "
+    "module outer page panel posts primary right secondary section site slot stories top unit wrap wrapper".split()
+)
+#: Words that mark what readers wrote, even in an element for articles.
+READER_NAMES = frozenset("comment comments disqus replies respond".split())
 TEXT_TAGS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd td th pre blockquote figcaption caption tr tbody thead ul ol dl".split())
 #: Levels of a container's path that are kept.
 DEPTH = 8
@@ -41,6 +53,17 @@ DEPTH = 8
 BROADCAST_BYTES = 16_000_000
 
 
+def marked(names: str, words: frozenset[str] = SKIPPED_NAMES) -> bool:
+    """Whether one of the classes or ids in ``names`` marks an element as no part of the article."""
+    for name in names.lower().split():
+        parts = set(re.findall("[a-z]+", name))
+        if not words.isdisjoint(parts):
+            return True
+        if words is SKIPPED_NAMES and not WEAK_NAMES.isdisjoint(parts) and parts <= WEAK_NAMES | LAYOUT_NAMES:
+            return True
+    return False
+
+
 class Page(HTMLParser):
     """Text blocks of a page and the containers they lie in.
 
@@ -77,11 +100,12 @@ class Page(HTMLParser):
         if tag in VOID:
             return
         _, parent, skipped, _ = self.open[-1]
-        names = [n for k, v in attributes if k in ("class", "id") and v for n in re.split(r"[^a-z]+", v.lower()) if n]
+        given = " ".join(v for k, v in attributes if k in ("class", "id") and v)
+        names = [n for n in re.split(r"[^a-z]+", given.lower()) if n]
         inside = self.depth.get("article", 0) + self.depth.get("main", 0)
         skipped = (
             skipped or tag in SKIPPED or (tag == "header" and not inside)
-            or (tag not in ("html", "body", "article", "main") and not SKIPPED_NAMES.isdisjoint(names))
+            or (tag not in ("html", "body") and marked(given, READER_NAMES if tag in ("article", "main") else SKIPPED_NAMES))
         )
         step, container = ".".join([tag, *sorted(set(names))[:3]]), parent
         if tag not in TEXT_TAGS and not skipped:
@@ -135,7 +159,8 @@ def main_texts(pages: DataFrame, url_column: str = "url", html_column: str = "ht
     """``pages`` with the main text of each as ``out``, blocks in page order, one a line.
 
     Null html counts as empty, and a page without text gives an empty string.
-    Pages without a host vote together. A column named ``out`` is replaced.
+    Pages without a host vote together. Repeated rows give repeated rows, and an
+    empty table stays empty. A column named ``out`` is replaced; others are kept.
     """
 
     @F.pandas_udf("path string, score double")
@@ -148,17 +173,18 @@ def main_texts(pages: DataFrame, url_column: str = "url", html_column: str = "ht
         for html, path in batches:
             yield pd.Series([Page(h).main_text(p) for h, p in zip(html, path, strict=True)], dtype=object)
 
+    host_name, path_name = free_name(pages, "_host"), free_name(pages, "_path")
     host = F.lower(F.coalesce(F.regexp_extract(F.col(url_column), r"^[a-zA-Z][\w+.-]*://([^/?#]*)", 1), F.lit("")))
     winners = (
-        pages.select(host.alias("_host"), votes(html_column).alias("vote"))
-        .groupBy("_host", F.col("vote.path").alias("path"))
+        pages.select(host.alias(host_name), votes(html_column).alias("vote"))
+        .groupBy(host_name, F.col("vote.path").alias("path"))
         .agg(F.sum("vote.score").alias("score"))
         .where("path != ''")
-        .groupBy("_host")
-        .agg(F.max_by("path", F.struct("score", "path")).alias("_path"))
+        .groupBy(host_name)
+        .agg(F.max_by("path", F.struct("score", "path")).alias(path_name))
     )
     winners = materialize(winners)
-    size = winners.agg(F.sum(F.octet_length("_host") + F.octet_length("_path"))).first()[0] or 0
+    size = winners.agg(F.sum(F.octet_length(host_name) + F.octet_length(path_name))).first()[0] or 0
     kept = [F.col(f"`{c}`") for c in pages.columns if c != out]
-    joined = pages.withColumn("_host", host).join(F.broadcast(winners) if size <= BROADCAST_BYTES else winners, "_host", "left")
-    return joined.select(*kept, extracted(F.col(html_column), F.col("_path")).alias(out))
+    joined = pages.withColumn(host_name, host).join(F.broadcast(winners) if size <= BROADCAST_BYTES else winners, host_name, "left")
+    return joined.select(*kept, extracted(F.col(html_column), F.col(path_name)).alias(out))
