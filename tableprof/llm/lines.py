@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tableprof.checkpoint import materialize
-from tableprof.llm.columns import let, words
+from tableprof.llm.columns import free_name, let, words
 
 LINE = ["h1", "h2"]
 #: Rows of two numbers that are sent to every task; more are joined by a shuffle.
@@ -118,6 +118,7 @@ def deduplicate_lines(
     their names; an existing ``n_lines_removed`` is replaced.
     """
     docs = docs.drop("n_lines_removed")
+    doc, gone = free_name(docs, "_doc"), free_name(docs, "_removed")
     known_id = F.col(id_column).isNotNull()  # equality of structs treats null fields as equal, so null ids join
     owner = F.struct(known_id.alias("known"), F.col(id_column).alias("id"), F.xxhash64(text_column).alias("t"))
 
@@ -146,24 +147,26 @@ def deduplicate_lines(
     )
     near = near_copies(candidates, shared, near_words)
 
-    repeated = places.groupBy(*LINE).agg(F.count("*").alias("n")).where("n > 1").select(*LINE)
-    earliest = places.join(repeated, LINE).groupBy(*LINE).agg(F.min("first").alias("earliest"))
-    later = places.join(earliest, LINE).where(F.col("first") > F.col("earliest")).select("first")
+    # lines to remove: all places but the earliest of a repeated line, and every place of a near copy
+    repeated = places.groupBy(*LINE).agg(F.min("first").alias("earliest"), F.count("*").alias("n")).where("n > 1").drop("n")
+    targets = materialize(repeated.unionByName(near, allowMissingColumns=True))
+    targets = F.broadcast(targets) if targets.count() <= BROADCAST_ROWS else targets
     removed = (
-        later.unionAll(places.join(near, LINE).select("first"))
-        .groupBy(F.col("first.doc").alias("_doc"))
-        .agg(F.collect_set("first.at").alias("_removed"))
+        places.join(targets, LINE)
+        .where(F.col("earliest").isNull() | (F.col("first") > F.col("earliest")))
+        .groupBy(F.col("first.doc").alias(doc))
+        .agg(F.collect_set("first.at").alias(gone))
     )
     removed = materialize(removed)
-    if (removed.agg(F.sum(F.size("_removed") + 4)).first()[0] or 0) <= 8 * BROADCAST_ROWS:
+    if (removed.agg(F.sum(F.size(gone) + 4)).first()[0] or 0) <= 8 * BROADCAST_ROWS:
         removed = F.broadcast(removed)
-    kept = F.array_except(F.sequence(F.lit(0), F.size(F.split(text_column, "\n")) - 1), "_removed")
+    kept = F.array_except(F.sequence(F.lit(0), F.size(F.split(text_column, "\n")) - 1), gone)
     parts = F.split(text_column, "\n")
-    joined = docs.withColumn("_doc", owner).join(removed, "_doc", "left")
-    text = F.when(F.col("_removed").isNull(), F.col(text_column)).otherwise(_chosen(parts, kept))
+    joined = docs.withColumn(doc, owner).join(removed, doc, "left")
+    text = F.when(F.col(gone).isNull(), F.col(text_column)).otherwise(_chosen(parts, kept))
     return joined.select(
         *[text.alias(c) if c == text_column else F.col(f"`{c}`") for c in docs.columns],
-        F.coalesce(F.size("_removed"), F.lit(0)).cast("long").alias("n_lines_removed"),
+        F.coalesce(F.size(gone), F.lit(0)).cast("long").alias("n_lines_removed"),
     )
 
 
