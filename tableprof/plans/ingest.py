@@ -23,6 +23,7 @@ from tableprof.checkpoint import shared_folder
 from tableprof.plans import report
 from tableprof.plans.uploads import parse, upload_inputs
 from tableprof.sources import reports as store
+from tableprof.sources.files import write_files
 from tableprof.sources.tables import read_table
 from tableprof.sources.uploads import suffix_ok
 
@@ -105,26 +106,15 @@ def profile_csv_file(
 
 
 def stage_files(kept: DataFrame, folder: str) -> DataFrame:
-    """Write each upload's bytes as one file and read them back.
+    """Write each upload's exact bytes as the file ``<upload_id>.csv`` and read the files back.
 
-    Every upload is one text row in its own ``upload_id=<id>`` folder (a text
-    row keeps its bytes as they are, valid UTF-8 or not); the writer ends
-    the file with one line break, which is dropped on reading. Rewriting a
-    folder replaces only the uploads being written. Returns
-    ``upload_id, staged`` with the bytes as read from storage.
+    Writing an upload again replaces its file. Returns ``upload_id, staged`` with
+    the bytes as read from storage.
     """
-    (
-        kept.select("upload_id", F.col("content").cast("string").alias("value"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("upload_id")
-        .text(folder)
-    )
+    write_files(kept.select(F.concat("upload_id", F.lit(".csv")).alias("name"), "content"), folder)
     files = kept.sparkSession.read.format("binaryFile").load(folder)
-    return files.groupBy("upload_id").agg(F.min("content").alias("raw")).select(
-        "upload_id",
-        F.expr("substring(raw, 1, octet_length(raw) - 1)").alias("staged"),
-    )
+    number = F.regexp_extract("path", r"(-?\d+)\.csv$", 1).cast("long")
+    return files.select(number.alias("upload_id"), F.col("content").alias("staged"))
 
 
 def _store_batch(spark: SparkSession, files: DataFrame, root: str) -> None:

@@ -13,6 +13,7 @@ from tableprof import frame
 from tableprof.functions.csvtext import repair_names, repaired_names
 from tableprof.operators.charts import missingness_grid
 from tableprof.plans.database import profile_tables
+from tableprof.plans.ingest import stage_files
 from tableprof.sources import csvfiles
 from tableprof.sources.csvfolder import profile_csv_folder, read_folder
 from tableprof.sources.reports import read_store
@@ -114,3 +115,11 @@ def test_tables_of_one_database(spark, odd, scratch):
                 q1, q3 = np.percentile(values.astype(float), [25, 75])
                 outside = (values < q1 - 1.5 * (q3 - q1)) | (values > q3 + 1.5 * (q3 - q1))
                 assert own["mean"] == pytest.approx(values.mean()) and own.outlier_count == outside.sum()
+
+
+def test_staged_uploads_keep_their_bytes(spark, scratch):
+    uploads = [(1, b"a,b\n1,2"), (2, b"a\xff\r\n\n"), (3, b"x\n")]
+    staged = stage_files(spark.createDataFrame(uploads, "upload_id long, content binary"), f"{scratch}/files")
+    assert sorted((r.upload_id, bytes(r.staged)) for r in staged.collect()) == uploads
+    with open(f"{scratch}/files/2.csv", "rb") as file:
+        assert file.read() == uploads[1][1]
