@@ -20,26 +20,42 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tableprof.checkpoint import materialize
-from tableprof.llm.columns import free_name, let, words
+from tableprof.llm.columns import free_name, let
 
 LINE = ["h1", "h2"]
 #: Rows of two numbers that are sent to every task; more are joined by a shuffle.
 BROADCAST_ROWS = 500_000
 
 
+def _words(line: Column) -> Column:
+    """The words of one line; splitting at a plain space is much faster than at a pattern."""
+    others = "\t\x0b\x0c\r"
+    odd = F.contains(line, F.lit(others[0]))
+    for space in others[1:]:
+        odd = odd | F.contains(line, F.lit(space))
+    return F.array_remove(F.split(F.when(odd, F.translate(line, others, " " * len(others))).otherwise(line), " "), "")
+
+
 def _rare_runs(tokens: Column, near_words: int) -> Column:
     """Hashes of runs of words; two lines within their edits share at least one."""
     width = max(1, min(3, near_words // 2))  # short enough that some run outlives the edits of the shortest line
     edits = F.floor(F.size(tokens) / near_words).cast("int")
 
-    def run(at: Column) -> Column:
-        own = [F.get(tokens, at + k) for k in range(width)]
-        length = F.least(sum((F.octet_length(w) for w in own), F.lit(0)), F.lit(63))
-        # the first six bits are smaller the longer the words are
-        return F.shiftleft((F.lit(31) - length).cast("long"), 58).bitwiseOR(F.shiftrightunsigned(F.xxhash64(*own), 6))
+    def code(word: Column) -> Column:
+        """A hash of 54 bits below a number that is smaller the longer the word is; three of them add up to a long."""
+        short = F.lit(42) - F.least(F.octet_length(word), F.lit(42))
+        return F.shiftleft(short.cast("long"), 56) + F.shiftrightunsigned(F.xxhash64(word), 10)
+
+    def runs(codes: Column) -> Column:
+        def run(own: Column, at: Column) -> Column:
+            for k in range(1, width):
+                own = own + F.get(codes, at + k)
+            return own
+
+        return F.transform(codes, run)  # null where the line ends within the run
 
-    runs = F.transform(F.sequence(F.lit(0), F.size(tokens) - width), run)
-    return F.slice(F.sort_array(F.array_distinct(runs)), F.lit(1), width * edits + 1)
+    hashes = F.array_compact(let(F.transform(tokens, code), runs))
+    return F.slice(F.sort_array(F.array_distinct(hashes)), F.lit(1), width * edits + 1)
 
 
 def _bitmap(tokens: Column) -> Column:
@@ -89,13 +105,16 @@ def near_copies(candidates: DataFrame, shared: DataFrame, near_words: int) -> Da
         apart = (F.bit_count(F.get("line.bits", F.lit(k)).bitwiseXOR(F.get("other.bits", F.lit(k)))) for k in range(4))
         bound = edits("line", "other")
         close = (F.abs(F.col("line.n") - F.col("other.n")) <= bound) & (sum(apart, F.lit(0)) <= 2 * bound)
-        chosen = (
+        chosen = materialize(
             pairs.where((F.col("other.first") < F.col("line.first")) & close)
             .select("line.h1", "line.h2", F.col("other.h1").alias("p1"), F.col("other.h2").alias("p2"), bound.alias("bound"))
             .distinct()
         )
+        earlier = chosen.select("p1", "p2").distinct()
+        if chosen.count() <= BROADCAST_ROWS:  # then only the words of chosen lines are shuffled
+            chosen, earlier = F.broadcast(chosen), F.broadcast(earlier)
         others = known.select(F.col("h1").alias("p1"), F.col("h2").alias("p2"), F.col("letters").alias("earlier"))
-        texts = chosen.join(known.select(*LINE, "letters"), LINE).join(others, ["p1", "p2"])
+        texts = known.select(*LINE, "letters").join(chosen, LINE).join(others.join(earlier, ["p1", "p2"], "left_semi"), ["p1", "p2"])
         same = [F.call_function("levenshtein", F.get("letters", F.lit(k)), F.get("earlier", F.lit(k)), F.col("bound")) >= 0 for k in (0, 1)]
         return texts.where(same[0] & same[1]).select(*LINE).distinct()
 
@@ -125,7 +144,7 @@ def deduplicate_lines(
     def hashed(least: int) -> DataFrame:
         split = docs.select(owner.alias("doc"), F.posexplode(F.split(text_column, "\n")).alias("at", "line"))
         return (
-            split.withColumn("tokens", words(F.col("line")))
+            split.withColumn("tokens", _words(F.col("line")))
             .where(F.size("tokens") >= least)
             .select("doc", "at", F.xxhash64("tokens").alias("h1"), F.xxhash64(F.lit(1), "tokens").alias("h2"), "tokens")
         )
