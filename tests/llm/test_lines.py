@@ -93,3 +93,9 @@ def test_odd_rows(spark):
         [(None, line, 0), (1, None, 0), (2, "", 0), (3, "", 1), (3, "", 1), (4, "x\n", 1)], key=str
     )
     assert deduplicate_lines(docs.limit(0)).count() == 0
+
+
+def test_any_white_space_parts_words(spark):
+    rows = [(1, "one two three four five"), (2, " one\ttwo \x0b three\x0cfour  five\r"), (3, "one two three fourfive six")]
+    found = deduplicate_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.n_lines_removed for r in found} == {1: 0, 2: 1, 3: 0}
