@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+from decimal import ROUND_HALF_UP, Decimal
 
-from tableprof.operators import categorical, charts, columns, inference, overview
+import pandas as pd
+
+from tableprof.operators import categorical, charts, columns, inference, overview, reshape
 
 G = ["position", "column_name"]
 
@@ -104,3 +107,25 @@ def test_normalize_missing_is_exact(spark):
     # made-up cells: tokens must match exactly
     df = spark.createDataFrame([("NA",), (" NA",), ("na",), ("",), (None,)], "s string")
     assert [r["s"] for r in inference.normalize_missing(df).collect()] == [None, " NA", "na", None, None]
+
+
+def test_null_mask_matches_pandas(spark):
+    rows = [(1, 1.5, "a", True), (2, float("nan"), "", None), (3, None, None, False), (3, float("inf"), "NA", True)]
+    df = spark.createDataFrame(rows, "id long, x double, s string, b boolean")
+    found = [tuple(r) for r in columns.null_mask(df, keys=["id"]).collect()]
+    missing = pd.DataFrame(rows, columns=df.columns).isna()
+    assert found == [(row[0], *map(bool, gone[1:])) for row, gone in zip(rows, missing.to_numpy(), strict=True)]
+
+
+def test_summary_table_matches_pandas(spark):
+    values = pd.DataFrame({"a": [1.0, 2.0, 4.0, 8.5], "b": [10.0, None, 30.0, 20.0]})
+    described = values.describe()
+    stats = described.T.reset_index()
+    names = [name for _, name in reshape.SUMMARY_ROWS]  # in the order of describe()
+    stats.columns = ["column_name", *names]
+    table = reshape.summary_table(spark.createDataFrame(stats), ["a", "b"]).collect()
+
+    def shown(x):  # 5.125, a quartile of these values, shows as 5.13
+        return str(Decimal(float(x)).quantize(Decimal("0.01"), ROUND_HALF_UP))
+
+    assert [(r["a"], r["b"]) for r in table] == [(shown(a), shown(b)) for a, b in described.to_numpy()]
