@@ -114,6 +114,8 @@ def test_histogram_constant_infinite_and_empty(spark):
     const = charts.histogram(_long(spark, [5.0, 5.0, 5.0]), G).orderBy("bin").collect()
     assert const[0]["bin_lo"] == 4.5 and const[-1]["bin_hi"] == 5.5
     assert [r["bin"] for r in const if r["frequency"]] == [15]
+    large = charts.histogram(_long(spark, [1e17, 1e17]), G).orderBy("bin").collect()
+    assert [r["frequency"] for r in large] == [0] * 29 + [2] and large[0]["bin_lo"] == 1e17
     inf = charts.histogram(_long(spark, [1.0, 2.0, float("inf")]), G).collect()
     assert sum(r["frequency"] for r in inf) == 2
     empty = charts.histogram(_long(spark, [None]), G).orderBy("bin").collect()
