@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
+from tableprof.plans import ingest
 from tableprof.plans.uploads import parse
+from tableprof.sources import reports as store
 from tableprof.sources import uploads as up
 
 
@@ -105,3 +109,24 @@ def test_parser_agrees_with_python_csv_on_kept_uploads(spark, data_root):
                 continue
             records = got.get(blob["upload_id"], {})
             assert [records[i] for i in sorted(records)] == want, blob["upload_id"]
+
+
+def _folder_of_one_large_number(spark, folder):
+    """A table folder with one made-up upload whose column holds a single large number, and a broken one."""
+    _blobs(spark, [b"n\n100000000000000000\n", b"a\n1,2\n"]).write.parquet(f"{folder}/upload_blobs.parquet")
+    names = spark.createDataFrame([(1, "a.csv"), (2, "b.csv")], "upload_id long, path string")
+    names.write.parquet(f"{folder}/uploads.parquet")
+    return [(1, "a.csv", "ok", 1, 1), (2, "b.csv", "unreadable", None, None)]
+
+
+def test_batch_profiles_a_single_large_number(spark, scratch):
+    outcomes = _folder_of_one_large_number(spark, scratch)
+    assert sorted(map(tuple, ingest.profile_upload_batch(spark, scratch, f"{scratch}/kept").collect())) == outcomes
+    assert store.read_store(spark, f"{scratch}/kept/reports").count() == 1
+
+
+def test_files_of_one_part_are_spread_over_tasks(spark):
+    files = _blobs(spark, [b"a\n1\n"] * 64)  # made-up uploads
+    parts = files.coalesce(1).union(files.limit(0).repartition(64))  # as many parts as one likes, one with all rows
+    spread = up.parsed_files(parts).groupBy(F.spark_partition_id()).count()
+    assert spread.count() > 4
