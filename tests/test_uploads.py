@@ -8,6 +8,7 @@ from tableprof.plans import ingest
 from tableprof.plans.uploads import parse
 from tableprof.sources import reports as store
 from tableprof.sources import uploads as up
+from tableprof.streaming.uploads import stream_upload_reports
 
 
 def _blobs(spark, files):
@@ -130,3 +131,9 @@ def test_files_of_one_part_are_spread_over_tasks(spark):
     parts = files.coalesce(1).union(files.limit(0).repartition(64))  # as many parts as one likes, one with all rows
     spread = up.parsed_files(parts).groupBy(F.spark_partition_id()).count()
     assert spread.count() > 4
+
+
+def test_stream_profiles_a_single_large_number(spark, scratch):
+    outcomes = _folder_of_one_large_number(spark, scratch)
+    assert sorted(map(tuple, stream_upload_reports(spark, scratch, f"{scratch}/kept").collect())) == outcomes
+    assert store.read_store(spark, f"{scratch}/kept/reports").count() == 1
