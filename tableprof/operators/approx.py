@@ -3,7 +3,7 @@
 * quartiles from Spark's mergeable quantile sketch (``percentile_approx``),
   with a rank error of at most ``n / accuracy``;
 * distinct counts from HyperLogLog++ (``approx_count_distinct``);
-* most frequent values from a per-task frequent-items summary whose count
+* most frequent values from frequent-items summaries whose count
   error is bounded by ``epsilon * n`` (see :func:`approx_top_values`).
 
 Each is a single pass with partial aggregation, and no group's values are
@@ -35,6 +35,9 @@ QUANTILE_ACCURACY = 10_000
 DISTINCT_RSD = 0.01
 #: Frequency error bound of the top-values summary, as a share of rows.
 FREQUENCY_EPSILON = 0.001
+#: Rows, and bytes of different values, that a task counts before it drops the rare ones.
+SUMMARY_ROWS = 1_000_000
+SUMMARY_BYTES = 64 * 1024 * 1024
 
 QUARTILES = (0.25, 0.5, 0.75)
 
@@ -120,19 +123,7 @@ def approx_distinct_counts(long: DataFrame, G: Sequence[str], rsd: float = DISTI
 
 
 def _frequent_items(group_names: list[str], epsilon: float):
-    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counted = []
-        totals = []
-        for batch in batches:
-            table = pa.Table.from_batches([batch])
-            if group_names:
-                totals.append(table.group_by(group_names).aggregate([([], "count_all")]))
-            else:
-                totals.append(pa.table({"count_all": [table.num_rows]}))
-            present = table.filter(pc.is_valid(table["value"]))
-            counted.append(present.group_by([*group_names, "value"]).aggregate([([], "count_all")]))
-        if not counted:
-            return
+    def kept(counted: list[pa.Table], totals: list[pa.Table]) -> pa.Table:
         counts = pa.concat_tables(counted).group_by([*group_names, "value"]).aggregate([("count_all", "sum")])
         total = pa.concat_tables(totals)
         if group_names:
@@ -146,12 +137,28 @@ def _frequent_items(group_names: list[str], epsilon: float):
             pc.cast(joined["count_all_sum"], pa.float64()),
             pc.multiply(pc.cast(joined["_total"], pa.float64()), epsilon),
         )
-        kept = joined.filter(keep)
-        out = pa.table(
-            [kept[g] for g in group_names] + [kept["value"], pc.cast(kept["count_all_sum"], pa.int64())],
+        frequent = joined.filter(keep)
+        return pa.table(
+            [frequent[g] for g in group_names] + [frequent["value"], pc.cast(frequent["count_all_sum"], pa.int64())],
             names=[*group_names, "value", "cnt"],
         )
-        yield from out.to_batches()
+
+    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counted, totals, rows, size = [], [], 0, 0
+        for batch in batches:
+            table = pa.Table.from_batches([batch])
+            if group_names:
+                totals.append(table.group_by(group_names).aggregate([([], "count_all")]))
+            else:
+                totals.append(pa.table({"count_all": [table.num_rows]}))
+            present = table.filter(pc.is_valid(table["value"]))
+            counted.append(present.group_by([*group_names, "value"]).aggregate([([], "count_all")]))
+            rows, size = rows + batch.num_rows, size + counted[-1].nbytes
+            if rows >= SUMMARY_ROWS or size >= SUMMARY_BYTES:
+                yield from kept(counted, totals).to_batches()
+                counted, totals, rows, size = [], [], 0, 0
+        if counted:
+            yield from kept(counted, totals).to_batches()
 
     return summarize
 
@@ -161,12 +168,12 @@ def approx_top_values(
 ) -> DataFrame:
     """``G, rank, value, frequency``: the most frequent values, counts within ``epsilon * n``.
 
-    Each task counts its own rows and keeps only the values whose local count
-    exceeds ``epsilon`` times its local row count; the kept counts are then
-    summed across tasks. A value loses at most ``epsilon * n_task`` per task,
-    so every estimate lies within ``epsilon * n`` below the true count, which
-    keeps any clearly frequent value in the top ``k`` and any clearly rare
-    one out. Only the kept summaries are shuffled.
+    Each task counts its rows in stretches of bounded size and keeps only the
+    values whose count there exceeds ``epsilon`` times the stretch's row count;
+    the kept counts are then summed. A value loses at most ``epsilon`` times
+    the rows of each stretch, so every estimate lies within ``epsilon * n``
+    below the true count, which keeps any clearly frequent value in the top
+    ``k`` and any clearly rare one out. Only the kept summaries are shuffled.
     """
     G = list(G)
     in_schema = long.select(*_cols(G), F.col("value").cast("string").alias("value"))

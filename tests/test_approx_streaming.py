@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pyarrow as pa
 
 from tableprof.operators import approx, columns
 from tableprof.plans import ingest, measurements
@@ -47,6 +48,23 @@ def test_approx_top_values_within_bounds(spark):
             assert v not in reported
 
 
+def test_frequent_items_are_summed_up_on_the_way():
+    read = []
+
+    def batches():
+        for k in range(30):
+            read.append(k)
+            own = [str(100_000 * k + i) for i in range(99_000)]  # made-up values, all different
+            yield pa.RecordBatch.from_pydict({"value": own + ["often"] * 1_000})
+
+    found = []
+    for part in approx._frequent_items([], 0.001)(batches()):
+        found.append((len(read), part.to_pydict()))
+    assert found[0][0] < 30
+    assert all(part["value"] == ["often"] for _, part in found)
+    assert sum(part["cnt"][0] for _, part in found) == 30_000
+
+
 def test_approx_distinct_counts_close(spark, sf001):
     long = measurements._categorical(spark, sf001)
     exact = {r["column_name"]: r["unique_count"] for r in measurements.categorical_summary(spark, sf001).collect()}
