@@ -126,11 +126,14 @@ def test_batch_profiles_a_single_large_number(spark, scratch):
     assert store.read_store(spark, f"{scratch}/kept/reports").count() == 1
 
 
-def test_files_of_one_part_are_spread_over_tasks(spark):
-    files = _blobs(spark, [b"a\n1\n"] * 64)  # made-up uploads
-    parts = files.coalesce(1).union(files.limit(0).repartition(64))  # as many parts as one likes, one with all rows
-    spread = up.parsed_files(parts).groupBy(F.spark_partition_id()).count()
-    assert spread.count() > 4
+def test_files_of_one_part_are_spread_over_tasks(spark, scratch):
+    _blobs(spark, [b"a\n1\n"] * 64).coalesce(1).write.parquet(f"{scratch}/one")  # made-up uploads in one row group
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16")  # read in many parts, all but one without rows
+    try:
+        spread = up.parsed_files(spark.read.parquet(f"{scratch}/one")).groupBy(F.spark_partition_id()).count().count()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert spread > 4
 
 
 def test_stream_profiles_a_single_large_number(spark, scratch):
