@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 
-from tableprof.llm.lines import deduplicate_lines
+from pyspark.sql import functions as F
+
+from tableprof.llm.lines import _marks, deduplicate_lines
 
 
 def within_one(a, b):
@@ -99,3 +101,12 @@ def test_any_white_space_parts_words(spark):
     rows = [(1, "one two three four five"), (2, " one\ttwo \x0b three\x0cfour  five\r"), (3, "one two three fourfive six")]
     found = deduplicate_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {r.doc_id: r.n_lines_removed for r in found} == {1: 0, 2: 1, 3: 0}
+
+
+def test_lines_are_told_apart_by_few_runs_of_five_words(spark):
+    random.seed(4)
+    rows = [(" ".join(random.choices([f"w{k}" for k in range(40)], k=60)),) for _ in range(300)]
+    marks = spark.createDataFrame(rows, "line string").select(F.explode(_marks(F.split("line", " "), 10)).alias("mark"))
+    counts = marks.groupBy("mark").count()
+    assert marks.count() < 300 * 3 * 7  # a line of 60 words may have 6 edits
+    assert counts.where("count > 1").count() < 0.2 * counts.count()
