@@ -6,7 +6,8 @@ import random
 
 from pyspark.sql import functions as F
 
-from tableprof.llm.lines import _marks, deduplicate_lines
+from tableprof.llm import lines as module
+from tableprof.llm.lines import _matched, _marks, deduplicate_lines
 
 
 def within_one(a, b):
@@ -110,3 +111,27 @@ def test_lines_are_told_apart_by_few_runs_of_five_words(spark):
     counts = marks.groupBy("mark").count()
     assert marks.count() < 300 * 3 * 7  # a line of 60 words may have 6 edits
     assert counts.where("count > 1").count() < 0.2 * counts.count()
+
+
+def test_rows_without_a_match_are_dropped_before_a_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(module, "BROADCAST_ROWS", 0)
+    rows = spark.range(20_000).select("id", F.xxhash64("id").alias("h1"), F.col("id").alias("h2"))
+    keys = rows.where("id % 20 = 0").select("h1", "h2")
+    assert _matched(rows, keys, ["h1", "h2"]).count() == 1000
+    assert 1000 <= module._likely(rows, "h1", keys, 1000).count() < 1000 + 19_000 / 8
+
+
+def test_many_candidates_give_the_same_lines(spark, monkeypatch):
+    random.seed(6)
+    base = [random.choices([f"w{k}" for k in range(50)], k=25) for _ in range(10)]
+    rows = []
+    for doc_id in range(80):
+        line = list(random.choice(base))
+        for _ in range(random.randrange(4)):
+            line[random.randrange(25)] = "other"
+        rows.append((doc_id, " ".join(line)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    few = {(r.doc_id, r.text) for r in deduplicate_lines(docs).collect()}
+    monkeypatch.setattr(module, "BROADCAST_ROWS", 0)
+    assert {(r.doc_id, r.text) for r in deduplicate_lines(docs).collect()} == few
+    assert 10 < sum(text == "" for _, text in few) < 80
