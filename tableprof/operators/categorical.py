@@ -14,6 +14,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def _counts(long: DataFrame, G: Sequence[str]) -> DataFrame:
+    """``G, value, frequency`` with nulls as a value of their own.
+
+    Summaries and top values both start with exactly this step, so that a report
+    with both reads and shuffles the values once.
+    """
+    return long.groupBy(*G, "value").agg(F.count(F.lit(1)).alias("frequency"))
+
+
 def value_counts(long: DataFrame, G: Sequence[str]) -> DataFrame:
     """``G, value, frequency`` for every distinct non-null value.
 
@@ -34,16 +43,16 @@ def top_values(long: DataFrame, G: Sequence[str], k: int = 10) -> DataFrame:
     ``row_number() <= k`` over a window partitioned by group lets Spark keep
     only ``k`` rows per group in each task before the window's shuffle.
     """
-    return rank_counts(value_counts(long, G), G, k)
+    return rank_counts(_counts(long, G), G, k)
 
 
 def rank_counts(counts: DataFrame, G: Sequence[str], k: int) -> DataFrame:
-    """Rank a ``G, value, frequency`` table and keep ranks ``1..k``."""
+    """Rank the values of a ``G, value, frequency`` table and keep ranks ``1..k``; nulls have none."""
     G = list(G)
-    w = Window.partitionBy(*G).orderBy(F.desc("frequency"), F.asc("value"))
+    w = Window.partitionBy(*G).orderBy(F.isnull("value"), F.desc("frequency"), F.asc("value"))
     return (
         counts.withColumn("rank", F.row_number().over(w).cast("long"))
-        .where(F.col("rank") <= k)
+        .where((F.col("rank") <= k) & F.col("value").isNotNull())
         .select(*G, "rank", "value", "frequency")
     )
 
@@ -55,10 +64,9 @@ def categorical_summary(long: DataFrame, G: Sequence[str]) -> DataFrame:
     group and value (with nulls kept as their own value), then by group.
     """
     G = list(G)
-    per_value = long.groupBy(*G, "value").agg(F.count(F.lit(1)).alias("cnt"))
-    return per_value.groupBy(*G).agg(
+    return _counts(long, G).groupBy(*G).agg(
         F.count("value").alias("unique_count"),
-        F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("cnt"))), F.lit(0))
+        F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("frequency"))), F.lit(0))
         .cast("long")
         .alias("missing_count"),
     )

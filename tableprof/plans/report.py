@@ -28,6 +28,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tableprof.checkpoint import materialize
 from tableprof.functions.numbers import percent, round_half_even, two_decimals
 from tableprof.operators import categorical, charts, numeric, overview
 from tableprof.sources.reports import CHART_FIELDS, VISUALIZATIONS_TYPE
@@ -94,7 +95,7 @@ def build_reports(inp: ProfileInputs) -> DataFrame:
     # numeric sections share one set of quartiles and fences
     long = inp.numeric
     moments, fences = numeric.statistics_and_fences(long, G)
-    figures = numeric.outlier_figures(long, fences.drop("median"), G)
+    figures = materialize(numeric.outlier_figures(long, fences.drop("median"), G))  # two sections read them
     stats = moments.join(fences.select(*G, "q1", "median", "q3"), G, "left").select(
         *G,
         "count",
@@ -139,8 +140,12 @@ def build_reports(inp: ProfileInputs) -> DataFrame:
     top_lists = top.groupBy(*_cols(G)).agg(
         F.sort_array(F.collect_list(F.struct("rank", "value", "frequency"))).alias("top_values")
     )
+    # a join would read only one side without null keys, and the values would be counted twice
+    both = cat.unionByName(top_lists, allowMissingColumns=True).groupBy(*_cols(G)).agg(
+        *[F.first(c, ignorenulls=True).alias(c) for c in ("unique_count", "missing_count", "top_values")]
+    )
     cats = _listed(
-        cat.join(top_lists, G, "left"), K, ["position"],
+        both, K, ["position"],
         ["column_name", "unique_count", "missing_count", "top_values"], "categorical_analysis",
     )
 

@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
+from pyspark.sql import functions as F
 
+from tableprof.operators.numeric import outlier_figures
 from tableprof.plans import measurements, reports
+from tableprof.plans.database import database_inputs
+from tableprof.plans.report import build_reports
 
 
 def _plan(df) -> str:
@@ -51,3 +57,19 @@ def test_full_report_has_no_cross_joins(spark, sf001):
     df.collect()
     plan = _plan(df)
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_report_of_tables_counts_text_once_and_sends_fences_to_the_values(spark):
+    rows = spark.range(40).selectExpr("id", "cast(id % 7 as string) as code", "if(id % 3 = 0, null, 'x') as mark")
+    inputs = database_inputs({"one": rows, "two": rows.drop("mark")})
+    built = build_reports(inputs)
+    tops = {r.table_name: r.analysis.categorical_analysis for r in built.collect()}
+    assert [(c.column_name, c.unique_count, c.missing_count) for c in tops["one"]] == [("code", 7, 0), ("mark", 1, 14)]
+    assert [(v.value, v.frequency) for v in tops["one"][1].top_values] == [("x", 26)]
+    final = built._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert re.search(r"ReusedExchange \[[^\]]*value#", final)
+
+    group = ["table_name", "position", "column_name"]
+    bounds = inputs.numeric.groupBy(*group).agg(*[F.avg("value").alias(c) for c in ("q1", "q3", "lower_bound", "upper_bound")])
+    figures = outlier_figures(inputs.numeric, bounds, group)
+    assert "ResolvedHint" in figures._jdf.queryExecution().analyzed().toString()
