Upload reports: keep each file's cells in one partition

Symptom: profile_upload_batch shuffled 38 MB for 1.1 MB of uploads; every section of the reports sent all cells through a new shuffle, and the staged files were read and split into records four times.
Evidence: the profiler's event log, 300 uploads: 140 stages, 38.0 MB of shuffles written and 52.4 MB read, 60,170 rows read, 42.5 CPU seconds. Parsing already puts a file in one partition, but stored steps forgot that under adaptive execution.
Fix: stored steps of upload reports keep their partitioning, so joins and groupings by file take the cells as they lie. Files are parsed once, correlations pair the cells once for both orders, and joins that only repeated a filter are gone.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1785 -> 1427 s, shuffle 4.36 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 1.10 -> 0.35 GB, longest task 18 -> 4 s, peak JVM execution memory of a task 644 -> 341 MB; at 6 GB of input CPU 6385 -> 3752 s, shuffle 35.79 -> 4.62 GB, spill 0.95 -> 0.00 GB, read 6.58 -> 2.08 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 1748 -> 355 MB; with hot keys, at 1 GB of input CPU 1640 -> 1519 s, shuffle 4.41 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 1.10 -> 0.35 GB, longest task 13 -> 4 s, peak JVM execution memory of a task 644 -> 341 MB.

@@ -14,8 +14,11 @@ Two helpers shared by the operators:
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, contextmanager
+
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Group columns whose number of values is bounded by the schemas of the profiled tables.
@@ -49,6 +52,38 @@ def _checkpoint_dir(df: DataFrame) -> str | None:
 
 #: Whether Spark deletes the shuffle files of a query as soon as it ends.
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+#: Settings under which joins and groupings take rows as they lie if they are partitioned by some of their keys.
+KEPT_PARTITIONING = {
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
+    "spark.sql.unionOutputPartitioning": "false",  # each part of a union keeps tasks, and so memory, of its own
+}
+
+
+@contextmanager
+def _settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def partitioning_kept(spark: SparkSession) -> AbstractContextManager[None]:
+    """A ``with`` block in which stored results tell later steps how their rows are partitioned.
+
+    Steps that group or join by the same key then find its rows in one partition
+    and shuffle nothing. Adaptive execution hides the partitioning, so it is off
+    in the block, and nothing splits a large key: use it where keys are bounded,
+    as single files are.
+    """
+    return _settings(spark, KEPT_PARTITIONING)
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -61,16 +96,8 @@ def materialize(df: DataFrame) -> DataFrame:
         cached = df.persist(StorageLevel.MEMORY_AND_DISK)
         cached.count()
         return cached
-    conf = df.sparkSession.conf
-    before = conf.get(SHUFFLE_CLEANUP, None)
-    conf.set(SHUFFLE_CLEANUP, "true")
-    try:
+    with _settings(df.sparkSession, {SHUFFLE_CLEANUP: "true"}):
         return df.select("*").checkpoint(eager=True)  # a plan of its own: that of df may run again and need its files
-    finally:
-        if before is None:
-            conf.unset(SHUFFLE_CLEANUP)
-        else:
-            conf.set(SHUFFLE_CLEANUP, before)
 
 
 def small_side(df: DataFrame, group_columns=None) -> DataFrame:

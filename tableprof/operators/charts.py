@@ -224,19 +224,12 @@ def correlation_long(
     )
     pairs = x.join(y, K + [record]).where(F.col("x_pos") <= F.col("y_pos"))
     sums = pairs.groupBy(*_cols(K), "x_pos", "y_pos", "column_x", "column_y").agg(*co_moments())
-    upper = sums.select(
-        *_cols(K), "x_pos", "y_pos", "column_x", "column_y",
-        pearson().alias("r"),
-    )
-    lower = upper.where(F.col("x_pos") != F.col("y_pos")).select(
-        *_cols(K),
-        F.col("y_pos").alias("x_pos"),
-        F.col("x_pos").alias("y_pos"),
-        F.col("column_y").alias("column_x"),
-        F.col("column_x").alias("column_y"),
-        "r",
-    )
-    return upper.unionByName(lower)
+    # Both orders of a pair come from its one row: a union would pair the cells twice.
+    names = ["x_pos", "y_pos", "column_x", "column_y", "r"]
+    row = sums.select(*_cols(K), *names[:4], pearson().alias("r"))
+    swapped = F.struct(*[F.col(c).alias(n) for c, n in zip(["y_pos", "x_pos", "column_y", "column_x", "r"], names)])
+    both = F.array(F.struct(*_cols(names)), F.when(F.col("x_pos") != F.col("y_pos"), swapped))
+    return row.select(*_cols(K), F.inline(F.filter(both, lambda pair: pair.isNotNull())))
 
 
 def correlation_heatmap(df: DataFrame) -> DataFrame:

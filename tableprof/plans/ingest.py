@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tableprof.checkpoint import shared_folder
+from tableprof.checkpoint import materialize, partitioning_kept, shared_folder
 from tableprof.plans import report
 from tableprof.plans.uploads import parse, upload_inputs
 from tableprof.sources import reports as store
@@ -48,9 +48,19 @@ def derived_report_id(upload_id: F.Column) -> F.Column:
 
 
 def profile_files(files: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Outcomes and stored-form reports for ``files`` (``upload_id, path, content``)."""
+    """Outcomes and stored-form reports for ``files`` (``upload_id, path, content``).
+
+    All cells of a file stay in the partition that parsed it, so its whole report
+    is made there without a further shuffle.
+    """
+    with partitioning_kept(files.sparkSession):
+        return _profile_files(files)
+
+
+def _profile_files(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     accepted = files.where(F.coalesce(suffix_ok(F.col("path")), F.lit(False)))
     parsed = parse(accepted.select("upload_id", "content"))
+    files = materialize(files.select("upload_id", "path"))  # without the contents, which are read only once
     status = F.when(~F.coalesce(suffix_ok(F.col("path")), F.lit(False)), F.lit("rejected")).otherwise(
         F.col("status")
     )
@@ -67,7 +77,7 @@ def profile_files(files: DataFrame) -> tuple[DataFrame, DataFrame]:
             F.when(ok, F.col("n_columns")).cast("long").alias("n_columns"),
         )
     )
-    built = report.build_reports(upload_inputs(parsed))
+    built = materialize(report.build_reports(upload_inputs(parsed)))
     stored = report.as_stored(built, ["upload_id"]).join(
         files.select("upload_id", F.col("path").alias("filename")), "upload_id"
     )

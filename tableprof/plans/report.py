@@ -114,7 +114,7 @@ def build_reports(inp: ProfileInputs) -> DataFrame:
         "outlier_detection",
     )
 
-    charted = (
+    charted = materialize(
         facts.where(F.col("dtype").isin(*NUMERIC_LABELS))
         .withColumn("_n", F.row_number().over(Window.partitionBy(*_cols(K)).orderBy("position")))
         .where(F.col("_n") <= CHARTED_COLUMNS)
@@ -126,11 +126,8 @@ def build_reports(inp: ProfileInputs) -> DataFrame:
         .select(*G, "q1", "median", "q3", "whisker_lo", "whisker_hi", F.col("outlier_count").alias("n_fliers"))
     )
     boxplots = _listed(box, K, ["position"], ["column_name", "q1", "median", "q3", "whisker_lo", "whisker_hi", "n_fliers"], "boxplots")
-    hist = charts.histogram(
-        long.join(charted, K + ["position"], "left_semi"),
-        G,
-        extremes=moments.join(charted, K + ["position"], "left_semi"),
-    )
+    extremes = materialize(moments.join(charted, K + ["position"], "left_semi"))
+    hist = charts.histogram(long, G, extremes=extremes)  # only values of columns with extremes are counted
     histograms = _listed(hist, K, ["position", "bin"], ["column_name", "bin_lo", "bin_hi", "frequency"], "histograms")
 
     # categories

@@ -45,12 +45,13 @@ class ParsedUploads:
 def parse(blobs: DataFrame) -> ParsedUploads:
     """Validate, parse and type every file of ``blobs`` (``upload_id, content``).
 
-    The parsed records are materialized once, since every later aggregate
-    reads them and regular-expression parsing is the costly step.
+    Files are read and split into records once, and the parsed records are
+    materialized once, since every later aggregate reads them and
+    regular-expression parsing is the costly step.
     """
-    files = up.parsed_files(blobs)
+    files = materialize(up.parsed_files(blobs))
     rows = materialize(up.record_rows(files))
-    validation = up.validation_of(files, rows)
+    validation = materialize(up.validation_of(files, rows))
     ok = validation.where(F.col("status") == "ok").select("upload_id")
     names = up.header_names(rows).join(ok, "upload_id", "left_semi")
     raw = up.cells(rows, ok).withColumn("value", token_to_null(F.col("value")))
@@ -85,7 +86,7 @@ def parse(blobs: DataFrame) -> ParsedUploads:
     # Every statistic reads the typed cells; store them once.
     typed = materialize(typed)
     types = materialize(types)
-    return ParsedUploads(materialize(validation), names, types, typed)
+    return ParsedUploads(validation, names, types, typed)
 
 
 def load(spark: SparkSession, data_dir: str) -> ParsedUploads:
@@ -93,13 +94,13 @@ def load(spark: SparkSession, data_dir: str) -> ParsedUploads:
 
 
 def _numeric_long(p: ParsedUploads, charted_only: bool = False) -> DataFrame:
-    cols = p.types.where(F.col("dtype").isin(*NUMERIC_LABELS))
+    cells = p.typed.where(F.col("dtype").isin(*NUMERIC_LABELS))
     if charted_only:
         w = Window.partitionBy("upload_id").orderBy("position")
-        cols = cols.withColumn("_n", F.row_number().over(w)).where(F.col("_n") <= CHARTED_COLUMNS)
-    return p.typed.join(cols.select("upload_id", "position"), ["upload_id", "position"], "left_semi").select(
-        "upload_id", "record", "position", "column_name", F.col("num").alias("value")
-    )
+        cols = p.types.where(F.col("dtype").isin(*NUMERIC_LABELS)).withColumn("_n", F.row_number().over(w))
+        charted = cols.where(F.col("_n") <= CHARTED_COLUMNS).select("upload_id", "position")
+        cells = cells.join(charted, ["upload_id", "position"], "left_semi")
+    return cells.select("upload_id", "record", "position", "column_name", F.col("num").alias("value"))
 
 
 def _text_long(p: ParsedUploads) -> DataFrame:
@@ -276,9 +277,9 @@ def upload_inputs(p: ParsedUploads):
     corr_long = long.join(numeric_cols.where(F.col("_k") >= 2).select("upload_id"), "upload_id", "left_semi")
     return ProfileInputs(
         keys=list(FILE),
-        facts=facts,
+        facts=materialize(facts),
         numeric=long.drop("record"),
         text=_text_long(p).drop("record"),
-        correlations=charts.correlation_long(corr_long, FILE),
+        correlations=materialize(charts.correlation_long(corr_long, FILE)),
         missingness=missingness_by_file(p),
     )

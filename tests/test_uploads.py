@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import re
+
+import pytest
 from pyspark.sql import functions as F
 
-from tableprof.plans import ingest
-from tableprof.plans.uploads import parse
+from tableprof.checkpoint import partitioning_kept
+from tableprof.operators import charts, numeric
+from tableprof.plans import ingest, report
+from tableprof.plans.uploads import parse, upload_inputs
 from tableprof.sources import reports as store
 from tableprof.sources import uploads as up
 from tableprof.streaming.uploads import stream_upload_reports
@@ -82,6 +87,38 @@ def test_parsed_types_per_file(spark):
     assert flags == [(1, "True"), (2, None)]
 
 
+def test_cells_of_a_file_are_not_shuffled_again(spark):
+    files = [b"a,b\n1,2\n3,5\n", b"a,b\n4,4\n5,4\n"]  # made-up uploads
+    with partitioning_kept(spark):
+        inputs = upload_inputs(parse(_blobs(spark, files)))
+        group = ["upload_id", "position", "column_name"]
+        steps = [numeric.moments(inputs.numeric, group), charts.histogram(inputs.numeric, group), inputs.facts.groupBy("upload_id").count()]
+        plans = [step._jdf.queryExecution().executedPlan().toString() for step in steps]
+    assert not [plan for plan in plans if "Exchange hashpartitioning" in plan]
+
+
+def test_reports_of_odd_files_do_not_depend_on_partitioning(spark):
+    # made-up uploads: constant and empty columns, short rows, text only, no rows, broken, empty; two ids come twice
+    files = [b"a,b,c\n1,2,\n1,5\n1,NA,x\n", b"t\nx\ny\nx\n", b"a,b\n", b"a\n1,2\n", b"", b"a,b\n1,inf\n2,3\n"]
+    blobs = _blobs(spark, files).unionByName(_blobs(spark, files[:2]))
+
+    def reports():
+        rows = report.as_stored(report.build_reports(upload_inputs(parse(blobs))), ["upload_id"]).collect()
+        return sorted(re.sub(r"\d+\.\d+", lambda figure: f"{float(figure[0]):.9g}", repr(row)) for row in rows)
+
+    with partitioning_kept(spark):
+        kept = reports()
+    assert len(kept) == 3 and kept == reports()
+
+
+def test_correlations_hold_both_orders_of_a_pair(spark):
+    rows = [(1, r, p, f"c{p}", float(v)) for r in range(3) for p, v in enumerate((r, -r, 7))]
+    long = spark.createDataFrame(rows, "upload_id long, record long, position long, column_name string, value double")
+    found = {(r["column_x"], r["column_y"]): r["r"] for r in charts.correlation_long(long, ["upload_id"]).collect()}
+    assert len(found) == 9 and found["c0", "c1"] == found["c1", "c0"] == pytest.approx(-1)
+    assert found["c2", "c2"] is None and found["c0", "c2"] is None and found["c2", "c0"] is None
+
+
 def _python_records(content: bytes):
     import csv
     import io
