@@ -177,3 +177,18 @@ def test_stream_profiles_a_single_large_number(spark, scratch):
     outcomes = _folder_of_one_large_number(spark, scratch)
     assert sorted(map(tuple, stream_upload_reports(spark, scratch, f"{scratch}/kept").collect())) == outcomes
     assert store.read_store(spark, f"{scratch}/kept/reports").count() == 1
+
+
+def test_stream_leaves_cells_in_the_partition_of_their_file(spark, scratch, monkeypatch):
+    plans = []
+
+    def seen(parsed):
+        inputs = upload_inputs(parsed)
+        counts = inputs.numeric.groupBy("upload_id", "position").count()
+        plans.append(counts._jdf.queryExecution().executedPlan().toString())
+        return inputs
+
+    monkeypatch.setattr(ingest, "upload_inputs", seen)
+    _folder_of_one_large_number(spark, scratch)
+    stream_upload_reports(spark, scratch, f"{scratch}/kept")
+    assert plans and not [plan for plan in plans if "Exchange" in plan]
