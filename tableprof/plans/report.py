@@ -259,9 +259,8 @@ def table_inputs(df: DataFrame, order_by: Sequence[str] = ()) -> ProfileInputs:
     df = addressable(df)
     key = F.lit(0).cast("long").alias("dataset")
     facts = overview.column_facts(df)
-    object_positions = [
-        i for i, f in enumerate(df.schema.fields) if f.name in set(_object_columns(df))
-    ]
+    categories = set(_object_columns(df))  # reads the table if it has booleans
+    object_positions = [i for i, f in enumerate(df.schema.fields) if f.name in categories]
     return ProfileInputs(
         keys=["dataset"],
         facts=facts.select(key, "*"),

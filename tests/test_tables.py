@@ -8,6 +8,7 @@ from decimal import ROUND_HALF_UP, Decimal
 import pandas as pd
 
 from tableprof.operators import categorical, charts, columns, inference, overview, reshape
+from tableprof.plans import report
 
 G = ["position", "column_name"]
 
@@ -129,3 +130,13 @@ def test_summary_table_matches_pandas(spark):
         return str(Decimal(float(x)).quantize(Decimal("0.01"), ROUND_HALF_UP))
 
     assert [(r["a"], r["b"]) for r in table] == [(shown(a), shown(b)) for a, b in described.to_numpy()]
+
+
+def test_nulls_of_booleans_are_looked_up_once_for_all_columns(spark, monkeypatch):
+    lookups = []
+    found = columns.boolean_null_flags
+    monkeypatch.setattr(columns, "boolean_null_flags", lambda df: lookups.append(df) or found(df))
+    table = spark.createDataFrame([(True, None, "x"), (False, True, None)], "a boolean, b boolean, c string")
+    text = report.table_inputs(table).text
+    assert len(lookups) == 1
+    assert {(r["column_name"], r["value"]) for r in text.collect()} == {("b", None), ("b", "True"), ("c", "x"), ("c", None)}
